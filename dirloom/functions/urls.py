@@ -11,7 +11,8 @@ directory tools that produced the data:
   fragment, an empty '?' and port 0 are dropped, an empty path becomes '/', runs of '/'
   collapse; a bad port or malformed IPv6 brackets reject the value.
 
-Each step is its own ``select`` so Catalyst does not inline one huge nested expression.
+Stages are chained through lambda variables (see :func:`let`), so the expression grows
+linearly and stays small wherever the optimizer copies it into a filter or join.
 """
 
 from __future__ import annotations
@@ -31,18 +32,23 @@ IPV6_FULL = rf"^{HEX4}(?::{HEX4}){{7}}$"
 IPV6_SHORT = rf"^(?:{HEX4}(?::{HEX4})*)?::(?:{HEX4}(?::{HEX4})*)?$"
 IPV_FUTURE = r"^v[0-9A-Fa-f]+\..+$"
 
-_P = "__url_"
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
 
+    Catalyst inlines projected columns into every filter and join condition that uses
+    them; a value referenced many times would be copied that many times. A lambda
+    variable is a single reference, so chained stages keep the expression tree linear.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
 
-def _parts(df: DataFrame, src: Column, prefix: str) -> DataFrame:
-    return df.withColumns(
-        {
-            f"{prefix}scheme": F.lower(F.regexp_extract(src, URL_PARTS, 1)),
-            f"{prefix}netloc": F.regexp_extract(src, URL_PARTS, 2),
-            f"{prefix}path": F.regexp_extract(src, URL_PARTS, 3),
-            f"{prefix}query": F.regexp_extract(src, URL_PARTS, 4),
-        }
-    )
+
+def _split(src: Column) -> list[Column]:
+    return [
+        F.lower(F.regexp_extract(src, URL_PARTS, 1)).alias("scheme"),
+        F.regexp_extract(src, URL_PARTS, 2).alias("netloc"),
+        F.regexp_extract(src, URL_PARTS, 3).alias("path"),
+        F.regexp_extract(src, URL_PARTS, 4).alias("query"),
+    ]
 
 
 def _remove_dot_segments(segs: Column) -> Column:
@@ -61,120 +67,137 @@ def _remove_dot_segments(segs: Column) -> Column:
 
 
 def _merged_segments(base_path: Column, ref_path: Column) -> Column:
-    base_parts = F.split(base_path, "/", -1)
-    base_dir = F.when(
-        F.element_at(base_parts, -1) != "", F.slice(base_parts, 1, F.size(base_parts) - 1)
-    ).otherwise(base_parts)
-    merged = F.concat(base_dir, F.split(ref_path, "/", -1))
-    n = F.size(merged)
-    inner = F.filter(F.slice(merged, 2, n - 2), lambda s: s != "")
-    merged = F.when(
-        n > 2, F.concat(F.slice(merged, 1, 1), inner, F.slice(merged, n, 1))
-    ).otherwise(merged)
-    return F.when(ref_path.startswith("/"), F.split(ref_path, "/", -1)).otherwise(merged)
+    def merge(base_parts: Column) -> Column:
+        base_dir = F.when(
+            F.element_at(base_parts, -1) != "", F.slice(base_parts, 1, F.size(base_parts) - 1)
+        ).otherwise(base_parts)
+
+        def tidy(merged: Column) -> Column:
+            n = F.size(merged)
+            inner = F.filter(F.slice(merged, 2, n - 2), lambda s: s != "")
+            return F.when(
+                n > 2, F.concat(F.slice(merged, 1, 1), inner, F.slice(merged, n, 1))
+            ).otherwise(merged)
+
+        return let(F.concat(base_dir, F.split(ref_path, "/", -1)), tidy)
+
+    return F.when(ref_path.startswith("/"), F.split(ref_path, "/", -1)).otherwise(
+        let(F.split(base_path, "/", -1), merge)
+    )
 
 
-def canonicalize_url(
-    df: DataFrame,
-    value: Column | str,
-    base: Column | str | None,
-    out: str,
-) -> DataFrame:
-    """Add column ``out`` with the canonical http(s) form of ``value`` (NULL if rejected)."""
-    v = strip_white_space(col_of(value))
-    df = df.withColumn(f"{_P}raw", v)
-    raw = F.col(f"{_P}raw")
-    usable = raw.isNotNull() & (raw != "") & ~raw.rlike(REJECTED_PREFIX)
-    cleaned = F.regexp_replace(F.regexp_replace(raw, r"[\t\r\n]", ""), r"^[\x00-\x20]+", "")
-    df = df.withColumn(f"{_P}v", F.when(usable, cleaned))
-    base_col = F.lit(None).cast("string") if base is None else col_of(base)
-    df = df.withColumn(f"{_P}b", F.coalesce(strip_white_space(base_col), F.lit("")))
-    df = _parts(df, F.col(f"{_P}v"), f"{_P}v_")
-    df = _parts(df, F.col(f"{_P}b"), f"{_P}b_")
-
-    vs, vn, vp, vq = (F.col(f"{_P}v_{k}") for k in ("scheme", "netloc", "path", "query"))
-    bs, bn, bp, bq = (F.col(f"{_P}b_{k}") for k in ("scheme", "netloc", "path", "query"))
+def _resolve(p: Column) -> Column:
+    """RFC 3986 resolution of the split value against the split base."""
+    vs, vn, vp, vq = p["v"]["scheme"], p["v"]["netloc"], p["v"]["path"], p["v"]["query"]
+    bs, bn, bp, bq = p["b"]["scheme"], p["b"]["netloc"], p["b"]["path"], p["b"]["query"]
     as_is = (vs != "") & (vs != bs)
-    own_host = ~as_is & (vn != "")
-    relative = ~as_is & ~own_host
-    df = df.withColumns(
-        {
-            f"{_P}scheme": F.when(as_is | own_host, F.when(vs != "", vs).otherwise(bs)).otherwise(bs),
-            f"{_P}netloc": F.when(relative, bn).otherwise(vn),
-            f"{_P}query": F.when(relative & (vp == "") & (vq == ""), bq).otherwise(vq),
-            f"{_P}path": F.when(relative & (vp == ""), bp)
-            .when(
-                relative,
-                F.array_join(_remove_dot_segments(_merged_segments(bp, vp)), "/"),
-            )
-            .otherwise(vp),
-        }
+    relative = ~as_is & (vn == "")
+    return F.struct(
+        p["ok"].alias("ok"),
+        F.when(vs != "", vs).otherwise(bs).alias("scheme"),
+        F.when(relative, bn).otherwise(vn).alias("netloc"),
+        F.when(relative & (vp == ""), bp)
+        .when(relative, F.array_join(_remove_dot_segments(_merged_segments(bp, vp)), "/"))
+        .otherwise(vp)
+        .alias("path"),
+        F.when(relative & (vp == "") & (vq == ""), bq).otherwise(vq).alias("query"),
     )
 
-    netloc = F.col(f"{_P}netloc")
+
+def _authority(r: Column) -> Column:
+    """Split the resolved authority into host and port, checking IPv6 brackets."""
+    netloc = r["netloc"]
     hostinfo = F.substring_index(netloc, "@", -1)
     bracketed = hostinfo.contains("[")
-    after_bracket = F.substring_index(F.substring_index(hostinfo, "[", -1), "]", -1)
-    inner = F.substring_index(F.substring_index(netloc, "[", -1), "]", 1)
-    df = df.withColumns(
-        {
-            f"{_P}brackets_ok": (netloc.contains("[") == netloc.contains("]")),
-            f"{_P}inner": F.when(netloc.contains("["), inner),
-            f"{_P}hostname": F.when(
-                bracketed, F.substring_index(F.substring_index(hostinfo, "[", -1), "]", 1)
-            ).otherwise(F.substring_index(hostinfo, ":", 1)),
-            f"{_P}port": F.regexp_extract(
-                F.when(bracketed, after_bracket).otherwise(hostinfo), r"(?s)^[^:]*:(.*)$", 1
-            ),
-            f"{_P}bracketed": bracketed,
-        }
+    after_open = F.substring_index(hostinfo, "[", -1)
+    return F.struct(
+        r["ok"].alias("ok"),
+        r["scheme"].alias("scheme"),
+        r["path"].alias("path"),
+        r["query"].alias("query"),
+        (netloc.contains("[") == netloc.contains("]")).alias("brackets_ok"),
+        bracketed.alias("bracketed"),
+        F.when(bracketed, F.substring_index(after_open, "]", 1))
+        .otherwise(F.substring_index(hostinfo, ":", 1))
+        .alias("hostname"),
+        F.regexp_extract(
+            F.when(bracketed, F.substring_index(after_open, "]", -1)).otherwise(hostinfo),
+            r"(?s)^[^:]*:(.*)$",
+            1,
+        ).alias("port"),
     )
 
-    inner_c = F.col(f"{_P}inner")
-    v6 = F.regexp_replace(F.substring_index(inner_c, "%", 1), IPV4_TAIL, "0:0")
-    zone_ok = ~inner_c.contains("%") | (F.substring_index(inner_c, "%", -1) != "")
+
+def _ipv6_ok(host: Column) -> Column:
+    v6 = F.regexp_replace(F.substring_index(host, "%", 1), IPV4_TAIL, "0:0")
+    zone_ok = ~host.contains("%") | (F.substring_index(host, "%", -1) != "")
     groups = F.size(F.filter(F.split(v6, ":", -1), lambda s: s != ""))
-    ipv6_ok = zone_ok & (
-        v6.rlike(IPV6_FULL) | (v6.rlike(IPV6_SHORT) & (groups <= 7))
-    )
-    host_ok = inner_c.isNull() | F.when(inner_c.startswith("v"), inner_c.rlike(IPV_FUTURE)).otherwise(ipv6_ok)
+    v6_ok = v6.rlike(IPV6_FULL) | (v6.rlike(IPV6_SHORT) & (groups <= 7))
+    return F.when(host.startswith("v"), host.rlike(IPV_FUTURE)).otherwise(zone_ok & v6_ok)
+
 
-    port = F.col(f"{_P}port")
-    port_digits = F.regexp_replace(port, r"^0+(?=.)", "")
+def _assemble(a: Column) -> Column:
+    hostname, port, path, query = a["hostname"], a["port"], a["path"], a["query"]
+    digits = F.regexp_replace(port, r"^0+(?=.)", "")
     port_ok = (port == "") | (
-        port.rlike(r"^[0-9]+$") & (F.length(port_digits) <= 5)
-        & (port_digits.try_cast("int") <= 65535)
+        port.rlike(r"^[0-9]+$") & (F.length(digits) <= 5) & (digits.try_cast("int") <= 65535)
     )
-    port_text = F.when((port == "") | (port_digits == "0"), F.lit("")).otherwise(
-        F.concat(F.lit(":"), port_digits)
-    )
-    hostname = F.col(f"{_P}hostname")
+    port_text = F.when((port == "") | (digits == "0"), F.lit("")).otherwise(F.concat(F.lit(":"), digits))
     host_text = F.when(
-        F.col(f"{_P}bracketed"), F.concat(F.lit("["), F.lower(hostname), F.lit("]"))
+        a["bracketed"], F.concat(F.lit("["), F.lower(hostname), F.lit("]"))
     ).otherwise(F.lower(hostname))
-    path = F.col(f"{_P}path")
+    host_ok = ~a["bracketed"] | _ipv6_ok(hostname)
     path = F.when(path.startswith("/") | (path == ""), path).otherwise(F.concat(F.lit("/"), path))
     path = F.regexp_replace(F.when(path == "", F.lit("/")).otherwise(path), r"/{2,}", "/")
-    query = F.col(f"{_P}query")
-    scheme = F.col(f"{_P}scheme")
     ok = (
-        F.col(f"{_P}v").isNotNull()
-        & scheme.isin("http", "https")
-        & F.col(f"{_P}brackets_ok")
-        & host_ok
+        a["ok"]
+        & a["scheme"].isin("http", "https")
+        & a["brackets_ok"]
         & (hostname != "")
+        & host_ok
         & port_ok
     )
     url = F.concat(
-        scheme,
+        a["scheme"],
         F.lit("://"),
         host_text,
         port_text,
         path,
         F.when(query != "", F.concat(F.lit("?"), query)).otherwise(F.lit("")),
     )
-    df = df.withColumn(out, F.when(ok, url))
-    return df.drop(*[c for c in df.columns if c.startswith(_P)])
+    return F.when(ok, url)
+
+
+def canonical_url(value: Column | str, base: Column | str | None = None) -> Column:
+    """Canonical http(s) form of ``value`` resolved against ``base``; NULL if rejected."""
+    base_col = F.lit("") if base is None else F.coalesce(strip_white_space(col_of(base)), F.lit(""))
+
+    def split_both(raw: Column) -> Column:
+        usable = raw.isNotNull() & (raw != "") & ~raw.rlike(REJECTED_PREFIX)
+        cleaned = F.regexp_replace(F.regexp_replace(raw, r"[\t\r\n]", ""), r"^[\x00-\x20]+", "")
+        return let(
+            F.struct(usable.alias("ok"), F.coalesce(cleaned, F.lit("")).alias("v"), base_col.alias("b")),
+            lambda s: F.struct(
+                s["ok"].alias("ok"),
+                F.struct(*_split(s["v"])).alias("v"),
+                F.struct(*_split(s["b"])).alias("b"),
+            ),
+        )
+
+    parts = let(strip_white_space(col_of(value)), split_both)
+    resolved = let(parts, _resolve)
+    authority = let(resolved, _authority)
+    return let(authority, _assemble)
+
+
+def canonicalize_url(
+    df: DataFrame,
+    value: Column | str,
+    base: Column | str | None,
+    out: str,
+) -> DataFrame:
+    """Add column ``out`` with :func:`canonical_url` of ``value`` against ``base``."""
+    return df.withColumn(out, canonical_url(value, base))
 
 
 def url_host(url: Column | str) -> Column:

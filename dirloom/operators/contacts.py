@@ -171,10 +171,10 @@ def email_domain_counts(contacts: DataFrame) -> DataFrame:
     rows = emails(contacts).filter(F.col("email").contains("@"))
     rows = rows.withColumn("domain", F.substring_index("email", "@", -1)).filter(F.col("domain") != "")
     # Two-level counts (distinct pairs, then rows per domain) shuffle only distinct pairs.
-    entities = rows.groupBy("domain", "entity_id").agg().groupBy("domain").agg(
+    entities = rows.select("domain", "entity_id").distinct().groupBy("domain").agg(
         F.count(F.lit(1)).alias("entities")
     )
-    addresses = rows.groupBy("domain", "email").agg().groupBy("domain").agg(
+    addresses = rows.select("domain", "email").distinct().groupBy("domain").agg(
         F.count(F.lit(1)).alias("addresses")
     )
     return entities.join(addresses, "domain")

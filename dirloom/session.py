@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 OUTPUT_DIR_CONF = "dirloom.output.dir"
@@ -38,8 +40,10 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster, as named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage (iterative dedup) or keep stream state need it. The folder
-    must be on storage every executor can reach.
+    Jobs that cut lineage (iterative dedup) or keep stream state need it, on storage every
+    executor can reach. Where the session names none, a local-mode session gets a fresh
+    temporary folder (the machine is the whole cluster) and a cluster session gets a
+    folder below the shared warehouse directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,9 +51,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if sc.master.startswith("local"):
+            configured = tempfile.mkdtemp(prefix="dirloom-checkpoints-")
+        else:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            configured = f"{warehouse.rstrip('/')}/_dirloom_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
