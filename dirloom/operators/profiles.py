@@ -43,6 +43,7 @@ from dirloom.operators.html_pages import (
     jsonld_objects,
     jsonld_organizations,
     label_key,
+    materialize,
     page_elements,
     sibling_links,
     usable_pages,
@@ -324,7 +325,7 @@ def extract_records(pages: DataFrame, elements: DataFrame, rules: DataFrame) ->
 
 def _profile_elements(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     pages = usable_pages(tables.fetched_pages(spark, tables_dir), "profile")
-    return pages, page_elements(pages)
+    return pages, materialize(page_elements(pages), "profile-elements")
 
 
 def profile_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
