@@ -39,6 +39,7 @@ from dirloom.operators.records import flatten
 from dirloom.session import fresh_output_dir
 from dirloom.sources import tables
 from dirloom.sources.csv_export import write_csv_per_group
+from dirloom.sources.snapshots import read_latest, write_snapshot
 
 LISTING_SHIFT = 2**32
 
@@ -286,9 +287,10 @@ def write_exports(result: DirectoryResult, out_dir: str, runs_to_write: DataFram
         quarantine = quarantine.join(runs_to_write, "run_id", "left_semi")
     write_csv_per_group(flatten(exported), "run_id", ["ord", "record_id"], schemas.CSV_HEADERS, f"{out_dir}/records")
     write_csv_per_group(report, "run_id", ["line"], [("metric", "Metric"), ("value", "Value")], f"{out_dir}/summary")
-    quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
-        f"{out_dir}/quarantine"
-    )
+    for name, df in (("quarantine", quarantine), ("exported", flatten(exported))):
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
+            f"{out_dir}/{name}"
+        )
 
 
 # Jobs over a tables folder ---------------------------------------------------------
@@ -364,3 +366,43 @@ def directory_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
     result = build(spark, runs, pages, rules)
     write_exports(result, out_dir or fresh_output_dir(spark, "directory_export"))
     return flatten(result.exported)
+
+
+def resumable_export(
+    spark: SparkSession,
+    runs: DataFrame,
+    pages: DataFrame,
+    rules: DataFrame,
+    out_dir: str,
+    runs_per_pass: int | None = None,
+    max_passes: int | None = None,
+) -> DataFrame:
+    """Export runs in passes, recording finished runs, so a stopped export can restart.
+
+    Runs already listed in ``<out_dir>/_done`` are skipped. Each pass builds and writes
+    the remaining runs (``runs_per_pass`` at a time, in run_id order) and then records
+    them as done; a pass that stops before recording is simply redone, and its files are
+    replaced run by run. The final files equal those of one uninterrupted export.
+    Returns the exported records of every finished run.
+    """
+    done_dir = f"{out_dir}/_done"
+    passes = 0
+    while max_passes is None or passes < max_passes:
+        done = read_latest(spark, done_dir)
+        todo = runs if done is None else runs.join(done, "run_id", "left_anti")
+        if runs_per_pass is not None:
+            todo = todo.orderBy("run_id").limit(runs_per_pass)
+        todo = materialize(todo, "resume-runs")
+        if todo.isEmpty():
+            break
+        write_exports(build(spark, todo, pages, rules), out_dir)
+        finished = todo.select("run_id") if done is None else done.unionByName(todo.select("run_id"))
+        write_snapshot(finished, done_dir)
+        passes += 1
+    return spark.read.parquet(f"{out_dir}/exported")
+
+
+def resume_interrupted_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Finish (or start) a restartable export into ``out_dir`` and return all exported records."""
+    runs, pages, rules = _inputs(spark, tables_dir)
+    return resumable_export(spark, runs, pages, rules, out_dir or fresh_output_dir(spark, "resumable_export"))

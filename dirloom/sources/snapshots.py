@@ -1,15 +1,22 @@
 """Versioned Parquet tables: each write adds a new version; readers take the newest.
 
-A table folder holds ``version=<n>`` subfolders. Writing a snapshot never deletes or
+A table folder holds ``version=<n>-<attempt>`` subfolders. Writing never deletes or
 rewrites an earlier version, so a reader in the middle of a write still sees a complete
 table, and a failed write leaves the previous version current. A version counts once
-Spark has committed it (its ``_SUCCESS`` marker exists). Folder listing goes through the
-Hadoop file system of the session, so the same code works on HDFS or object stores.
+Spark has committed it (its ``_SUCCESS`` marker exists); an attempt that died half-way
+is ignored. Folder listing goes through the Hadoop file system of the session, so the
+same code works on HDFS or object stores.
+
+Streams upsert through :func:`upsert_batch`: the micro-batch id fixes the version
+number, so a batch replayed after a restart finds its version committed and is skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 _PREFIX = "version="
 
@@ -20,27 +27,26 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+def committed_versions(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Committed version number -> its folder."""
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
-        return []
-    versions = []
+        return {}
+    jvm = spark.sparkContext._jvm
+    found: dict[int, str] = {}
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                versions.append(int(name[len(_PREFIX):]))
-    return sorted(versions)
-
-
-def version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir.rstrip('/')}/{_PREFIX}{version:012d}"
+        if not (status.isDirectory() and name.startswith(_PREFIX)):
+            continue
+        number = name[len(_PREFIX):].split("-", 1)[0]
+        if number.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.setdefault(int(number), status.getPath().toString())
+    return found
 
 
 def write_version(df: DataFrame, table_dir: str, version: int) -> str:
-    """Write ``df`` as the given version; an existing version is an error, never replaced."""
-    path = version_path(table_dir, version)
+    """Write ``df`` as the given version in a fresh attempt folder."""
+    path = f"{table_dir.rstrip('/')}/{_PREFIX}{version:012d}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
@@ -49,7 +55,7 @@ def write_snapshot(df: DataFrame, table_dir: str) -> DataFrame:
     """Write ``df`` as the next version of the table and return the written table."""
     spark = df.sparkSession
     versions = committed_versions(spark, table_dir)
-    path = write_version(df, table_dir, (versions[-1] + 1) if versions else 1)
+    path = write_version(df, table_dir, (max(versions) + 1) if versions else 1)
     return spark.read.parquet(path)
 
 
@@ -58,4 +64,30 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     versions = committed_versions(spark, table_dir)
     if not versions:
         return None
-    return spark.read.parquet(version_path(table_dir, versions[-1]))
+    return spark.read.parquet(versions[max(versions)])
+
+
+def _same_key(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+def upsert_batch(batch: DataFrame, batch_id: int, table_dir: str, keys: list[str]) -> None:
+    """Replace the rows of ``keys`` present in ``batch`` and keep all others.
+
+    ``batch`` holds complete new values for its keys (as a stateful aggregation in update
+    mode emits them). The result becomes version ``batch_id + 1``; if that version is
+    already committed (a replay after a restart) nothing is written.
+    """
+    spark = batch.sparkSession
+    version = batch_id + 1
+    versions = committed_versions(spark, table_dir)
+    if version in versions:
+        return
+    earlier = [v for v in versions if v < version]
+    if earlier:
+        previous = spark.read.parquet(versions[max(earlier)])
+        kept = previous.join(batch.select(*keys), _same_key(previous, batch, keys), "left_anti")
+        merged = kept.unionByName(batch.select(*previous.columns))
+    else:
+        merged = batch
+    write_version(merged, table_dir, version)
