@@ -321,3 +321,101 @@ def html_size_quantiles(pages: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def approx_html_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run, approximate median, 90th and 99th percentile page size."""
     return html_size_quantiles(tables.fetched_pages(spark, tables_dir))
+
+
+# DuckDB statements of what the jobs above return, over the crawl tables as views. ----
+
+# Characters treated as white space by the jobs: Unicode White_Space and U+001C..U+001F.
+_SQL_BLANK = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]*"
+_SQL_REASON = f"""CASE WHEN error IS NOT NULL THEN 'error'
+         WHEN status IS NULL OR status NOT BETWEEN 200 AND 299 THEN 'status'
+         WHEN html IS NULL OR regexp_full_match(html, '{_SQL_BLANK}') THEN 'empty' END"""
+_SQL_ADDRESS = "CASE WHEN strpos(url, '#') > 0 THEN substr(url, 1, strpos(url, '#') - 1) ELSE url END"
+_SQL_PATH = r"regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?([^?#]*)', 1)"
+_SQL_KIND = f"""CASE WHEN regexp_full_match({_SQL_PATH}, '(?i)/(ru|am|en)/companies/[a-z0-9-]+/[0-9]+/?') THEN 'profile'
+         WHEN regexp_full_match({_SQL_PATH}, '(?i)/(ru|am|en)/yellow_pages-[0-9]+/yp/[0-9]+/?') THEN 'listing'
+         ELSE 'other' END"""
+
+PAGE_SNAPSHOT_SQL = f"""
+WITH r AS (
+  SELECT run_id, {_SQL_ADDRESS} AS address, page_id, fetched_at, {_SQL_REASON} AS reason
+  FROM fetched_pages WHERE run_id IS NOT NULL AND url IS NOT NULL),
+n AS (SELECT *, row_number() OVER (PARTITION BY run_id, address ORDER BY page_id) AS k,
+             count(*) OVER (PARTITION BY run_id, address) AS fetch_count FROM r)
+SELECT run_id, address, page_id, fetched_at, fetch_count, reason IS NULL AS usable, reason
+FROM n WHERE k = 1
+"""
+
+FETCH_STATUS_BY_RUN_SQL = f"""
+WITH r AS (
+  SELECT run_id, url, fetched_at,
+    CASE WHEN error IS NOT NULL AND status IS NULL THEN 'transport_error'
+         WHEN (status IS NOT NULL AND status NOT BETWEEN 200 AND 299) OR error IS NOT NULL THEN 'http_error'
+         WHEN html IS NULL OR regexp_full_match(html, '{_SQL_BLANK}') THEN 'empty'
+         ELSE 'usable' END AS cls
+  FROM fetched_pages)
+SELECT run_id, count(*) AS fetches,
+       count(*) FILTER (WHERE cls = 'usable') AS usable,
+       count(*) FILTER (WHERE cls = 'http_error') AS http_error,
+       count(*) FILTER (WHERE cls = 'transport_error') AS transport_error,
+       count(*) FILTER (WHERE cls = 'empty') AS empty,
+       count(DISTINCT url) AS distinct_urls, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+FROM r GROUP BY run_id
+"""
+
+REFETCHED_ADDRESSES_SQL = f"""
+SELECT run_id, {_SQL_ADDRESS} AS address, count(*) AS fetches, min(fetched_at) AS first_fetch,
+       max(fetched_at) AS last_fetch, min(page_id) AS first_page_id, count(DISTINCT html) >= 2 AS changed
+FROM fetched_pages WHERE run_id IS NOT NULL AND url IS NOT NULL
+GROUP BY run_id, {_SQL_ADDRESS} HAVING count(*) >= 2
+"""
+
+FAILURES_BY_HOUR_SQL = f"""
+WITH r AS (SELECT date_trunc('hour', fetched_at) AS hour, {_SQL_REASON} AS reason, run_id
+           FROM fetched_pages WHERE fetched_at IS NOT NULL)
+SELECT hour, reason, count(*) AS failures, count(DISTINCT run_id) AS runs
+FROM r WHERE reason IS NOT NULL GROUP BY hour, reason
+"""
+
+PAGE_KIND_VOLUME_SQL = f"""
+WITH r AS (SELECT run_id, CASE WHEN url IS NULL THEN 'other' ELSE {_SQL_KIND} END AS kind,
+                  coalesce(length(html), 0) AS n FROM fetched_pages)
+SELECT run_id, kind, count(*) AS pages, sum(n)::BIGINT AS chars, max(n)::BIGINT AS max_chars
+FROM r GROUP BY run_id, kind
+"""
+
+CLASSIFY_PAGE_URLS_SQL = f"""
+SELECT page_id, url, {_SQL_KIND} AS kind FROM fetched_pages WHERE url IS NOT NULL
+"""
+
+LATE_FETCH_SQL = """
+WITH j AS (SELECT p.page_id, p.run_id, p.fetched_at, r.as_of,
+                  epoch_us(p.fetched_at) - epoch_us(r.as_of) AS d
+           FROM fetched_pages p JOIN crawl_runs r ON p.run_id = r.run_id
+           WHERE p.fetched_at IS NOT NULL AND r.as_of IS NOT NULL)
+SELECT page_id, run_id, fetched_at,
+       CASE WHEN fetched_at < as_of THEN 'early' ELSE 'late' END AS timing,
+       CASE WHEN d >= 0 THEN d // 1000000 ELSE -((-d) // 1000000) END AS lag_seconds
+FROM j WHERE fetched_at < as_of OR fetched_at > as_of + INTERVAL 7 DAY
+"""
+
+QUARANTINE_FETCH_SQL = f"""
+SELECT p.page_id, p.run_id, p.url,
+  CASE WHEN p.url IS NULL OR regexp_full_match(p.url, '{_SQL_BLANK}') THEN 'no_url'
+       WHEN p.run_id IS NULL OR r.run_id IS NULL THEN 'unknown_run'
+       WHEN p.status IS NOT NULL AND p.status NOT BETWEEN 100 AND 599 THEN 'bad_status' END AS reason
+FROM fetched_pages p LEFT JOIN (SELECT DISTINCT run_id FROM crawl_runs) r ON p.run_id = r.run_id
+WHERE reason IS NOT NULL
+"""
+
+_SQL_TRIM = r"regexp_replace({}, '^[\s\x{{85}}\x{{a0}}\x{{1680}}\x{{2000}}-\x{{200a}}\x{{2028}}\x{{2029}}\x{{202f}}\x{{205f}}\x{{3000}}\x{{1c}}-\x{{1f}}]+|[\s\x{{85}}\x{{a0}}\x{{1680}}\x{{2000}}-\x{{200a}}\x{{2028}}\x{{2029}}\x{{202f}}\x{{205f}}\x{{3000}}\x{{1c}}-\x{{1f}}]+$', '', 'g')"
+
+VALIDATE_RUNS_SQL = f"""
+SELECT run_id, reason FROM (
+  SELECT run_id,
+    CASE WHEN max_rows IS NOT NULL AND max_rows <= 0 THEN 'bad_limit'
+         WHEN NOT coalesce(regexp_matches({_SQL_TRIM.format('start_url')}, '(?i)^https?://.'), false) THEN 'bad_start'
+         WHEN NOT coalesce(regexp_matches({_SQL_TRIM.format('base_url')}, '(?i)^https?://.'), false) THEN 'bad_base'
+         WHEN run_id <> {_SQL_TRIM.format('run_id')} THEN 'padded_id' END AS reason
+  FROM crawl_runs) WHERE reason IS NOT NULL
+"""

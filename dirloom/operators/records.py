@@ -218,3 +218,46 @@ def latest_company_snapshot(spark: SparkSession, tables_dir: str, table_dir: str
     """Current directory table: the latest record per profile, written as a new snapshot."""
     snap = latest_snapshot(tables.company_records(spark, tables_dir))
     return write_snapshot(snap, table_dir or fresh_output_dir(spark, "company_snapshot"))
+
+
+# DuckDB statements of what the jobs above return, over the crawl tables as views. ----
+
+_SQL_BLANK = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]*"
+
+
+def _sql_joined(column: str) -> str:
+    return f"nullif(array_to_string(list_filter({column}, lambda x: x IS NOT NULL), '; '), '') AS {column}"
+
+
+FLATTEN_RECORDS_SQL = f"""
+SELECT record_id, run_id, ord, company_name, legal_name, company_description, director_name,
+       director_position, {_sql_joined('phone_numbers')}, {_sql_joined('email_addresses')},
+       {_sql_joined('websites')}, {_sql_joined('addresses')}, {_sql_joined('activity_types')},
+       {_sql_joined('social_links')}, last_updated, source_url,
+       strftime(scraped_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S+00:00') AS scraped_at
+FROM company_records
+"""
+
+MISSING_DIRECTOR_SQL = f"""
+SELECT record_id, run_id, company_name, source_url FROM company_records
+WHERE director_name IS NULL OR regexp_full_match(director_name, '{_SQL_BLANK}')
+"""
+
+RUN_RECORD_STATS_SQL = f"""
+SELECT run_id, count(*) AS records,
+  count(*) FILTER (WHERE len(list_filter(phone_numbers, lambda x: x IS NOT NULL)) > 0) AS with_phone,
+  count(*) FILTER (WHERE len(list_filter(email_addresses, lambda x: x IS NOT NULL)) > 0) AS with_email,
+  count(*) FILTER (WHERE len(list_filter(websites, lambda x: x IS NOT NULL)) > 0) AS with_website,
+  count(*) FILTER (WHERE len(list_filter(social_links, lambda x: x IS NOT NULL)) > 0) AS with_social,
+  count(*) FILTER (WHERE NOT (director_name IS NULL OR regexp_full_match(director_name, '{_SQL_BLANK}'))) AS with_director,
+  count(*) FILTER (WHERE last_updated IS NOT NULL) AS with_date,
+  min(scraped_at) AS first_scraped, max(scraped_at) AS last_scraped
+FROM company_records GROUP BY run_id
+"""
+
+RECORDS_PER_CATEGORY_SQL = """
+SELECT r.category, count(DISTINCT c.run_id) AS runs, count(*) AS records,
+       (count(*) FILTER (WHERE len(c.phone_numbers) > 0))::DOUBLE / count(*) AS phone_share
+FROM company_records c JOIN crawl_runs r ON c.run_id = r.run_id
+GROUP BY r.category
+"""
