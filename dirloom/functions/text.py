@@ -5,8 +5,8 @@ Java regular expressions differ from Python's in a few places that matter here:
 * ``(?U)\\s`` (Unicode white space) misses U+001C..U+001F, which Python's ``str.isspace``
   counts as white space, so the class below adds them.
 * ``\\w`` is ASCII-only in Java; letters and digits of any script are ``\\p{L}\\p{N}``.
-* ``lower`` is not case folding; ``lower(upper(lower(x)))`` folds 'ß' to 'ss' and Armenian
-  'և' to 'եւ', and final sigma is mapped to sigma by ``translate``.
+* ``lower`` is not case folding: it maps one character to one character, so full folding
+  ('ß' to 'ss', final sigma to sigma) uses Python's ``str.casefold`` on non-ASCII values.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dirloom.functions.pyudf import decode_entities
+from dirloom.functions.pyudf import decode_entities, full_case_fold
 
 # Characters Python treats as white space: Unicode White_Space plus U+001C..U+001F.
 WHITE_SPACE = r"\s\x{1c}-\x{1f}"
@@ -50,8 +50,8 @@ def is_blank(c: Column | str) -> Column:
 
 
 def case_fold(c: Column | str) -> Column:
-    """Full case folding for the scripts in directory data (Cyrillic, Armenian, Latin, Greek)."""
-    return F.translate(F.lower(F.upper(F.lower(col_of(c)))), "ς", "σ")
+    """Full Unicode case folding, as Python's ``str.casefold``."""
+    return full_case_fold(col_of(c))
 
 
 def name_key(c: Column | str) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 
 from dirloom import schemas
 from dirloom.functions.html_tokens import elements_from_batches
-from dirloom.functions.text import case_fold, collapse_white_space
+from dirloom.functions.text import collapse_white_space
 from dirloom.operators.fetch_log import fetch_reason, page_kind
 from dirloom.session import checkpoint_dir
 from dirloom.sources import tables
@@ -66,8 +66,13 @@ def clean_element_text(c: Column | str = "text") -> Column:
 
 
 def label_key(c: Column | str = "text") -> Column:
-    """Match key of a label element: cleaned text, trailing colons removed, case-folded."""
-    return case_fold(F.regexp_replace(F.coalesce(clean_element_text(c), F.lit("")), r":+$", ""))
+    """Match key of a label element: cleaned text, trailing colons removed, lower-cased.
+
+    The key is only compared with the label constants, which are Cyrillic without any
+    character whose full case folding differs from its lower case, so ``lower`` decides
+    every match exactly as full folding would.
+    """
+    return F.lower(F.regexp_replace(F.coalesce(clean_element_text(c), F.lit("")), r":+$", ""))
 
 
 def sibling_links(elements: DataFrame) -> DataFrame:
