@@ -8,7 +8,9 @@ ancestors) and ``text`` (the subtree's text nodes, each stripped, joined by one
 ``.paging a`` is ``tag = 'a' AND array_contains(ancestors, '.paging')``.
 
 A page that cannot be tokenized yields a single row with ``error`` set, so one bad page
-never fails a job.
+never fails a job. Extraction jobs read the element table in many branches, so they take
+it materialized (:func:`materialize`): pages are parsed once, and the optimizer sees a
+plain scan instead of a Python operator under every branch.
 """
 
 from __future__ import annotations

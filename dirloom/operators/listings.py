@@ -28,9 +28,10 @@ def profile_links(elements: DataFrame, bases: DataFrame) -> DataFrame:
     on a page where no anchor matches a rule are anchors inside ``main`` or ``#content``
     used, in document order. ``bases`` maps ``page_id`` to the run's ``base_url``.
     """
-    anchors = elements.filter((F.col("tag") == "a") & attr("href").contains("/companies/")).select(
+    anchors = elements.join(bases, "page_id").filter((F.col("tag") == "a") & attr("href").contains("/companies/")).select(
         "page_id",
         "pos",
+        "base_url",
         attr("href").alias("href"),
         F.array_compact(
             F.array(
@@ -41,33 +42,35 @@ def profile_links(elements: DataFrame, bases: DataFrame) -> DataFrame:
         ).alias("rules"),
         (inside("main") | inside("#content")).alias("in_main"),
     )
-    page = Window.partitionBy("page_id")
-    anchors = anchors.withColumn("page_has_rule", F.max(F.size("rules") > 0).over(page))
-    ruled = anchors.filter(F.size("rules") > 0).select("page_id", "pos", "href", F.explode("rules").alias("rule"))
-    fallback = anchors.filter(~F.col("page_has_rule") & F.col("in_main")).select(
-        "page_id", "pos", "href", F.lit(4).alias("rule")
+    ruled = anchors.filter(F.size("rules") > 0).select(
+        "page_id", "pos", "base_url", "href", F.explode("rules").alias("rule")
     )
-    return _ordered_links(ruled.unionByName(fallback), bases, PROFILE_PATH)
+    pages_with_rule = anchors.filter(F.size("rules") > 0).select("page_id").distinct()
+    fallback = anchors.filter("in_main").join(pages_with_rule, "page_id", "left_anti").select(
+        "page_id", "pos", "base_url", "href", F.lit(4).alias("rule")
+    )
+    return _ordered_links(ruled.unionByName(fallback), PROFILE_PATH)
 
 
 def pagination_links(elements: DataFrame, bases: DataFrame) -> DataFrame:
     """Ordered distinct pager links: anchors inside ``.paging``, then ``a.next_page``."""
-    anchors = elements.filter((F.col("tag") == "a") & attr("href").isNotNull()).select(
+    anchors = elements.join(bases, "page_id").filter((F.col("tag") == "a") & attr("href").isNotNull()).select(
         "page_id",
         "pos",
+        "base_url",
         attr("href").alias("href"),
         F.array_compact(
             F.array(F.when(inside(".paging"), F.lit(1)), F.when(has_class("next_page"), F.lit(2)))
         ).alias("rules"),
     )
-    ruled = anchors.select("page_id", "pos", "href", F.explode("rules").alias("rule"))
-    return _ordered_links(ruled, bases, LISTING_PATH)
+    ruled = anchors.select("page_id", "pos", "base_url", "href", F.explode("rules").alias("rule"))
+    return _ordered_links(ruled, LISTING_PATH)
 
 
-def _ordered_links(anchors: DataFrame, bases: DataFrame, path_shape: str) -> DataFrame:
-    resolved = anchors.join(bases, "page_id").select(
-        "page_id", "rule", "pos", canonical_url("href", "base_url").alias("url")
-    )
+def _ordered_links(anchors: DataFrame, path_shape: str) -> DataFrame:
+    # The base URL is joined before ``href`` is projected: filtering the resolved URL
+    # above a join of a projected ``href`` trips an optimizer assertion in Spark 4.1.
+    resolved = anchors.select("page_id", "rule", "pos", canonical_url("href", "base_url").alias("url"))
     valid = resolved.filter(F.col("url").isNotNull() & url_path("url").rlike(path_shape))
     firsts = valid.groupBy("page_id", "url").agg(F.min(F.struct("rule", "pos")).alias("first"))
     order = Window.partitionBy("page_id").orderBy("first")

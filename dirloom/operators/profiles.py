@@ -174,9 +174,10 @@ def contact_facts(scoped: DataFrame) -> DataFrame:
 
 def link_facts(scoped: DataFrame, source_urls: DataFrame, rules: DataFrame) -> DataFrame:
     """In-scope absolute links as website or social facts (own-site and app stores dropped)."""
-    anchors = scoped.filter(F.col("in_scope") & (F.col("tag") == "a")).withColumn("href", attr("href"))
-    absolute = anchors.filter(F.col("href").rlike("^https?://")).select("page_id", "pos", "href")
-    resolved = absolute.join(source_urls, "page_id").select(
+    # The page address is joined before ``href`` is projected (see listings._ordered_links).
+    anchors = scoped.join(source_urls, "page_id").filter(F.col("in_scope") & (F.col("tag") == "a"))
+    absolute = anchors.withColumn("href", attr("href")).filter(F.col("href").rlike("^https?://"))
+    resolved = absolute.select(
         "page_id", "pos", canonical_url("href", "source_url").alias("url")
     ).filter(F.col("url").isNotNull())
     kinds = link_kinds(resolved.select("url").distinct(), rules)
