@@ -30,8 +30,16 @@ from dirloom.sources import tables
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
-    """Element rows of every page with a body; only ``page_id`` and ``html`` are read."""
+    """Element rows of every page with a body; only ``page_id`` and ``html`` are read.
+
+    Parsing is the costly per-page step. A large fetch log is read in many partitions
+    and parsed where it is read; a small one (a few row groups) is first spread over the
+    cores so that a handful of tasks do not parse every page.
+    """
     bodies = pages.select("page_id", "html").filter(F.col("html").isNotNull())
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if bodies.rdd.getNumPartitions() < cores:
+        bodies = bodies.repartition(cores)
     return bodies.mapInArrow(elements_from_batches, schemas.ELEMENTS)
 
 

@@ -29,9 +29,9 @@ from pyspark.sql.window import Window
 
 from dirloom import schemas
 from dirloom.functions.text import utc_iso_seconds
-from dirloom.functions.urls import canonical_url
+from dirloom.functions.urls import canonical_url, url_path
 from dirloom.operators.dedup import first_wins
-from dirloom.operators.fetch_log import fetch_reason
+from dirloom.operators.fetch_log import LISTING_PATH, fetch_reason
 from dirloom.operators.html_pages import materialize, page_elements
 from dirloom.operators.listings import pagination_links, profile_links
 from dirloom.operators.profiles import extract_records
@@ -87,11 +87,21 @@ class Listings:
 
 
 def listing_pages(runs: DataFrame, pages: DataFrame, lookup: DataFrame) -> Listings:
+    """The seed and its pager links per run, and the elements of their usable pages.
+
+    All usable listing-shaped pages a run fetched are parsed in one pass: pager links
+    always have the listing shape, so the pages a run reads are among them, and one pass
+    avoids parsing the seeds first and the other listings after.
+    """
     seeds = runs.select("run_id", "base_url", canonical_url("start_url").alias("seed_url")).join(
         lookup.withColumnRenamed("url", "seed_url"), ["run_id", "seed_url"], "left"
     ).withColumn("usable", F.col("page_id").isNotNull() & F.col("reason").isNull())
     usable_seeds = seeds.filter("usable")
-    seed_el = _parse(pages, usable_seeds, "seed-elements")
+    candidates = lookup.filter(F.col("reason").isNull() & url_path("url").rlike(LISTING_PATH))
+    elements = _parse(pages, candidates.unionByName(usable_seeds.select(
+        "run_id", F.col("seed_url").alias("url"), "page_id", "reason"
+    )), "listing-elements")
+    seed_el = elements.join(usable_seeds.select("page_id"), "page_id", "left_semi")
     pagers = pagination_links(seed_el, usable_seeds.select("page_id", "base_url"))
     pager_rows = pagers.join(usable_seeds.select("page_id", "run_id", "seed_url"), "page_id").filter(
         _without_tail(F.col("url")) != _without_tail(F.col("seed_url"))
@@ -102,11 +112,8 @@ def listing_pages(runs: DataFrame, pages: DataFrame, lookup: DataFrame) -> Listi
         "usable", F.col("page_id").isNotNull() & F.col("reason").isNull()
     ).select("run_id", "listing", "url", "page_id", "usable")
     listings = materialize(listings, "listings")
-    others = listings.filter(F.col("usable") & (F.col("listing") > 0)).join(
-        seed_el.select("page_id").distinct(), "page_id", "left_anti"
-    )
-    other_el = _parse(pages, others, "listing-elements")
-    return Listings(seeds.select("run_id", "seed_url", "page_id", "usable"), listings, seed_el.unionByName(other_el))
+    used = elements.join(listings.filter("usable").select("page_id").distinct(), "page_id", "left_semi")
+    return Listings(seeds.select("run_id", "seed_url", "page_id", "usable"), listings, used)
 
 
 def link_frontier(listings: Listings, runs: DataFrame) -> DataFrame:
