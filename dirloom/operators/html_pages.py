@@ -9,8 +9,10 @@ ancestors) and ``text`` (the subtree's text nodes, each stripped, joined by one
 
 A page that cannot be tokenized yields a single row with ``error`` set, so one bad page
 never fails a job. Extraction jobs read the element table in many branches, so they take
-it materialized (:func:`materialize`): pages are parsed once, and the optimizer sees a
-plain scan instead of a Python operator under every branch.
+it written once (:func:`element_table`): pages are parsed once, the optimizer sees a plain
+scan instead of a Python operator under every branch, and because the table is bucketed
+by ``page_id`` every per-page step (scope, sibling windows, label matching, the per-page
+fold) runs where the rows lie, without shuffling the element table again.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from dirloom import schemas
 from dirloom.functions.html_tokens import elements_from_batches
 from dirloom.functions.text import collapse_white_space
 from dirloom.operators.fetch_log import fetch_reason, page_kind
-from dirloom.session import checkpoint_dir
+from dirloom.session import checkpoint_dir, element_buckets
 from dirloom.sources import tables
 
 
@@ -43,6 +45,27 @@ def page_elements(pages: DataFrame) -> DataFrame:
     return bodies.mapInArrow(elements_from_batches, schemas.ELEMENTS)
 
 
+def element_table(pages: DataFrame, name: str) -> DataFrame:
+    """Parse ``pages`` once into an element table bucketed by ``page_id`` and read it back.
+
+    The page bodies are hash-partitioned by ``page_id`` into as many partitions as the
+    table has buckets (the same hash the bucketed writer uses), so each parsing task holds
+    exactly one bucket and writes one file. This is the only shuffle of the HTML; reading
+    the table back, Spark knows it is partitioned by ``page_id`` and plans the per-page
+    joins, aggregates and windows of the extraction jobs without exchanges. The table
+    lives in the shared checkpoint folder, so a lost executor re-reads files.
+    """
+    spark = pages.sparkSession
+    buckets = element_buckets(spark)
+    bodies = pages.select("page_id", "html").filter(F.col("html").isNotNull()).repartition(buckets, "page_id")
+    elements = bodies.mapInArrow(elements_from_batches, schemas.ELEMENTS)
+    token = uuid.uuid4().hex
+    table = f"dirloom_{name.replace('-', '_')}_{token}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{token}"
+    elements.write.bucketBy(buckets, "page_id").option("path", path).saveAsTable(table)
+    return spark.table(table)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder in the shared checkpoint folder and read it back.
 

@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from dirloom.functions.urls import canonical_url, url_path
 from dirloom.operators.fetch_log import LISTING_PATH, PROFILE_PATH
-from dirloom.operators.html_pages import attr, has_class, inside, materialize, page_elements, usable_pages
+from dirloom.operators.html_pages import attr, element_table, has_class, inside, page_elements, usable_pages
 from dirloom.sources import tables
 
 # Phrases that introduce a result count in page text, then up to 20 non-digits.
@@ -135,7 +135,7 @@ def _listing_pages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
 def profile_link_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From usable listing pages, ordered distinct profile links against the run's base URL."""
     pages, bases = _listing_pages(spark, tables_dir)
-    return profile_links(materialize(page_elements(pages), "listing-elements"), bases)
+    return profile_links(element_table(pages, "listing-elements"), bases)
 
 
 def pagination_link_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,4 +147,4 @@ def pagination_link_extraction(spark: SparkSession, tables_dir: str) -> DataFram
 def listing_result_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per usable listing page, the advertised number of results."""
     pages, _ = _listing_pages(spark, tables_dir)
-    return result_counts(materialize(page_elements(pages), "listing-elements"))
+    return result_counts(element_table(pages, "listing-elements"))

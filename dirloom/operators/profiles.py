@@ -43,9 +43,7 @@ from dirloom.operators.html_pages import (
     jsonld_objects,
     jsonld_organizations,
     label_key,
-    materialize,
-    page_elements,
-    sibling_links,
+    element_table,
     usable_pages,
 )
 from dirloom.sources import tables
@@ -116,38 +114,65 @@ def heading_facts(elements: DataFrame) -> DataFrame:
     return elements.select(*_fact("name", rule, F.col("pos"), clean_element_text())).filter(F.col("o1").isNotNull())
 
 
-def label_matches(elements: DataFrame) -> DataFrame:
-    """Label elements per page and field: exact matches, else prefix matches ``label:…``."""
-    cands = elements.filter(F.col("tag").isin(*LABEL_TAGS)).withColumn("key", label_key())
+def _matched(elements: DataFrame) -> DataFrame:
+    """Add ``key``, ``m`` (field and label rank) and ``tier`` (0 exact, 1 prefix) to
+    label candidates; the three are NULL on other elements."""
     labels = _label_map()
+    keyed = elements.withColumn("key", F.when(F.col("tag").isin(*LABEL_TAGS), label_key()))
     exact = F.try_element_at(labels, F.col("key"))
     prefix = F.when(F.col("key").contains(":"), F.try_element_at(labels, F.substring_index("key", ":", 1)))
-    matched = cands.select(
-        "page_id", "pos", "tag", "key",
-        F.coalesce(exact, prefix).alias("m"),
-        F.when(exact.isNotNull(), 0).otherwise(1).alias("tier"),
-    ).filter(F.col("m").isNotNull())
+    return keyed.withColumns(
+        {"m": F.coalesce(exact, prefix), "tier": F.when(exact.isNotNull(), 0).when(prefix.isNotNull(), 1)}
+    )
+
+
+def _best_tier(matched: DataFrame) -> DataFrame:
+    """Keep, per page and field, the matches of the best tier (prefixes only without exact)."""
     per_field = Window.partitionBy("page_id", F.col("m.field"))
-    return matched.withColumn("best", F.min("tier").over(per_field)).filter(F.col("tier") == F.col("best")).select(
+    return matched.withColumn("best", F.min("tier").over(per_field)).filter(F.col("tier") == F.col("best"))
+
+
+def label_matches(elements: DataFrame) -> DataFrame:
+    """Label elements per page and field: exact matches, else prefix matches ``label:…``."""
+    matched = _matched(elements.select("page_id", "pos", "tag", "text")).filter(F.col("m").isNotNull())
+    return _best_tier(matched).select(
         "page_id", F.col("m.field").alias("field"), F.col("m.rank").alias("label_rank"), "pos", "tag", "key", "tier"
     )
 
 
 def label_values(elements: DataFrame) -> DataFrame:
-    """Each matched label paired with its value element: (page, field, label pos, value)."""
-    linked = sibling_links(elements.select("page_id", "pos", "parent_pos", "tag"))
-    labels = label_matches(elements).join(
-        linked.select("page_id", "pos", "next_pos", "next_dd_pos", "next_td_pos"), ["page_id", "pos"]
-    )
-    value_pos = (
-        F.when(F.col("tag") == "dt", F.col("next_dd_pos"))
-        .when(F.col("tag").isin("th", "td"), F.col("next_td_pos"))
-        .otherwise(F.col("next_pos"))
+    """Each matched label paired with its value element: (page, field, label pos, value).
+
+    The value is looked up in one backward window over each parent's children (the next
+    sibling, or the nearest later ``dd`` / ``td`` sibling), evaluated only on label rows,
+    so no element is joined back to its page.
+    """
+    matched = _matched(elements.select("page_id", "pos", "parent_pos", "tag", "text"))
+    later = Window.partitionBy("page_id", "parent_pos").orderBy(F.col("pos").desc())
+    frame = later.rowsBetween(Window.unboundedPreceding, -1)
+    sibling = F.struct("pos", "text")
+    tag = F.col("tag")
+    is_label = F.col("m").isNotNull()
+    linked = matched.withColumns(
+        {
+            "next": F.when(is_label, F.lag(sibling, 1).over(later)),
+            "next_dd": F.when(is_label & (tag == "dt"), F.last(F.when(tag == "dd", sibling), ignorenulls=True).over(frame)),
+            "next_td": F.when(
+                is_label & tag.isin("th", "td"), F.last(F.when(tag == "td", sibling), ignorenulls=True).over(frame)
+            ),
+        }
+    ).filter(is_label)
+    value = (
+        F.when(tag == "dt", F.col("next_dd"))
+        .when(tag.isin("th", "td"), F.col("next_td"))
+        .otherwise(F.col("next"))
     )
-    labels = labels.withColumn("value_pos", value_pos).filter(F.col("value_pos").isNotNull())
-    values = elements.select("page_id", F.col("pos").alias("value_pos"), clean_element_text().alias("value"))
-    return labels.join(values, ["page_id", "value_pos"]).select(
-        "page_id", "field", F.col("pos").alias("label_pos"), "value_pos", "value"
+    return _best_tier(linked).withColumn("v", value).filter(F.col("v").isNotNull()).select(
+        "page_id",
+        F.col("m.field").alias("field"),
+        F.col("pos").alias("label_pos"),
+        F.col("v.pos").alias("value_pos"),
+        clean_element_text(F.col("v.text")).alias("value"),
     )
 
 
@@ -196,18 +221,14 @@ def block_facts(scoped: DataFrame) -> DataFrame:
 
 
 def date_subtitle_facts(scoped: DataFrame) -> DataFrame:
-    subtitles = scoped.filter(
-        F.col("in_scope") & has_class("inner_subtitle") & label_key().isin(*_DATE_KEYS)
-    ).select("page_id", "pos", "parent_pos")
-    first = subtitles.groupBy("page_id").agg(F.min(F.struct("pos", "parent_pos")).alias("s"))
-    linked = sibling_links(scoped.select("page_id", "pos", "parent_pos", "tag")).select(
-        "page_id", "pos", "next_pos"
-    )
-    with_next = first.select("page_id", F.col("s.pos").alias("pos")).join(linked, ["page_id", "pos"])
-    texts = scoped.select("page_id", F.col("pos").alias("next_pos"), clean_element_text().alias("value"))
-    return with_next.join(texts, ["page_id", "next_pos"], "left").select(
-        *_fact("date_subtitle", 0, F.col("pos"), F.col("value"))
-    )
+    """The first in-scope date subtitle of each page with its next sibling's text."""
+    is_subtitle = F.col("in_scope") & has_class("inner_subtitle") & label_key().isin(*_DATE_KEYS)
+    later = Window.partitionBy("page_id", "parent_pos").orderBy(F.col("pos").desc())
+    subtitles = scoped.select("page_id", "pos", "parent_pos", "text", is_subtitle.alias("is_subtitle")).withColumn(
+        "next_text", F.when(F.col("is_subtitle"), F.lag("text", 1).over(later))
+    ).filter("is_subtitle")
+    first = subtitles.groupBy("page_id").agg(F.min(F.struct("pos", "next_text")).alias("s"))
+    return first.select(*_fact("date_subtitle", 0, F.col("s.pos"), clean_element_text(F.col("s.next_text"))))
 
 
 def _first(field: str) -> Column:
@@ -326,7 +347,7 @@ def extract_records(pages: DataFrame, elements: DataFrame, rules: DataFrame) ->
 
 def _profile_elements(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     pages = usable_pages(tables.fetched_pages(spark, tables_dir), "profile")
-    return pages, materialize(page_elements(pages), "profile-elements")
+    return pages, element_table(pages, "profile-elements")
 
 
 def profile_scope(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ from dirloom.functions.text import utc_iso_seconds
 from dirloom.functions.urls import canonical_url, url_path
 from dirloom.operators.dedup import first_wins
 from dirloom.operators.fetch_log import LISTING_PATH, fetch_reason
-from dirloom.operators.html_pages import materialize, page_elements
+from dirloom.operators.html_pages import element_table, materialize
 from dirloom.operators.listings import pagination_links, profile_links
 from dirloom.operators.profiles import extract_records
 from dirloom.operators.records import flatten
@@ -76,7 +76,7 @@ def _without_tail(url):
 def _parse(pages: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
     """Element table of the wanted page ids only, parsed once and materialized."""
     bodies = pages.select("page_id", "html").join(wanted.select("page_id").distinct(), "page_id", "left_semi")
-    return materialize(page_elements(bodies), name)
+    return element_table(bodies, name)
 
 
 @dataclass

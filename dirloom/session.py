@@ -21,6 +21,9 @@ DEFAULT_CONF = {
 }
 
 OUTPUT_DIR_CONF = "dirloom.output.dir"
+# Buckets of the element tables; default: the larger of the cores and the shuffle
+# partitions. At scale, aim for element buckets of a few hundred MB each.
+ELEMENT_BUCKETS_CONF = "dirloom.elements.buckets"
 
 
 def build_session(
@@ -71,3 +74,12 @@ def output_root(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, never-used folder for one job run below :func:`output_root`."""
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def element_buckets(spark: SparkSession) -> int:
+    """Number of ``page_id`` buckets of an element table (see ``ELEMENT_BUCKETS_CONF``)."""
+    configured = spark.conf.get(ELEMENT_BUCKETS_CONF, None)
+    if configured:
+        return int(configured)
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from dirloom import schemas
 from dirloom.functions.urls import canonical_url, strip_fragment
 from dirloom.operators.fetch_log import fetch_reason
-from dirloom.operators.html_pages import materialize, page_elements, usable_pages
+from dirloom.operators.html_pages import element_table, usable_pages
 from dirloom.operators.profiles import extract_records
 from dirloom.session import fresh_output_dir
 from dirloom.sources import tables
@@ -147,7 +147,7 @@ def profile_record_stream(stream: DataFrame, runs: DataFrame, rules: DataFrame,
         pages = usable_pages(batch, "profile").select(
             "page_id", "run_id", "fetched_at", canonical_url("url").alias("source_url"), "html"
         ).filter(F.col("source_url").isNotNull())
-        elements = materialize(page_elements(pages), "stream-profile-elements").filter(F.col("error").isNull())
+        elements = element_table(pages, "stream-profile-elements").filter(F.col("error").isNull())
         fields = extract_records(pages.select("page_id", "source_url"), elements, rules)
         records = pages.select("page_id", "run_id", "fetched_at", "source_url").join(fields, "page_id").join(
             runs.select("run_id", F.col("as_of").alias("scraped_at")), "run_id"
