@@ -144,6 +144,10 @@ def profile_record_stream(stream: DataFrame, runs: DataFrame, rules: DataFrame,
     table = f"{state_dir}/table"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        version = batch_id + 1
+        if version in _versions(spark, table):
+            return
         pages = usable_pages(batch, "profile").select(
             "page_id", "run_id", "fetched_at", canonical_url("url").alias("source_url"), "html"
         ).filter(F.col("source_url").isNotNull())
@@ -152,11 +156,6 @@ def profile_record_stream(stream: DataFrame, runs: DataFrame, rules: DataFrame,
         records = pages.select("page_id", "run_id", "fetched_at", "source_url").join(fields, "page_id").join(
             runs.select("run_id", F.col("as_of").alias("scraped_at")), "run_id"
         ).filter(F.col("company_name").isNotNull())
-        spark = batch.sparkSession
-        version = batch_id + 1
-        versions = _versions(spark, table)
-        if version in versions:
-            return
         previous = read_latest(spark, table)
         combined = records if previous is None else previous.unionByName(records)
         latest = combined.groupBy("run_id", "source_url").agg(
