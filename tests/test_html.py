@@ -63,7 +63,11 @@ JSON_ONLY = """<html><body><p>no heading</p>
 
 def elements(spark, pages):
     df = spark.createDataFrame(pages, "page_id bigint, html string")
-    return html_pages.materialize(html_pages.page_elements(df), "test-elements")
+    return html_pages.element_table(df, "test-elements")
+
+
+def exchanges(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange")
 
 
 def test_tokenizer_tree_and_text():
@@ -158,3 +162,13 @@ def test_scope_limits_contacts(spark):
     flags = {r.h: r.in_scope for r in scoped.collect()}
     assert flags["tel:+37499999999"] is False
     assert flags["https://m.facebook.com/acme"] is True
+
+
+def test_per_page_steps_do_not_shuffle_the_element_table(spark):
+    el = elements(spark, [(1, PROFILE), (2, TABLE_PROFILE)])
+    assert exchanges(profiles.label_matches(el)) == 0
+    assert exchanges(profiles.label_values(el)) == 0
+    assert exchanges(profiles.position_facts(el)) == 0
+    values = {(r.page_id, r.field): r.value for r in profiles.label_values(el).collect()}
+    assert values[(1, "legal_name")] == "ООО «Акме»"
+    assert values[(2, "director")] == "Петров, мл."
