@@ -4,8 +4,8 @@ Every job below is planned on the smallest tables and its physical plan is check
 the shapes that do not scale: a cartesian product or nested-loop join, a row-at-a-time
 Python UDF (the Arrow-batched helpers plan as ``ArrowEvalPython``), and a window
 without partition columns over more than a limited number of rows, which would put a
-whole table into one task. Jobs that
-write files or parse pages while being built are covered by their own tests.
+whole table into one task. Jobs that write files or parse pages while being built are
+covered by their own tests.
 """
 
 from __future__ import annotations
