@@ -62,7 +62,9 @@ def element_table(pages: DataFrame, name: str) -> DataFrame:
     token = uuid.uuid4().hex
     table = f"dirloom_{name.replace('-', '_')}_{token}"
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{token}"
-    elements.write.bucketBy(buckets, "page_id").option("path", path).saveAsTable(table)
+    # Subtree texts repeat along each path from the root, in consecutive rows; zstd's
+    # long match window stores the repeats once (about half the size of snappy).
+    elements.write.bucketBy(buckets, "page_id").option("compression", "zstd").option("path", path).saveAsTable(table)
     return spark.table(table)
 
 
@@ -75,7 +77,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 
