@@ -56,8 +56,9 @@ def element_table(pages: DataFrame, name: str) -> DataFrame:
     lives in the shared checkpoint folder, so a lost executor re-reads files.
     """
     spark = pages.sparkSession
-    buckets = element_buckets(spark)
-    bodies = pages.select("page_id", "html").filter(F.col("html").isNotNull()).repartition(buckets, "page_id")
+    bodies = pages.select("page_id", "html").filter(F.col("html").isNotNull())
+    buckets = element_buckets(spark, bodies)
+    bodies = bodies.repartition(buckets, "page_id")
     elements = bodies.mapInArrow(elements_from_batches, schemas.ELEMENTS)
     token = uuid.uuid4().hex
     table = f"dirloom_{name.replace('-', '_')}_{token}"

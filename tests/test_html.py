@@ -172,3 +172,21 @@ def test_per_page_steps_do_not_shuffle_the_element_table(spark):
     values = {(r.page_id, r.field): r.value for r in profiles.label_values(el).collect()}
     assert values[(1, "legal_name")] == "ООО «Акме»"
     assert values[(2, "director")] == "Петров, мл."
+
+
+def test_element_buckets_follow_the_setting_or_the_input(spark):
+    from dirloom.session import ELEMENT_BUCKETS_CONF, element_buckets
+
+    bodies = spark.createDataFrame([(1, "<p>x</p>")], "page_id bigint, html string")
+    assert element_buckets(spark, bodies) >= spark.sparkContext.defaultParallelism
+    spark.conf.set(ELEMENT_BUCKETS_CONF, "3")
+    try:
+        assert element_buckets(spark, bodies) == 3
+        el = html_pages.element_table(bodies, "three-buckets")
+        assert [r.tag for r in el.collect()] == ["p"]
+        names = [t.name for t in spark.catalog.listTables() if t.name.startswith("dirloom_three_buckets_")]
+        details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {names[0]}").collect()}
+        assert details["Num Buckets"] == "3"
+        assert details["Bucket Columns"] == "[`page_id`]"
+    finally:
+        spark.conf.unset(ELEMENT_BUCKETS_CONF)
