@@ -375,14 +375,31 @@ def label_value_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_values(el)
 
 
+def _per_page(pages: DataFrame, fields: DataFrame) -> DataFrame:
+    """One row per usable profile page; a page without any field gets empty lists."""
+    empty = F.array().cast("array<string>")
+    joined = pages.select("page_id").join(fields, "page_id", "left")
+    return joined.withColumns({c: F.coalesce(F.col(c), empty) for c in _LIST_COLUMNS if c in fields.columns})
+
+
 def _fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages, el = _profile_elements(spark, tables_dir)
-    return profile_fields(el, pages.select("page_id", F.col("url").alias("source_url")), tables.host_rules(spark, tables_dir))
+    source_urls = pages.select("page_id", F.col("url").alias("source_url"))
+    return _per_page(pages, profile_fields(el, source_urls, tables.host_rules(spark, tables_dir)))
 
 
 def labelled_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per profile page, the legal name (first labelled value) and all activity types."""
-    return _fields(spark, tables_dir).select(
+    """Per profile page, the legal name (first labelled value) and all activity types.
+
+    Only the label facts of the two fields are built, not the page's other fields.
+    """
+    pages, el = _profile_elements(spark, tables_dir)
+    values = label_values(el).filter(F.col("field").isin("legal_name", "activity"))
+    facts = values.select(*_fact(F.col("field"), 0, F.col("label_pos"), F.col("value")))
+    fields = facts.groupBy("page_id").agg(
+        _ordered("legal_name").alias("legal_names"), _ordered("activity").alias("activities")
+    )
+    return _per_page(pages, fields).select(
         "page_id", F.try_element_at("legal_names", F.lit(1)).alias("legal_name"), F.col("activities").alias("activity_types")
     )
 
