@@ -190,3 +190,14 @@ def test_element_buckets_follow_the_setting_or_the_input(spark):
         assert details["Bucket Columns"] == "[`page_id`]"
     finally:
         spark.conf.unset(ELEMENT_BUCKETS_CONF)
+
+
+def test_page_without_fields_keeps_its_row(spark):
+    pages = spark.createDataFrame([(1, PROFILE), (2, "<html><body></body></html>")], "page_id bigint, html string")
+    el = html_pages.element_table(pages, "test-empty-page")
+    src = pages.select("page_id", F.lit(f"{BASE}/ru/companies/c/1").alias("source_url"))
+    rules = spark.createDataFrame([("dir.example", "own_site")], "host string, kind string")
+    rows = {r.page_id: r for r in profiles._per_page(pages, profiles.profile_fields(el, src, rules)).collect()}
+    assert set(rows) == {1, 2}
+    assert list(rows[2].activities) == [] and list(rows[2].phones) == []
+    assert list(rows[1].activities) == ["Торговля", "Ремонт"]
