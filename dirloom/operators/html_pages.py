@@ -66,9 +66,30 @@ def element_table(pages: DataFrame, name: str) -> DataFrame:
     # Subtree texts repeat along each path from the root, in consecutive rows; zstd's
     # long match window stores the repeats once (about half the size of snappy).
     elements.write.bucketBy(buckets, "page_id").option("compression", "zstd").option("path", path).saveAsTable(table)
+    _REGISTERED.append(table)
     return spark.table(table)
 
 
+# Element tables this process registered in the session catalog.
+_REGISTERED: list[str] = []
+
+
+def release_element_tables(spark: SparkSession) -> list[str]:
+    """Unregister the element tables this process created; returns their names.
+
+    Call it when the jobs that read them are finished (on a shared metastore, so the
+    catalog does not collect them). Only the catalog entries go: the tables are external,
+    so their files stay in the checkpoint folder, and DataFrames read from them must not
+    be used afterwards.
+    """
+    released = []
+    while _REGISTERED:
+        table = _REGISTERED.pop()
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        released.append(table)
+    return released
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder in the shared checkpoint folder and read it back.
 

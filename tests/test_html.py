@@ -201,3 +201,14 @@ def test_page_without_fields_keeps_its_row(spark):
     assert set(rows) == {1, 2}
     assert list(rows[2].activities) == [] and list(rows[2].phones) == []
     assert list(rows[1].activities) == ["Торговля", "Ремонт"]
+
+
+def test_released_element_tables_leave_the_catalog_but_keep_their_files(spark):
+    pages = spark.createDataFrame([(1, "<p>x</p>")], "page_id bigint, html string")
+    el = html_pages.element_table(pages, "test-release")
+    files = el.inputFiles()
+    released = html_pages.release_element_tables(spark)
+    assert any(name.startswith("dirloom_test_release_") for name in released)
+    remaining = {t.name for t in spark.catalog.listTables()}
+    assert not remaining & set(released)
+    assert spark.read.parquet(*files).count() == 1
