@@ -76,8 +76,8 @@ def numbered_sets(df: DataFrame, text: str, key: str, size: int) -> DataFrame:
     return df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(number, "key long, n_shingles long, node long")
 
 
-def shared_entries(df: DataFrame, text: str, size: int) -> DataFrame:
-    """Per set and bucket, its n-grams that another set has too."""
+def shared_entries(df: DataFrame, text: str, size: int, percent: int) -> DataFrame:
+    """Per set, its n-grams that another set has too, if they are enough for a partner."""
     buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,15 +124,32 @@ def shared_entries(df: DataFrame, text: str, size: int) -> DataFrame:
         grams, nodes, sizes = grams[order], nodes[order], sizes[order]
         new = np.append(True, (grams[1:] != grams[:-1]) | (nodes[1:] != nodes[:-1]))[: len(grams)]
         grams, nodes, sizes = grams[new], nodes[new], sizes[new]
-        begins = np.flatnonzero(np.append(True, nodes[1:] != nodes[:-1])[: len(nodes)])
-        lists = pa.ListArray.from_arrays(pa.array(np.append(begins, len(nodes)), pa.int32()), pa.array(grams.view(np.int64)))
-        return pa.table({"node": nodes[begins], "size": sizes[begins], "grams": lists})
+        # Dealt by document next; one row carries all entries that go the same way.
+        part = (nodes % buckets).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        parts, begins = np.unique(part[order], return_index=True)
+        packed = [[values[rows].tobytes() for rows in np.split(order, begins[1:])] if len(parts) else [] for values in (nodes, sizes, grams)]
+        return pa.table([pa.array(parts, pa.int32()), *(pa.array(column, pa.binary()) for column in packed)], ["part", "nodes", "sizes", "grams"])
+
+    def gather(table: pa.Table) -> pa.Table:
+        nodes, sizes, grams = (np.concatenate([np.frombuffer(value.as_py(), np.int64) for value in table.column(name)]) for name in ("nodes", "sizes", "grams"))
+        order = np.argsort(nodes, kind="stable")
+        nodes, sizes, grams = nodes[order], sizes[order], grams[order]
+        begins = np.flatnonzero(np.append(True, nodes[1:] != nodes[:-1]))
+        shared = np.diff(np.append(begins, len(nodes)))
+        enough = 100 * shared >= percent * sizes[begins]
+        grams = grams[np.repeat(enough, shared)]
+        bounds = np.append(0, np.cumsum(shared[enough]))
+        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams))
+        return pa.table({"node": nodes[begins][enough], "size": sizes[begins][enough], "grams": lists})
 
     return (
         df.select(F.col(text).alias("text"))
         .mapInArrow(deal, "bucket int, grams binary, steps binary, nodes binary, sizes binary")
         .groupBy("bucket")
-        .applyInArrow(keep_shared, "node long, size long, grams array<long>")
+        .applyInArrow(keep_shared, "part int, nodes binary, sizes binary, grams binary")
+        .groupBy("part")
+        .applyInArrow(gather, "node long, size long, grams array<long>")
     )
 
 
@@ -207,13 +224,7 @@ def similar_groups(df: DataFrame, text: str = "text", key: str = "doc_id", size:
     """
     least_overlap = F.ceil(F.col("size") * percent / 100)
     sets = stored(numbered_sets(df, text, key, size), "sets")
-    candidates = stored(
-        shared_entries(df, text, size)
-        .groupBy("node", "size")
-        .agg(F.sum(F.size("grams")).alias("shared"), F.flatten(F.collect_list("grams")).alias("grams"))
-        .where(F.col("shared") >= least_overlap),
-        "candidates",
-    )
+    candidates = stored(shared_entries(df, text, size, percent), "candidates")
     # Among the candidates, n-grams that one of them alone has come first, then rare ones.
     column = Window.partitionBy("gram")
     entries = candidates.select("node", "size", F.explode("grams").alias("gram")).withColumn("count", F.count("*").over(column)).where("count > 1")
