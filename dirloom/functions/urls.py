@@ -48,6 +48,7 @@ def _split(src: Column) -> list[Column]:
         F.regexp_extract(src, URL_PARTS, 2).alias("netloc"),
         F.regexp_extract(src, URL_PARTS, 3).alias("path"),
         F.regexp_extract(src, URL_PARTS, 4).alias("query"),
+        F.substring_index(src, "#", 1).contains("?").alias("has_query"),
     ]
 
 
@@ -68,18 +69,8 @@ def _remove_dot_segments(segs: Column) -> Column:
 
 def _merged_segments(base_path: Column, ref_path: Column) -> Column:
     def merge(base_parts: Column) -> Column:
-        base_dir = F.when(
-            F.element_at(base_parts, -1) != "", F.slice(base_parts, 1, F.size(base_parts) - 1)
-        ).otherwise(base_parts)
-
-        def tidy(merged: Column) -> Column:
-            n = F.size(merged)
-            inner = F.filter(F.slice(merged, 2, n - 2), lambda s: s != "")
-            return F.when(
-                n > 2, F.concat(F.slice(merged, 1, 1), inner, F.slice(merged, n, 1))
-            ).otherwise(merged)
-
-        return let(F.concat(base_dir, F.split(ref_path, "/", -1)), tidy)
+        base_dir = F.slice(base_parts, 1, F.size(base_parts) - 1)
+        return F.concat(base_dir, F.split(ref_path, "/", -1))
 
     return F.when(ref_path.startswith("/"), F.split(ref_path, "/", -1)).otherwise(
         let(F.split(base_path, "/", -1), merge)
@@ -100,7 +91,7 @@ def _resolve(p: Column) -> Column:
         .when(relative, F.array_join(_remove_dot_segments(_merged_segments(bp, vp)), "/"))
         .otherwise(vp)
         .alias("path"),
-        F.when(relative & (vp == "") & (vq == ""), bq).otherwise(vq).alias("query"),
+        F.when(relative & (vp == "") & ~p["v"]["has_query"], bq).otherwise(vq).alias("query"),
     )
 
 
@@ -115,7 +106,7 @@ def _authority(r: Column) -> Column:
         r["scheme"].alias("scheme"),
         r["path"].alias("path"),
         r["query"].alias("query"),
-        (netloc.contains("[") == netloc.contains("]")).alias("brackets_ok"),
+        (~netloc.rlike(r"[\[\]]") | netloc.rlike(r"^([^\[\]]*@)?\[[^\[\]]*\](:[^\[\]]*)?$")).alias("brackets_ok"),
         bracketed.alias("bracketed"),
         F.when(bracketed, F.substring_index(after_open, "]", 1))
         .otherwise(F.substring_index(hostinfo, ":", 1))

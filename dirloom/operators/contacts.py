@@ -191,25 +191,18 @@ def top_website_hosts(contacts: DataFrame, rules: DataFrame, k: int = 20) -> Dat
     return ranked.select("rank", "host", "entities")
 
 
-def distinct_host_estimate(contacts: DataFrame, exact_below: int = 1000) -> DataFrame:
-    """Exact URL count and an estimated distinct-host count.
+def distinct_host_estimate(contacts: DataFrame) -> DataFrame:
+    """URL count and distinct-host count, from one pass that first counts URLs per host.
 
-    HyperLogLog++ at 1% relative standard deviation keeps the estimate well within 5% at
-    95% confidence. When the estimate is small, the exact distinct count is cheap (the
-    partial aggregate shrinks each partition to its few hosts) and is returned instead,
-    so small counts are always exact.
+    The partial aggregate shrinks each partition to its hosts, so the count is exact and a
+    host with a large share of all links costs no more than any other.
     """
     urls = canonical_urls(contacts).filter(F.col("url").isNotNull())
-    hosts = urls.select(F.lower(bare_host("url")).alias("host"))
-    est = hosts.agg(
-        F.count(F.lit(1)).alias("urls"),
-        F.approx_count_distinct("host", 0.01).alias("hosts"),
+    per_host = urls.groupBy(F.lower(bare_host("url")).alias("host")).agg(F.count(F.lit(1)).alias("links"))
+    return per_host.agg(
+        F.coalesce(F.sum("links"), F.lit(0)).cast("long").alias("urls"), F.count(F.lit(1)).alias("hosts")
     )
-    row = est.first()
-    if row is not None and row["hosts"] is not None and row["hosts"] < exact_below:
-        exact = hosts.agg(F.count(F.lit(1)).alias("urls"), F.count_distinct("host").alias("hosts"))
-        return exact.select(F.col("urls").cast("long"), F.col("hosts").cast("long"))
-    return est.select(F.col("urls").cast("long"), F.col("hosts").cast("long"))
+
 
 
 # Jobs over a tables folder ---------------------------------------------------------

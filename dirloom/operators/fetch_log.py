@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dirloom.functions.text import is_blank, strip_white_space
 from dirloom.functions.urls import strip_fragment, url_path
+from dirloom.session import fresh_output_dir
 from dirloom.sources import tables
 
 # Path shapes of directory pages, matched in full and ignoring ASCII case.
@@ -48,8 +49,9 @@ class SnapshotScan:
     snapshot: DataFrame
     rejected: DataFrame
 
-    def rejected_count(self) -> int:
-        return self.rejected.count()
+    def rejected_count(self) -> DataFrame:
+        """One row: how many fetch rows have no URL."""
+        return self.rejected.agg(F.count(F.lit(1)).alias("rows_without_url"))
 
 
 def snapshot_scan(pages: DataFrame) -> SnapshotScan:
@@ -126,20 +128,17 @@ def refetches(pages: DataFrame) -> DataFrame:
         strip_fragment("url").alias("address"),
         "page_id",
         "fetched_at",
-        F.when(F.col("html").isNotNull(), F.xxhash64("html")).alias("h1"),
-        F.when(F.col("html").isNotNull(), F.hash("html")).alias("h2"),
+        F.sha2("html", 256).alias("body"),
     )
     grouped = rows.groupBy("run_id", "address").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.min("fetched_at").alias("first_fetch"),
         F.max("fetched_at").alias("last_fetch"),
         F.min("page_id").alias("first_page_id"),
-        F.min("h1").alias("h1_min"),
-        F.max("h1").alias("h1_max"),
-        F.min("h2").alias("h2_min"),
-        F.max("h2").alias("h2_max"),
+        F.min("body").alias("least_body"),
+        F.max("body").alias("most_body"),
     )
-    changed = (F.col("h1_min") != F.col("h1_max")) | (F.col("h2_min") != F.col("h2_max"))
+    changed = F.col("least_body") != F.col("most_body")
     return grouped.filter(F.col("fetches") >= 2).select(
         "run_id",
         "address",
@@ -154,7 +153,7 @@ def refetches(pages: DataFrame) -> DataFrame:
 def failures_by_hour(pages: DataFrame) -> DataFrame:
     """Hourly (UTC) counts of unusable fetches by reason, with distinct runs affected."""
     rows = pages.filter(F.col("fetched_at").isNotNull()).select(
-        F.date_trunc("hour", "fetched_at").alias("hour"), fetch_reason().alias("reason"), "run_id"
+        F.timestamp_seconds(F.floor(F.unix_timestamp("fetched_at") / 3600) * 3600).alias("hour"), fetch_reason().alias("reason"), "run_id"
     ).filter(F.col("reason").isNotNull())
     per_run = rows.groupBy("hour", "reason", "run_id").agg(F.count(F.lit(1)).alias("n"))
     return per_run.groupBy("hour", "reason").agg(
@@ -245,9 +244,14 @@ def write_split(accepted: DataFrame, rejected: DataFrame, out_dir: str) -> None:
 # Jobs over a tables folder ---------------------------------------------------------
 
 
-def page_snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per run and page address, marked usable or failed with a reason."""
-    return snapshot_scan(tables.fetched_pages(spark, tables_dir)).snapshot
+def page_snapshot_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per run and page address, marked usable or failed with a reason.
+
+    The number of fetch rows without a URL is written below ``out_dir``.
+    """
+    scan = snapshot_scan(tables.fetched_pages(spark, tables_dir))
+    scan.rejected_count().write.parquet(f"{out_dir or fresh_output_dir(spark, 'page_snapshot')}/rejected_count")
+    return scan.snapshot
 
 
 def fetch_status_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,20 +285,18 @@ def late_fetch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_fetch_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fetch rows no crawl job can use, with a reason; both sides written when ``out_dir`` is given."""
+    """Fetch rows no crawl job can use, with a reason; both sides are written as Parquet."""
     accepted, quarantined = fetch_quarantine(
         tables.fetched_pages(spark, tables_dir), tables.crawl_runs(spark, tables_dir)
     )
-    if out_dir is not None:
-        write_split(accepted, quarantined, out_dir)
+    write_split(accepted, quarantined, out_dir or fresh_output_dir(spark, "fetch_quarantine"))
     return quarantined
 
 
 def validate_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run settings rejected before an export, with the first failing rule."""
     accepted, rejected = run_rejections(tables.crawl_runs(spark, tables_dir))
-    if out_dir is not None:
-        write_split(accepted, rejected, out_dir)
+    write_split(accepted, rejected, out_dir or fresh_output_dir(spark, "validated_runs"))
     return rejected
 
 

@@ -27,6 +27,7 @@ from dirloom import schemas
 from dirloom.functions.html_tokens import elements_from_batches
 from dirloom.functions.text import collapse_white_space
 from dirloom.operators.fetch_log import fetch_reason, page_kind
+from dirloom.functions.text import strip_white_space
 from dirloom.session import checkpoint_dir, element_buckets
 from dirloom.sources import tables
 
@@ -34,14 +35,9 @@ from dirloom.sources import tables
 def page_elements(pages: DataFrame) -> DataFrame:
     """Element rows of every page with a body; only ``page_id`` and ``html`` are read.
 
-    Parsing is the costly per-page step. A large fetch log is read in many partitions
-    and parsed where it is read; a small one (a few row groups) is first spread over the
-    cores so that a handful of tasks do not parse every page.
+    Pages are parsed in the partitions they are read in, without a shuffle of the HTML.
     """
     bodies = pages.select("page_id", "html").filter(F.col("html").isNotNull())
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if bodies.rdd.getNumPartitions() < cores:
-        bodies = bodies.repartition(cores)
     return bodies.mapInArrow(elements_from_batches, schemas.ELEMENTS)
 
 
@@ -57,7 +53,7 @@ def element_table(pages: DataFrame, name: str) -> DataFrame:
     """
     spark = pages.sparkSession
     bodies = pages.select("page_id", "html").filter(F.col("html").isNotNull())
-    buckets = element_buckets(spark, bodies)
+    buckets = element_buckets(spark)
     bodies = bodies.repartition(buckets, "page_id")
     elements = bodies.mapInArrow(elements_from_batches, schemas.ELEMENTS)
     token = uuid.uuid4().hex
@@ -132,24 +128,6 @@ def label_key(c: Column | str = "text") -> Column:
     return F.lower(F.regexp_replace(F.coalesce(clean_element_text(c), F.lit("")), r":+$", ""))
 
 
-def sibling_links(elements: DataFrame) -> DataFrame:
-    """Add ``next_pos`` (next sibling element), ``next_dd_pos`` and ``next_td_pos``.
-
-    The window runs backwards over each parent's children, so "the nearest later
-    sibling with tag X" is the last such value in the frame of later siblings; no pairs
-    of siblings are formed.
-    """
-    later = Window.partitionBy("page_id", "parent_pos").orderBy(F.col("pos").desc())
-    frame = later.rowsBetween(Window.unboundedPreceding, -1)
-    return elements.withColumns(
-        {
-            "next_pos": F.lag("pos", 1).over(later),
-            "next_dd_pos": F.last(F.when(F.col("tag") == "dd", F.col("pos")), ignorenulls=True).over(frame),
-            "next_td_pos": F.last(F.when(F.col("tag") == "td", F.col("pos")), ignorenulls=True).over(frame),
-        }
-    )
-
-
 def usable_pages(pages: DataFrame, kind: str) -> DataFrame:
     """Fetch rows of one page kind ('profile' or 'listing') that carry a usable body."""
     return pages.filter(fetch_reason().isNull() & F.col("url").isNotNull() & (page_kind("url") == kind))
@@ -157,27 +135,26 @@ def usable_pages(pages: DataFrame, kind: str) -> DataFrame:
 
 # JSON-LD -------------------------------------------------------------------------
 
-JSONLD_OBJECT = (
-    "array<struct<`@type`: string, name: string, telephone: string, email: string, address: string>>"
-)
+JSONLD_OBJECT = "struct<`@type`: string, name: string, telephone: string, email: string, address: string>"
 ORGANIZATION_TYPES = ["organization", "localbusiness", "corporation"]
 
 
 def jsonld_objects(elements: DataFrame) -> DataFrame:
     """One row per top-level JSON object in each page's ``application/ld+json`` scripts.
 
-    A script holds an object or a list; scripts that do not parse are skipped. Fields
-    that hold objects or lists are kept as their JSON text.
+    A script holds an object or a list; list items that are no objects and scripts that do
+    not parse are skipped. Fields that hold objects or lists are kept as their JSON text.
     """
     scripts = elements.filter((F.col("tag") == "script") & (attr("type") == "application/ld+json"))
     parsed = scripts.select(
         "page_id",
         F.col("pos").alias("script_pos"),
-        F.from_json(F.col("text"), JSONLD_OBJECT, {"mode": "PERMISSIVE"}).alias("objects"),
-    ).filter(F.col("objects").isNotNull())
-    return parsed.select("page_id", "script_pos", F.posexplode("objects").alias("index", "o")).filter(
-        F.col("o").isNotNull()
-    ).select(
+        F.when(F.try_parse_json("text").isNotNull(), json_items(strip_white_space(F.col("text")))).alias("items"),
+    )
+    items = parsed.select("page_id", "script_pos", F.posexplode("items").alias("index", "item")).filter(
+        F.col("item").startswith("{")
+    )
+    return items.withColumn("o", F.from_json("item", JSONLD_OBJECT)).select(
         "page_id",
         "script_pos",
         "index",

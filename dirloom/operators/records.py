@@ -9,7 +9,7 @@ from dirloom import schemas
 from dirloom.functions.text import clean_text, is_blank, utc_iso_seconds
 from dirloom.functions.urls import canonicalize_url
 from dirloom.operators.dedup import first_wins
-from dirloom.session import fresh_output_dir
+from dirloom.session import fresh_output_dir, output_root
 from dirloom.sources import tables
 from dirloom.sources.csv_export import write_csv_per_group
 from dirloom.sources.snapshots import write_snapshot
@@ -28,7 +28,7 @@ def flatten(records: DataFrame) -> DataFrame:
     """Records as 14 text columns: lists joined by '; ' (empty list -> NULL), time as ISO text."""
     tz = records.sparkSession.conf.get("spark.sql.session.timeZone")
     lists = {
-        name: F.nullif(F.array_join(F.col(name), "; "), F.lit(""))
+        name: F.when(F.size(F.array_compact(name)) > 0, F.array_join(name, "; "))
         for name in schemas.LIST_FIELDS
     }
     return records.select(
@@ -217,7 +217,7 @@ def cross_run_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_company_snapshot(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Current directory table: the latest record per profile, written as a new snapshot."""
     snap = latest_snapshot(tables.company_records(spark, tables_dir))
-    return write_snapshot(snap, table_dir or fresh_output_dir(spark, "company_snapshot"))
+    return write_snapshot(snap, table_dir or f"{output_root(spark)}/company_snapshot")
 
 
 # DuckDB statements of what the jobs above return, over the crawl tables as views. ----
@@ -226,7 +226,8 @@ _SQL_BLANK = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\
 
 
 def _sql_joined(column: str) -> str:
-    return f"nullif(array_to_string(list_filter({column}, lambda x: x IS NOT NULL), '; '), '') AS {column}"
+    items = f"list_filter({column}, lambda x: x IS NOT NULL)"
+    return f"CASE WHEN len({items}) > 0 THEN array_to_string({items}, '; ') END AS {column}"
 
 
 FLATTEN_RECORDS_SQL = f"""

@@ -69,6 +69,23 @@ def page_lookup(pages: DataFrame) -> DataFrame:
     return first.select("run_id", "url", F.col("f.page_id").alias("page_id"), F.col("f.reason").alias("reason"))
 
 
+def attach_pages(wanted: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add ``page_id`` and ``reason`` of the page fetched for each ``url`` of a run.
+
+    A usable page under the exact address comes first, then a usable one whose address
+    differs only by query or trailing slash. Without either, the failure of the exact
+    address is reported, else that of the other.
+    """
+    plain = lookup.groupBy("run_id", _without_tail(F.col("url")).alias("plain")).agg(
+        F.min(F.struct(F.col("reason").isNotNull().alias("failed"), "page_id", "reason")).alias("other")
+    )
+    exact = lookup.withColumn("exact", F.struct("page_id", "reason")).select("run_id", "url", "exact")
+    found = wanted.withColumn("plain", _without_tail(F.col("url"))).join(exact, ["run_id", "url"], "left").join(plain, ["run_id", "plain"], "left")
+    other = F.col("exact").isNull() | (F.col("exact.reason").isNotNull() & ~F.coalesce("other.failed", F.lit(True)))
+    pick = lambda name: F.when(other, F.col(f"other.{name}")).otherwise(F.col(f"exact.{name}")).alias(name)
+    return found.select(*wanted.columns, pick("page_id"), pick("reason"))
+
+
 def _without_tail(url):
     return F.regexp_replace(F.substring_index(url, "?", 1), "/+$", "")
 
@@ -152,12 +169,12 @@ class Extraction:
 
 
 def extract(attempted: DataFrame, runs: DataFrame, pages: DataFrame, lookup: DataFrame, rules: DataFrame) -> Extraction:
-    tried = attempted.join(lookup, ["run_id", "url"], "left")
+    tried = attach_pages(attempted, lookup)
     usable = tried.filter(F.col("page_id").isNotNull() & F.col("reason").isNull())
     elements = _parse(pages, usable, "profile-elements")
     broken = elements.filter(F.col("error").isNotNull()).select("page_id").distinct()
     fine = elements.filter(F.col("error").isNull())
-    fields = extract_records(usable.select("page_id", F.col("url").alias("source_url")), fine, rules)
+    fields = extract_records(usable.groupBy("page_id").agg(F.min("url").alias("source_url")), fine, rules)
     records = usable.join(broken, "page_id", "left_anti").join(fields, "page_id", "left").join(
         runs.select("run_id", F.col("as_of").alias("scraped_at")), "run_id"
     )
@@ -382,7 +399,6 @@ def resumable_export(
     rules: DataFrame,
     out_dir: str,
     runs_per_pass: int | None = None,
-    max_passes: int | None = None,
 ) -> DataFrame:
     """Export runs in passes, recording finished runs, so a stopped export can restart.
 
@@ -393,8 +409,7 @@ def resumable_export(
     Returns the exported records of every finished run.
     """
     done_dir = f"{out_dir}/_done"
-    passes = 0
-    while max_passes is None or passes < max_passes:
+    while True:
         done = read_latest(spark, done_dir)
         todo = runs if done is None else runs.join(done, "run_id", "left_anti")
         if runs_per_pass is not None:
@@ -405,8 +420,8 @@ def resumable_export(
         write_exports(build(spark, todo, pages, rules), out_dir)
         finished = todo.select("run_id") if done is None else done.unionByName(todo.select("run_id"))
         write_snapshot(finished, done_dir)
-        passes += 1
-    return spark.read.parquet(f"{out_dir}/exported")
+    layout = flatten(spark.createDataFrame([], schemas.COMPANY_RECORDS)).schema
+    return spark.read.schema(layout).parquet(f"{out_dir}/exported")
 
 
 def resume_interrupted_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -124,5 +123,3 @@ ELEMENTS = StructType(
         StructField("error", StringType()),
     ]
 )
-
-BOOL = BooleanType()

@@ -21,10 +21,8 @@ DEFAULT_CONF = {
 }
 
 OUTPUT_DIR_CONF = "dirloom.output.dir"
-# Buckets of the element tables; default: one per ``ELEMENT_BUCKET_INPUT_BYTES`` of the
-# page bodies as Spark estimates them, and at least the cores and shuffle partitions.
+# Buckets of the element tables; raise it with the size of the fetch log.
 ELEMENT_BUCKETS_CONF = "dirloom.elements.buckets"
-ELEMENT_BUCKET_INPUT_BYTES = 128 * 1024 * 1024
 
 
 def build_session(
@@ -77,22 +75,6 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def element_buckets(spark: SparkSession, pages=None) -> int:
-    """Number of ``page_id`` buckets of an element table (see ``ELEMENT_BUCKETS_CONF``).
-
-    Without a setting, the optimizer's size estimate of ``pages`` (the bodies to parse)
-    gives one bucket per 128 MB, so buckets stay a bounded size as the fetch log grows.
-    """
-    configured = spark.conf.get(ELEMENT_BUCKETS_CONF, None)
-    if configured:
-        return int(configured)
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    floor = max(spark.sparkContext.defaultParallelism, shuffle)
-    if pages is None:
-        return floor
-    estimate = int(str(pages._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    unknown = int(spark.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)).rstrip("bB"))
-    if estimate >= unknown:
-        # Spark has no size for this input (rows built in memory, an RDD): use the floor.
-        return floor
-    return max(floor, -(-estimate // ELEMENT_BUCKET_INPUT_BYTES))
+def element_buckets(spark: SparkSession) -> int:
+    """Number of ``page_id`` buckets of an element table: the setting, else the shuffle partitions."""
+    return int(spark.conf.get(ELEMENT_BUCKETS_CONF, None) or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -83,7 +83,7 @@ def first_fetch_stream(stream: DataFrame, state_dir: str, trigger: dict | None =
 def hourly_counts_stream(stream: DataFrame, state_dir: str, trigger: dict | None = None):
     """Start the hourly counts job; the result table is ``<state_dir>/table``."""
     rows = stream.filter(F.col("fetched_at").isNotNull()).select(
-        "run_id", F.date_trunc("hour", "fetched_at").alias("hour"), fetch_reason().isNull().alias("ok")
+        "run_id", F.timestamp_seconds(F.floor(F.unix_timestamp("fetched_at") / 3600) * 3600).alias("hour"), fetch_reason().isNull().alias("ok")
     )
     agg = rows.groupBy("run_id", "hour").agg(
         F.count(F.lit(1)).alias("fetches"), F.count_if("ok").alias("usable")

@@ -10,7 +10,6 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-import pyoracle as O
 from dirloom import schemas
 from dirloom.operators import dedup
 
@@ -28,21 +27,11 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, schemas.COMPANY_RECORDS)
 
 
-def sequential(rows):
+def sequential(spark, rows):
     """Visit records in (ord, record_id) order per run; keep unless an earlier kept record shares a key."""
-    keys = {}
-    for r in rows:
-        rid, run, _, name, *_rest = r
-        phones, sites, source = r[8], r[10], r[15]
-        nk = O.name_key(name)
-        ks = []
-        if source is not None:
-            ks.append(("url", "", O.canonical_url(source) or ""))
-        if nk and phones:
-            ks.append(("phone", nk, (O.phone_key(O.phone_display(phones[0])) if phones[0] is not None else None) or ""))
-        if nk and sites:
-            ks.append(("website", nk, (O.canonical_url(sites[0]) if sites[0] is not None else None) or ""))
-        keys[rid] = ks
+    keys = {r[0]: [] for r in rows}
+    for k in dedup.identity_keys(frame(spark, rows)).collect():
+        keys[k.record_id].append((k.kind, k.name_key, k.value))
     result = {}
     by_run = {}
     for r in sorted(rows, key=lambda r: (r[2], r[0])):
@@ -70,6 +59,12 @@ def decided(spark, rows):
     return {r.record_id: (None if r.kept else r.kept_by) for r in out}
 
 
+def test_identity_keys(spark):
+    rows = [record(7, "r", 1, "Blue-Sky 2", phones=["tel:+1 (20) 3"], sites=["HTTPS://Sky.example#top"], source="ftp://x.example")]
+    keys = {(k.kind, k.name_key, k.value) for k in dedup.identity_keys(frame(spark, rows)).collect()}
+    assert keys == {("url", None, ""), ("phone", "bluesky2", "+1203"), ("website", "bluesky2", "https://sky.example/")}
+
+
 def test_removed_records_block_nothing(spark):
     # A and B share a phone, B and C a website: A and C are kept.
     rows = [
@@ -107,7 +102,7 @@ sources = st.one_of(st.none(), st.sampled_from(["https://d.example/1", "https://
 @given(st.lists(st.tuples(st.sampled_from(["r", "s"]), st.integers(0, 6), names, phones, sites, sources), min_size=1, max_size=14))
 def test_matches_sequential_definition(spark, items):
     rows = [record(i, run, o, n, p, s, src) for i, (run, o, n, p, s, src) in enumerate(items)]
-    assert decided(spark, rows) == sequential(rows)
+    assert decided(spark, rows) == sequential(spark, rows)
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
@@ -120,4 +115,4 @@ def test_tables_match_sequential_definition(spark, tables):
          list(r.websites) if r.websites is not None else [], [], [], [], None, r.source_url, T0)
         for r in recs.itertuples()
     ]
-    assert decided(spark, rows) == sequential(rows)
+    assert decided(spark, rows) == sequential(spark, rows)

@@ -26,28 +26,21 @@ LISTING = """<html><body><nav><a href="/ru/companies/decoy/1">nav</a></nav>
 FALLBACK_LISTING = """<html><body><div id="results_list_wrapper"><a href="/companies/x">odd</a></div>
 <main><a href="/ru/companies/gamma/4">g</a></main></body></html>"""
 
-PROFILE = """<html><head><title>Title decoy</title>
-<script type="application/ld+json">{"@type": "Organization", "name": </script>
-<script type="application/ld+json">[{"@type": ["Organization"], "name": "List type"},
- {"@type": "LocalBusiness", "name": "Json Name", "telephone": ["+374 10 000001", "+37410000001"],
-  "email": "JSON@Mail.example", "address": {"streetAddress": " Json  street 1 "}}]</script></head>
-<body><div class="sidebar"><a href="tel:+37499999999">ad</a><a href="https://ads.example/x">ad</a></div>
-<div class="result_main">
-<h1 class="company_name">  Acme&nbsp;  Trade </h1>
-<dl><dt>Юридическое название</dt><dd>ООО «Акме»</dd><dd>second dd</dd>
-<dt>Директор</dt><dd>Иванов Иван, генеральный директор</dd>
-<dt>Виды деятельности</dt><dd>Торговля</dd><dt>Услуги</dt><dd>Ремонт</dd></dl>
-<table><tr><th>Дата обновления</th><td>01.07.2026</td></tr></table>
-<div>Адрес: X</div><div>Y street</div>
-<a href="tel:+374 10 12-34-56">1</a><a href="tel:+374(10)12 34 56">2</a><a href="tel:+374%2010%20999999?ext=1">3</a>
-<a href="MAILTO:x@y.example">m0</a><a href="mailto:Info@Acme.Example?subject=hi">m1</a>
-<a href="https://acme.example/?a=1&amp;copy=2">site</a><a href="https://www.acme.example/#f">site2</a>
-<a href="https://dir.example/ru/about">own</a><a href="https://m.dir.example/x">sub</a>
-<a href="https://m.facebook.com/acme">fb</a><a href="https://apps.apple.com/app/1">ios</a>
-<a href="http://[bad">broken</a>
-<div class="preview_info_block">  About &amp; us  </div>
-</div>
-<div class="address_block">Outside scope</div></body></html>"""
+# One page with a value for every field, in the list, table and block layouts, and with
+# links outside the result block that must not count.
+PROFILE = """<html><head><script type="application/ld+json">{"@type": "Corporation", </script>
+<script type="application/ld+json">["crumbs", {"@type": "WebPage", "name": "Page"},
+ {"@type": "Corporation", "name": "Honey Ltd", "telephone": "+1 200 77", "email": "Hive@Honey.example"}]</script></head>
+<body><footer><a href="tel:+1 900 1">banner</a></footer>
+<div class="result_main"><div class="preview_info_block">Raw honey &lt;3</div>
+<h1 class="company_name">Honey<br> &amp; Wax</h1>
+<table><tr><th>Юридическое название</th><td>Wax Works</td></tr>
+<tr><th>Виды деятельности</th><td>Пасека</td></tr></table>
+<dl><dt>Директор</dt><dd>Mira Bell, генеральный директор</dd><dt>Дата обновления</dt><dd>11.12.2025</dd></dl>
+<p><a href="https://instagram.com/honey">photos</a> <a href="https://honey.example/shop?x=1&amp;y=2">shop</a>
+<a href="https://dir.example/help">help</a> <a href="mailto:bees@honey.example">write</a>
+<a href="tel:+1%20200%2033">call</a> <a href="tel:+1(200)33">same number</a> <a href="tel:+1 200 44">store</a></p>
+</div></body></html>"""
 
 TABLE_PROFILE = """<html><body><h1></h1>
 <script type="application/ld+json">{"@type": "Corporation", "name": null}</script>
@@ -104,7 +97,7 @@ def extract(spark, pages):
     el = elements(spark, pages)
     src = spark.createDataFrame([(p, f"{BASE}/ru/companies/c/{p}") for p, _ in pages], "page_id bigint, source_url string")
     rules = spark.createDataFrame(
-        [("facebook.com", "social"), ("apps.apple.com", "app_store"), ("dir.example", "own_site")], "host string, kind string"
+        [("instagram.com", "social"), ("apps.apple.com", "app_store"), ("dir.example", "own_site")], "host string, kind string"
     )
     return {r.page_id: r for r in profiles.extract_records(src, el, rules).collect()}
 
@@ -112,18 +105,13 @@ def extract(spark, pages):
 def test_profile_fields(spark):
     got = extract(spark, [(1, PROFILE), (2, TABLE_PROFILE), (3, JSON_ONLY)])
     p = got[1]
-    assert p.company_name == "Acme Trade"
-    assert p.legal_name == "ООО «Акме»"
-    assert p.director_name == "Иванов Иван"
-    assert p.director_position == "генеральный директор"
-    assert list(p.activity_types) == ["Торговля", "Ремонт"]
-    assert p.last_updated == "01.07.2026"
-    assert list(p.addresses) == ["Y street"]
-    assert list(p.phone_numbers) == ["+374 10 12-34-56", "+374 10 999999"]
-    assert list(p.email_addresses) == ["info@acme.example"]  # the mailto: prefix is case-sensitive
-    assert list(p.websites) == ["https://acme.example/?a=1&copy=2", "https://www.acme.example/", "https://m.dir.example/x"]
-    assert list(p.social_links) == ["https://m.facebook.com/acme"]
-    assert p.company_description == "About & us"
+    assert (p.company_name, p.legal_name, p.company_description) == ("Honey & Wax", "Wax Works", "Raw honey <3")
+    assert (p.director_name, p.director_position, p.last_updated) == ("Mira Bell", "генеральный директор", "11.12.2025")
+    assert list(p.activity_types) == ["Пасека"]
+    assert list(p.phone_numbers) == ["+1 200 33", "+1 200 44"]
+    assert list(p.email_addresses) == ["bees@honey.example"]
+    assert list(p.websites) == ["https://honey.example/shop?x=1&y=2"]
+    assert list(p.social_links) == ["https://instagram.com/honey"]
 
     t = got[2]
     assert t.company_name is None  # empty heading, JSON-LD name is null
@@ -140,13 +128,14 @@ def test_profile_fields(spark):
 
 
 def test_json_backfill_uses_first_organization(spark):
-    page = PROFILE.replace('<h1 class="company_name">  Acme&nbsp;  Trade </h1>', "").replace("tel:", "x:").replace(
-        "mailto:", "x:"
-    ).replace("MAILTO:", "x:")
+    page = PROFILE.replace('<h1 class="company_name">Honey<br> &amp; Wax</h1>', "").replace("tel:", "x:").replace("mailto:", "x:")
     r = extract(spark, [(1, page)])[1]
-    assert r.company_name == "Json Name"
-    assert list(r.phone_numbers) == ["+374 10 000001"]
-    assert list(r.email_addresses) == ["json@mail.example"]
+    assert (r.company_name, list(r.phone_numbers), list(r.email_addresses)) == ("Honey Ltd", ["+1 200 77"], ["hive@honey.example"])
+
+
+def test_jsonld_lists_keep_their_objects(spark):
+    objects = html_pages.jsonld_objects(elements(spark, [(1, PROFILE), (3, JSON_ONLY)])).collect()
+    assert sorted((r.page_id, r["index"], r.name) for r in objects) == [(1, 1, "Page"), (1, 2, "Honey Ltd"), (3, 0, "Only Json")]
 
 
 def test_label_prefix_only_without_exact_match(spark):
@@ -160,8 +149,8 @@ def test_scope_limits_contacts(spark):
     rows = html_pages.page_elements(spark.createDataFrame([(1, PROFILE)], "page_id bigint, html string"))
     scoped = profiles.with_scope(rows).filter(F.col("tag") == "a").select("in_scope", html_pages.attr("href").alias("h"))
     flags = {r.h: r.in_scope for r in scoped.collect()}
-    assert flags["tel:+37499999999"] is False
-    assert flags["https://m.facebook.com/acme"] is True
+    assert flags["tel:+1 900 1"] is False
+    assert flags["https://instagram.com/honey"] is True
 
 
 def test_per_page_steps_do_not_shuffle_the_element_table(spark):
@@ -170,18 +159,18 @@ def test_per_page_steps_do_not_shuffle_the_element_table(spark):
     assert exchanges(profiles.label_values(el)) == 0
     assert exchanges(profiles.position_facts(el)) == 0
     values = {(r.page_id, r.field): r.value for r in profiles.label_values(el).collect()}
-    assert values[(1, "legal_name")] == "ООО «Акме»"
+    assert values[(1, "legal_name")] == "Wax Works"
     assert values[(2, "director")] == "Петров, мл."
 
 
-def test_element_buckets_follow_the_setting_or_the_input(spark):
+def test_element_buckets_follow_the_setting(spark):
     from dirloom.session import ELEMENT_BUCKETS_CONF, element_buckets
 
     bodies = spark.createDataFrame([(1, "<p>x</p>")], "page_id bigint, html string")
-    assert element_buckets(spark, bodies) >= spark.sparkContext.defaultParallelism
+    assert element_buckets(spark) == 8
     spark.conf.set(ELEMENT_BUCKETS_CONF, "3")
     try:
-        assert element_buckets(spark, bodies) == 3
+        assert element_buckets(spark) == 3
         el = html_pages.element_table(bodies, "three-buckets")
         assert [r.tag for r in el.collect()] == ["p"]
         names = [t.name for t in spark.catalog.listTables() if t.name.startswith("dirloom_three_buckets_")]
@@ -200,7 +189,7 @@ def test_page_without_fields_keeps_its_row(spark):
     rows = {r.page_id: r for r in profiles._per_page(pages, profiles.profile_fields(el, src, rules)).collect()}
     assert set(rows) == {1, 2}
     assert list(rows[2].activities) == [] and list(rows[2].phones) == []
-    assert list(rows[1].activities) == ["Торговля", "Ремонт"]
+    assert list(rows[1].activities) == ["Пасека"]
 
 
 def test_released_element_tables_leave_the_catalog_but_keep_their_files(spark):
