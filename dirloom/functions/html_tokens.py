@@ -1,14 +1,16 @@
 """Turn HTML pages into element rows, with the standard library's tolerant tokenizer.
 
 This is the one per-page Python step of the HTML jobs: it builds the element tree of each
-page (pre-order position, last descendant, parent, tag, attributes, ancestor tokens and
-subtree text) and nothing more. Selecting, matching and assembling fields happens in
+page (pre-order position, last descendant, parent, tag, attributes, classes, ancestor
+tokens and subtree text) and nothing more. Selecting, matching and assembling fields happens in
 Spark over the resulting rows. It runs inside ``mapInArrow`` on whole Arrow batches; the
 module is pickled by value so executors need not install the package.
 
 Tree repair is deliberately small: void elements never open, a few elements close their
-open predecessors implicitly (``p li dt dd tr td th option``), a stray end tag is ignored,
-and an end tag closes every element opened after its match. Script and style bodies are
+open predecessors implicitly (``p li dt dd tr td th option a``), a stray end tag is ignored,
+and an end tag closes every element opened after its match. Elements nest at most
+``MAX_DEPTH`` deep; one that would open deeper becomes the next sibling of the deepest, as
+in browsers. So a page's rows grow with its length, also where thousands of tags stay open. Script and style bodies are
 raw text: they are a script's own text but add nothing to its ancestors' text.
 """
 
@@ -27,8 +29,18 @@ VOID = {
     "param", "source", "track", "wbr",
 }
 RAW_TEXT = {"script", "style"}
+MAX_DEPTH = 256
+# Characters of text and ancestor tokens after which a batch of rows is handed on.
+BATCH_CHARS = 16 << 20
+# Block elements that close an open paragraph.
+CLOSES_P = {
+    "address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form",
+    "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre",
+    "section", "table", "ul",
+}
 # Opening the key closes an open element of these tags, up to the nearest boundary tag.
 IMPLIED_CLOSE = {
+    "a": ({"a"}, CLOSES_P | {"body", "li", "dt", "dd", "td", "th"}),
     "li": ({"li"}, {"ul", "ol"}),
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
@@ -37,12 +49,6 @@ IMPLIED_CLOSE = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select", "datalist"}),
 }
-# Block elements that close an open paragraph.
-CLOSES_P = {
-    "address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form",
-    "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre",
-    "section", "table", "ul",
-}
 
 SCHEMA = pa.schema(
     [
@@ -53,6 +59,7 @@ SCHEMA = pa.schema(
         ("tag", pa.string()),
         ("attr_names", pa.list_(pa.string())),
         ("attr_values", pa.list_(pa.string())),
+        ("classes", pa.list_(pa.string())),
         ("ancestors", pa.list_(pa.string())),
         ("text", pa.string()),
         ("error", pa.string()),
@@ -60,20 +67,16 @@ SCHEMA = pa.schema(
 )
 
 
-def _tokens(tag: str, attrs: dict[str, str]) -> list[str]:
-    out = [tag]
-    out.extend("." + c for c in (attrs.get("class") or "").split())
-    if attrs.get("id"):
-        out.append("#" + attrs["id"])
-    return out
+def _tokens(tag: str, classes: list[str], element_id: str | None) -> list[str]:
+    return [tag, *("." + c for c in classes), *(["#" + element_id] if element_id else [])]
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.rows: list[list] = []  # pos, end, parent, tag, names, values, ancestors, text span
+        self.rows: list[list] = []  # pos, end, parent, tag, names, values, classes, ancestors, text span
         self.stack: list[int] = []  # positions of open elements
-        self.tokens: list[list[str]] = []  # ancestor tokens contributed by each open element
+        self.tokens: list[list[str]] = []  # per open element, distinct tokens of it and its ancestors
         self.pieces: list[str] = []  # stripped text nodes in document order
         self.raw: dict[int, list[str]] = {}
 
@@ -82,7 +85,7 @@ class _TreeBuilder(HTMLParser):
         self.tokens.pop()
         row = self.rows[pos]
         row[1] = len(self.rows) - 1
-        row[8] = len(self.pieces)
+        row[9] = len(self.pieces)
 
     def _close_to(self, index: int) -> None:
         while len(self.stack) > index:
@@ -110,18 +113,20 @@ class _TreeBuilder(HTMLParser):
 
     def _open(self, tag: str, attrs: list[tuple[str, str | None]], void: bool) -> None:
         self._implied_closes(tag)
+        self._close_to(MAX_DEPTH - 1)
+        first: dict[str, str] = {}
+        for name, value in attrs:
+            first.setdefault(name, value or "")
         names = [n for n, _ in attrs]
-        values = [v if v is not None else "" for _, v in attrs]
+        values = [v or "" for _, v in attrs]
+        classes = first.get("class", "").split()
         pos = len(self.rows)
         parent = self.stack[-1] if self.stack else None
-        ancestors = [t for toks in self.tokens for t in toks]
-        self.rows.append([pos, pos, parent, tag, names, values, ancestors, len(self.pieces), len(self.pieces)])
+        ancestors = self.tokens[-1] if self.tokens else []
+        self.rows.append([pos, pos, parent, tag, names, values, classes, ancestors, len(self.pieces), len(self.pieces)])
         if not void:
-            first = {}
-            for n, v in zip(names, values):
-                first.setdefault(n, v)
             self.stack.append(pos)
-            self.tokens.append(_tokens(tag, first))
+            self.tokens.append(list(dict.fromkeys(ancestors + _tokens(tag, classes, first.get("id")))))
             if tag in RAW_TEXT:
                 self.raw[pos] = []
 
@@ -160,12 +165,12 @@ def page_elements(page_id: int, html: str) -> tuple[list[list], str | None]:
         return [], f"{type(exc).__name__}: {exc}"
     pieces = builder.pieces
     out = []
-    for pos, end, parent, tag, names, values, ancestors, start, stop in builder.rows:
+    for pos, end, parent, tag, names, values, classes, ancestors, start, stop in builder.rows:
         if pos in builder.raw:
             text = "".join(builder.raw[pos])
         else:
             text = " ".join(pieces[start:stop])
-        out.append([page_id, pos, end, parent, tag, names, values, ancestors, text, None])
+        out.append([page_id, pos, end, parent, tag, names, values, classes, ancestors, text, None])
     return out, None
 
 
@@ -175,16 +180,19 @@ def elements_from_batches(batches):
         ids = batch.column("page_id").to_pylist()
         bodies = batch.column("html").to_pylist()
         rows: list[list] = []
+        held = 0
         for page_id, html in zip(ids, bodies):
             if html is None:
                 continue
             elements, error = page_elements(page_id, html)
             if error is not None:
-                rows.append([page_id, None, None, None, None, None, None, None, None, error])
-            rows.extend(elements)
-            if len(rows) >= 50_000:
-                yield _to_batch(rows)
-                rows = []
+                elements = [[page_id, *[None] * (len(SCHEMA) - 2), error]]
+            for row in elements:
+                rows.append(row)
+                held += len(row[-2] or "") + sum(map(len, row[-3] or ())) + sum(map(len, row[6] or ()))
+                if held >= BATCH_CHARS:
+                    yield _to_batch(rows)
+                    rows, held = [], 0
         if rows:
             yield _to_batch(rows)
 

@@ -2,8 +2,8 @@
 
 ``page_elements`` runs the tokenizer once per page (``mapInArrow``) and yields one row per
 element: ``pos`` (pre-order index), ``end_pos`` (last descendant), ``parent_pos``,
-``tag``, attributes, ``ancestors`` (the tag, ``.class`` and ``#id`` tokens of all
-ancestors) and ``text`` (the subtree's text nodes, each stripped, joined by one space).
+``tag``, attributes, ``classes``, ``ancestors`` (the distinct tag, ``.class`` and ``#id``
+tokens of all ancestors) and ``text`` (the subtree's text nodes, each stripped, joined by one space).
 "B is inside A" is ``A.pos < B.pos <= A.end_pos``; a descendant selector such as
 ``.paging a`` is ``tag = 'a' AND array_contains(ancestors, '.paging')``.
 
@@ -106,7 +106,7 @@ def attr(name: str) -> Column:
 
 
 def has_class(name: str) -> Column:
-    return F.array_contains(F.split(F.coalesce(attr("class"), F.lit("")), r"\s+"), name)
+    return F.array_contains(F.col("classes"), name)
 
 
 def inside(token: str) -> Column:

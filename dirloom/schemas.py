@@ -118,6 +118,7 @@ ELEMENTS = StructType(
         StructField("tag", StringType()),
         StructField("attr_names", _STRINGS),
         StructField("attr_values", _STRINGS),
+        StructField("classes", _STRINGS),
         StructField("ancestors", _STRINGS),
         StructField("text", StringType()),
         StructField("error", StringType()),

@@ -5,6 +5,7 @@ All markup, names and contacts below are made up for the tests.
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from dirloom.functions.html_tokens import page_elements as tokenize
@@ -69,9 +70,9 @@ def test_tokenizer_tree_and_text():
     by_pos = {r[1]: r for r in rows}
     assert [r[4] for r in rows] == ["div", "p", "p", "br", "script"]
     assert by_pos[0][2] == 2 and by_pos[2][3] == 0  # the second p closed the first
-    assert by_pos[2][7] == ["div", ".a", ".b", "#x"]
-    assert by_pos[0][8] == "one two"
-    assert by_pos[4][8] == "var s='</p>';"
+    assert by_pos[2][8] == ["div", ".a", ".b", "#x"]
+    assert by_pos[0][9] == "one two"
+    assert by_pos[4][9] == "var s='</p>';"
 
 
 def test_profile_links_and_pager(spark):
@@ -201,3 +202,27 @@ def test_released_element_tables_leave_the_catalog_but_keep_their_files(spark):
     remaining = {t.name for t in spark.catalog.listTables()}
     assert not remaining & set(released)
     assert spark.read.parquet(*files).count() == 1
+
+
+@pytest.mark.parametrize("tag", ["a", "div", "span"])
+def test_unclosed_tags_keep_the_element_table_in_proportion(tag):
+    """Twice the unclosed tags give about twice the text and ancestor tokens, and lose no text."""
+
+    def volume(count):
+        rows, error = tokenize(1, "<main>" + "".join(f'<{tag} class="c">w{n}' for n in range(count)))
+        assert error is None and len(rows) == count + 1
+        assert rows[0][-2].split() == [f"w{n}" for n in range(count)]
+        return sum(len(row[-2]) + len(row[-3]) for row in rows)
+
+    assert volume(8000) < 2.5 * volume(4000)
+
+
+def test_next_anchor_closes_an_open_one():
+    rows, _ = tokenize(1, '<div><a class="x y">one<a>two<b>three</b></div><p>four')
+    assert [(row[4], row[7], row[-2]) for row in rows] == [
+        ("div", [], "one two three"),
+        ("a", ["x", "y"], "one"),
+        ("a", [], "two three"),
+        ("b", [], "three"),
+        ("p", [], "four"),
+    ]
