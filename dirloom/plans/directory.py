@@ -54,36 +54,34 @@ REPORT_METRICS = [
     "Duplicate Count",
     "Note",
 ]
-SHORTFALL_NOTE = (
-    "Source offered {links} unique profile links, fewer than configured limit {limit}; "
-    "no rows were fabricated."
-)
+# What the page lookup tells of a fetch; ``reason`` is NULL for a usable page.
+OUTCOME = ["page_id", "reason", "status", "error"]
 
 
 def page_lookup(pages: DataFrame) -> DataFrame:
     """(run_id, url) -> the first fetch of that canonical URL in the run and its outcome."""
     rows = pages.filter(F.col("run_id").isNotNull() & F.col("url").isNotNull()).select(
-        "run_id", canonical_url("url").alias("url"), "page_id", fetch_reason().alias("reason")
+        "run_id", canonical_url("url").alias("url"), "page_id", fetch_reason().alias("reason"), "status", "error"
     ).filter(F.col("url").isNotNull())
-    first = rows.groupBy("run_id", "url").agg(F.min(F.struct("page_id", "reason")).alias("f"))
-    return first.select("run_id", "url", F.col("f.page_id").alias("page_id"), F.col("f.reason").alias("reason"))
+    first = rows.groupBy("run_id", "url").agg(F.min(F.struct(*OUTCOME)).alias("f"))
+    return first.select("run_id", "url", "f.*")
 
 
 def attach_pages(wanted: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Add ``page_id`` and ``reason`` of the page fetched for each ``url`` of a run.
+    """Add the fetch outcome (``page_id``, ``reason``, ``status``, ``error``) of each ``url`` of a run.
 
     A usable page under the exact address comes first, then a usable one whose address
     differs only by query or trailing slash. Without either, the failure of the exact
     address is reported, else that of the other.
     """
     plain = lookup.groupBy("run_id", _without_tail(F.col("url")).alias("plain")).agg(
-        F.min(F.struct(F.col("reason").isNotNull().alias("failed"), "page_id", "reason")).alias("other")
+        F.min(F.struct(F.col("reason").isNotNull().alias("failed"), *OUTCOME)).alias("other")
     )
-    exact = lookup.withColumn("exact", F.struct("page_id", "reason")).select("run_id", "url", "exact")
+    exact = lookup.withColumn("exact", F.struct(*OUTCOME)).select("run_id", "url", "exact")
     found = wanted.withColumn("plain", _without_tail(F.col("url"))).join(exact, ["run_id", "url"], "left").join(plain, ["run_id", "plain"], "left")
     other = F.col("exact").isNull() | (F.col("exact.reason").isNotNull() & ~F.coalesce("other.failed", F.lit(True)))
     pick = lambda name: F.when(other, F.col(f"other.{name}")).otherwise(F.col(f"exact.{name}")).alias(name)
-    return found.select(*wanted.columns, pick("page_id"), pick("reason"))
+    return found.select(*wanted.columns, *map(pick, OUTCOME))
 
 
 def _without_tail(url):
@@ -114,10 +112,8 @@ def listing_pages(runs: DataFrame, pages: DataFrame, lookup: DataFrame) -> Listi
         lookup.withColumnRenamed("url", "seed_url"), ["run_id", "seed_url"], "left"
     ).withColumn("usable", F.col("page_id").isNotNull() & F.col("reason").isNull())
     usable_seeds = seeds.filter("usable")
-    candidates = lookup.filter(F.col("reason").isNull() & url_path("url").rlike(LISTING_PATH))
-    elements = _parse(pages, candidates.unionByName(usable_seeds.select(
-        "run_id", F.col("seed_url").alias("url"), "page_id", "reason"
-    )), "listing-elements")
+    candidates = lookup.filter(F.col("reason").isNull() & url_path("url").rlike(LISTING_PATH)).select("page_id")
+    elements = _parse(pages, candidates.union(usable_seeds.select("page_id")), "listing-elements")
     seed_el = elements.join(usable_seeds.select("page_id"), "page_id", "left_semi")
     pagers = pagination_links(seed_el, usable_seeds.select("page_id", "base_url"))
     pager_rows = pagers.join(usable_seeds.select("page_id", "run_id", "seed_url"), "page_id").filter(
@@ -165,14 +161,14 @@ def limit_frontier(frontier: DataFrame, runs: DataFrame) -> DataFrame:
 class Extraction:
     attempted: DataFrame  # run_id, ord, url, page_id, reason
     records: DataFrame  # record rows (records with a name)
-    quarantine: DataFrame  # run_id, ord, url, stage, reason
+    quarantine: DataFrame  # run_id, ord, url, stage, reason, and the fetch's status and error text
 
 
 def extract(attempted: DataFrame, runs: DataFrame, pages: DataFrame, lookup: DataFrame, rules: DataFrame) -> Extraction:
-    tried = attach_pages(attempted, lookup)
-    usable = tried.filter(F.col("page_id").isNotNull() & F.col("reason").isNull())
+    tried = materialize(attach_pages(attempted, lookup), "attempted")
+    usable = tried.filter(F.col("page_id").isNotNull() & F.col("reason").isNull()).drop("status", "error")
     elements = _parse(pages, usable, "profile-elements")
-    broken = elements.filter(F.col("error").isNotNull()).select("page_id").distinct()
+    broken = elements.filter(F.col("error").isNotNull()).groupBy("page_id").agg(F.min("error").alias("error"))
     fine = elements.filter(F.col("error").isNull())
     fields = extract_records(usable.groupBy("page_id").agg(F.min("url").alias("source_url")), fine, rules)
     records = usable.join(broken, "page_id", "left_anti").join(fields, "page_id", "left").join(
@@ -188,10 +184,10 @@ def extract(attempted: DataFrame, runs: DataFrame, pages: DataFrame, lookup: Dat
     )
     records = materialize(records, "records")
     fetch_failed = tried.filter(F.col("page_id").isNull() | F.col("reason").isNotNull()).select(
-        "run_id", "ord", "url", F.lit("fetch").alias("stage"), F.lit("fetch_failed").alias("reason")
+        "run_id", "ord", "url", F.lit("fetch").alias("stage"), F.lit("fetch_failed").alias("reason"), "status", "error"
     )
-    parse_failed = usable.join(broken, "page_id", "left_semi").select(
-        "run_id", "ord", "url", F.lit("parse").alias("stage"), F.lit("parse_failed").alias("reason")
+    parse_failed = usable.join(broken, "page_id").select(
+        "run_id", "ord", "url", F.lit("parse").alias("stage"), F.lit("parse_failed").alias("reason"), "error"
     )
     no_name = records.filter(F.col("company_name").isNull()).select(
         "run_id", "ord", F.col("source_url").alias("url"), F.lit("parse").alias("stage"), F.lit("no_name").alias("reason")
@@ -199,7 +195,7 @@ def extract(attempted: DataFrame, runs: DataFrame, pages: DataFrame, lookup: Dat
     return Extraction(
         tried.select("run_id", "ord", "url", "page_id", "reason"),
         records.filter(F.col("company_name").isNotNull()),
-        fetch_failed.unionByName(parse_failed).unionByName(no_name),
+        fetch_failed.unionByName(parse_failed, allowMissingColumns=True).unionByName(no_name, allowMissingColumns=True),
     )
 
 
@@ -222,10 +218,13 @@ def build(spark: SparkSession, runs: DataFrame, pages: DataFrame, rules: DataFra
     limited = limit_frontier(frontier, runs)
     extraction = extract(limited, runs, pages, lookup, rules)
     decisions = first_wins(extraction.records)
-    counters = run_counters(runs, listings, frontier, limited, extraction, decisions)
+    # Report, gates and exports all read the counters and the exported rows: made once each.
+    counters = materialize(run_counters(runs, listings, frontier, limited, extraction, decisions), "counters")
     passing = counters.filter(F.col("status") == "ok").select("run_id")
     kept = decisions.filter("kept").select("record_id")
-    exported = extraction.records.join(kept, "record_id", "left_semi").join(passing, "run_id", "left_semi")
+    exported = materialize(
+        extraction.records.join(kept, "record_id", "left_semi").join(passing, "run_id", "left_semi"), "exported"
+    )
     return DirectoryResult(runs, listings, frontier, limited, extraction, decisions, counters, exported)
 
 
@@ -277,7 +276,7 @@ def run_report(runs: DataFrame, counters: DataFrame) -> DataFrame:
     limit = F.col("max_rows")
     note = F.when(
         limit.isNotNull() & (F.col("company_links_found") < limit),
-        F.format_string(SHORTFALL_NOTE.replace("{links}", "%d").replace("{limit}", "%d"), F.col("company_links_found"), limit),
+        F.format_string("Only %d profile links were found; up to %d rows were asked for.", F.col("company_links_found"), limit),
     ).otherwise(F.lit(""))
     values = [
         F.col("start_url"),

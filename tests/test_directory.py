@@ -44,8 +44,8 @@ def test_crawl_becomes_records_quarantine_and_counters(spark, scratch_dir):
     assert result.frontier.count() == 6
     assert result.limited.count() == 5
     assert [r.company_name for r in result.exported.orderBy("ord").collect()] == ["One", "Two"]
-    quarantine = {(r.url.split("/")[-2], r.reason) for r in result.extraction.quarantine.collect()}
-    assert quarantine == {("gone", "fetch_failed"), ("bare", "no_name")}
+    quarantine = {(r.url.split("/")[-2], r.reason, r.status, r.error) for r in result.extraction.quarantine.collect()}
+    assert quarantine == {("gone", "fetch_failed", 404, "HTTP 404"), ("bare", "no_name", None, None)}
     status = {r.run_id: r.status for r in result.counters.collect()}
     assert status["r"] == "ok" and status["dead"] != "ok"
 
