@@ -150,8 +150,9 @@ def labelled_sample(df: DataFrame, text: str, label: str, key: str, per_language
     labelled = df.where(F.col(text).isNotNull() & F.col(label).isNotNull())
     draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
     shares = labelled.groupBy(label).count().withColumn("share", F.lit(float(per_language)) / F.col("count")).drop("count")
+    # One row per label, as many as the model has outputs: sent to the texts, not the texts to them.
     rows = (
-        labelled.join(shares, label).where(draw < F.col("share")).select(F.col(text).alias("text"), F.col(label).alias("label"), F.xxhash64(key).alias("order")).collect()
+        labelled.join(F.broadcast(shares), label).where(draw < F.col("share")).select(F.col(text).alias("text"), F.col(label).alias("label"), F.xxhash64(key).alias("order")).collect()
     )
     rows.sort(key=lambda row: (row.order, row.label, row.text))
     return [row.text for row in rows], [row.label for row in rows]
