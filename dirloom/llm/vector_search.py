@@ -39,7 +39,9 @@ class ImpactIndex:
         impacts = np.maximum(query * self.highs, query * self.lows)
         least = np.minimum(query * self.highs, query * self.lows).min(0)
         impacts = impacts - least
-        order = np.argsort(-impacts, axis=None, kind="stable")
+        # Equal impacts go in the query's direction too, which ``rest`` relies on.
+        turn = np.arange(len(self.segments))[:, None] * np.where(query >= 0, 1, -1)
+        order = np.lexsort((turn.ravel(), -impacts.ravel()))
         segments, dimensions = np.unravel_index(order, impacts.shape)
         # What each dimension can still add: its next segment in the query's direction.
         rest = impacts.max(0)

@@ -114,6 +114,20 @@ def test_search_equals_brute_force():
         assert index.search(vectors[n], n, 10)[0].tolist() == want
 
 
+def test_search_is_exact_among_tied_values():
+    for seed in range(300):
+        draw = np.random.default_rng(seed)
+        count, width = int(draw.integers(300, 1500)), int(draw.integers(2, 24))
+        vectors = draw.integers(-3, 4, (count, width))
+        if seed % 2:
+            vectors[: count // 2] = vectors[0]
+        index = vector_search.ImpactIndex(np.arange(count), vectors)
+        for n in range(0, count, 100):
+            scores = vectors @ vectors[n]
+            want = [m for m in np.lexsort((np.arange(count), -scores)) if m != n][:10]
+            assert index.search(vectors[n], n, 10)[0].tolist() == want
+
+
 def test_url_rules_and_distrust(spark):
     link = '<a href="http://bad.example/x">x</a>'
     rows = [(1, "http://bad.example/1", None), (2, "http://Near.example/1", link), (3, "http://far.example/", ""), (4, None, link), (5, "http://ok.example?q", "")]
