@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dirloom import schemas
@@ -102,6 +102,32 @@ def per_category(records: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def fill_drift(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run and field, the share of records that fill it, beside the category's previous run.
+
+    A text is filled if it holds more than white space, a list if any element does. Runs
+    without records are passed over; a category's first run has nothing to compare with.
+    """
+    fields = [name for name, _ in schemas.CSV_HEADERS if name not in ("source_url", "scraped_at")]
+
+    def filled(name: str):
+        return F.exists(name, lambda item: ~is_blank(item)) if name in schemas.LIST_FIELDS else ~is_blank(name)
+
+    shares = F.array(*[F.struct(F.lit(name).alias("field"), (F.count_if(filled(name)) / F.count(F.lit(1))).alias("share")) for name in fields])
+    before = Window.partitionBy("category").orderBy("as_of", "run_id")
+    compared = (
+        records.groupBy("run_id")
+        .agg(shares.alias("shares"))
+        .join(runs.select("run_id", "category", "as_of"), "run_id")
+        .select("run_id", "shares", F.lag("run_id").over(before).alias("previous_run_id"), F.lag("shares").over(before).alias("previous"))
+        .where(F.col("previous_run_id").isNotNull())
+    )
+    pairs = F.explode(F.arrays_zip("shares", "previous")).alias("pair")
+    return compared.select("run_id", "previous_run_id", pairs).select(
+        "run_id", "pair.shares.field", "previous_run_id", "pair.shares.share", F.col("pair.previous.share").alias("previous_share")
+    )
+
+
 def activity_counts(records: DataFrame) -> DataFrame:
     """Per cleaned activity type: record rows listing it and distinct runs among them."""
     types = records.select(
@@ -262,3 +288,8 @@ SELECT r.category, count(DISTINCT c.run_id) AS runs, count(*) AS records,
 FROM company_records c JOIN crawl_runs r ON c.run_id = r.run_id
 GROUP BY r.category
 """
+
+
+def field_fill_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notice fields that extraction stopped filling, run by run within a category."""
+    return fill_drift(tables.company_records(spark, tables_dir), tables.crawl_runs(spark, tables_dir))
