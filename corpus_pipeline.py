@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dirloom.llm import bpe, language, mixing, near_duplicates, repeated_passages
-from dirloom.llm.common import documents, stored
+from dirloom.llm.common import documents
+from dirloom.operators.components import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
