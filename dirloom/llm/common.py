@@ -1,4 +1,4 @@
-"""What several corpus operators share: input tables, stored steps and byte-sized slices."""
+"""What several corpus operators share: input tables, new folders and byte-sized slices."""
 
 from __future__ import annotations
 
@@ -26,18 +26,6 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read back.
-
-    Cuts the lineage: lost executors cannot take the step with them, and later readers do
-    not compute it again.
-    """
-    spark = df.sparkSession
-    path = fresh_folder(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def text_slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``limit`` bytes of column ``text``."""
     for batch in batches:

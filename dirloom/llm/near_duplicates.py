@@ -25,8 +25,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from dirloom.llm.common import documents, stored, text_bytes, text_slices
+from dirloom.llm.common import documents, text_bytes, text_slices
 from dirloom.llm.words import Words, joined, mixed
+from dirloom.operators.components import components, stored
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -153,27 +154,6 @@ def shared_entries(df: DataFrame, text: str, size: int, percent: int) -> DataFra
     )
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """Node and least node of its connected component, for edges ``a``, ``b``.
-
-    Alternates the large-star and small-star steps until no edge changes. Every step is a
-    grouped minimum and a join, so no neighbour list is gathered anywhere.
-    """
-    edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "edges")
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
-        before = state
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        least = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = stored(small.union(least).distinct(), "edges")
-
-
 def linked(rows: list[np.ndarray], others: list[np.ndarray] | None, sizes: np.ndarray, other_sizes: np.ndarray, percent: int) -> np.ndarray:
     """Which pairs of two tiles (or of one tile with itself) reach the similarity."""
     everyone = rows + (others or [])
