@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dirloom.llm.common import documents, text_bytes, text_slices
-from dirloom.llm.words import Words, joined, runs
+from dirloom.llm.words import SPACE, Words, joined, runs
 
 WINDOW_WORDS = 35
 # Words of the grams that minimisers are chosen from: long enough that no single gram of
@@ -133,13 +133,34 @@ def repeated_ranges(table: pa.Table, size: int) -> pa.Table:
     return pa.table({"range_id": ids, "range_check": checks, "first": firsts.astype(np.int32), "last": lasts.astype(np.int32)})
 
 
+def without_ranges(text: bytes, ranges: list[dict]) -> tuple[bytes, int, int]:
+    """``text`` without the words of the ranges, its number of words, and how many went.
+
+    White space within a run of such words goes with them; all other bytes stay.
+    """
+    if not ranges:
+        return text, len(text.split()), 0
+    data = np.frombuffer(text, np.uint8)
+    inside = np.concatenate(([False], (data != SPACE) & ((data < 9) | (data > 13)), [False]))
+    starts, ends = np.flatnonzero(inside[1:] > inside[:-1]), np.flatnonzero(inside[1:] < inside[:-1])
+    covered = np.zeros(len(starts) + 1, np.int64)
+    for span in ranges:
+        covered[span["first"]] += 1
+        covered[span["last"] + 1] -= 1
+    gone = np.flatnonzero(np.cumsum(covered)[:-1])
+    begin, stop = runs(gone)
+    kept_from, kept_to = [0, *ends[gone[stop]].tolist()], [*starts[gone[begin]].tolist(), len(text)]
+    return b"".join([text[a:b] for a, b in zip(kept_from, kept_to)]), len(starts), len(gone)
+
+
 def without_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", window: int = WINDOW_WORDS) -> DataFrame:
-    """Replace ``text`` by the words that no repeated window covers; add word counts.
+    """Cut all words that a repeated window covers out of ``text``; add word counts.
 
     A window is ``window`` consecutive words of one text; it repeats if its word sequence
     starts anywhere else, in another text or the same. All windows are judged on the input,
-    so no copy of a repeated passage stays. Kept words are joined by one space. Added are
-    ``n_words`` (of the input) and ``n_removed``. A null text has no words and stays null.
+    so no copy of a repeated passage stays. What is left keeps its line breaks and
+    indentation, and a text without repeats stays as it is. Added are ``n_words`` (of the
+    input) and ``n_removed``. A null text has no words and stays null.
     Rows with one integer ``key`` (null included) are told apart by their texts; exact
     copies of a row are repeats of each other. Other columns pass through.
     """
@@ -171,17 +192,11 @@ def without_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", wind
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text):
-            texts, counts, removed = [], [], []
-            for value, spans in zip(text_bytes(batch.column(text)), batch.column("_ranges").to_pylist()):
-                words = value.split() if value is not None else []
-                covered = np.zeros(len(words) + 1, np.int64)
-                for span in spans or ():
-                    covered[span["first"]] += 1
-                    covered[span["last"] + 1] -= 1
-                keep = np.cumsum(covered)[:-1] == 0
-                counts.append(len(words))
-                removed.append(len(words) - int(keep.sum()))
-                texts.append(None if value is None else b" ".join([words[n] for n in np.flatnonzero(keep).tolist()]) if removed[-1] else b" ".join(words))
+            cuts = [
+                (None, 0, 0) if value is None else without_ranges(value, ranges)
+                for value, ranges in zip(text_bytes(batch.column(text)), batch.column("_ranges").to_pylist())
+            ]
+            texts, counts, removed = zip(*cuts)
             columns = [
                 pa.array(texts, pa.binary()).cast(pa.string()) if name == text else column
                 for name, column in zip(batch.schema.names, batch.columns)
@@ -195,8 +210,7 @@ def without_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", wind
 
 
 def repeated_word_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document: words, words removed, and a digest of the text that is left."""
+    """Per document: words, words removed, and a digest of the words left, one space between them."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
-    return without_repeats(docs).select(
-        "doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
-    )
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return without_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -10,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dirloom.llm import bpe, fingerprints, language, licenses, mixing, near_duplicates, repeated_passages, sharding, url_filter, vector_search
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string"
@@ -47,9 +49,27 @@ def test_token_ids_equal_tiktoken():
 def test_repeated_windows_go(docs):
     got = by_id(repeated_passages.without_repeats(docs, window=35))
     assert (got[5].n_words, got[5].n_removed, got[5].text) == (3000, 3000, "") == (got[6].n_words, got[6].n_removed, got[6].text)
-    assert (got[7].n_removed, got[7].text) == (197, " ".join(BASE[-3:]))
-    assert (got[8].n_removed, got[8].text) == (197, "new end")
-    assert (got[0].text, got[0].n_words, got[4].text, got[None].n_words) == (None, 0, "One TWO", 2)
+    assert (got[7].n_removed, got[7].text) == (197, " " + " ".join(BASE[-3:]))
+    assert (got[8].n_removed, got[8].text) == (197, " new end")
+    assert (got[0].text, got[0].n_words, got[4].text, got[None].n_words) == (None, 0, "One  TWO", 2)
+
+
+def test_layout_stays_when_passages_go(spark):
+    passage = "\n".join(BASE[:40])
+    texts = ["def f():\n\treturn  1\n", f"Über\n\n  {passage}\n\n    one\r\n", f"{passage}\ttwo", " \n "]
+    docs = spark.createDataFrame([(n, text, "en", "a", len(text), None) for n, text in enumerate(texts)], SCHEMA)
+    got = by_id(repeated_passages.without_repeats(docs))
+    assert [got[n].text for n in range(4)] == [texts[0], "Über\n\n  \n\n    one\r\n", "\ttwo", " \n "]
+    assert [(got[n].n_words, got[n].n_removed) for n in range(4)] == [(4, 0), (42, 40), (41, 40), (0, 0)]
+    left = by_id(corpus_pipeline.without_repeated_passages(spark, docs, ""))
+    assert {n: (row.text, row.n_chars) for n, row in left.items()} == {n: (got[n].text, len(got[n].text)) for n in range(3)}
+
+
+def test_digest_is_of_single_spaced_words(docs, scratch_dir):
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    got = by_id(repeated_passages.repeated_word_removal(docs.sparkSession, scratch_dir))
+    left = {0: "", 2: "", 4: "One TWO", 5: "", 7: " ".join(BASE[-3:]), 8: "new end"}
+    assert {n: got[n].kept_sha256 for n in left} == {n: hashlib.sha256(text.encode()).hexdigest() for n, text in left.items()}
 
 
 def test_near_duplicates_group(docs):
