@@ -123,6 +123,15 @@ def test_licenses(spark):
     assert got == [(1, 4, [("mit", 0), ("mit", 2)]), (2, 22, [("bsd", 0)]), (3, 0, []), (3, 0, [])]
 
 
+def test_license_notices_need_their_words_in_order(spark):
+    notice = "licensed under the apache license version 2.0"
+    backwards = "2 0 version 2 license version apache license the apache under the licensed under"
+    texts = ["2.0 " * 6, "4.0 " * 5, "2.0 " * 40 + notice + " 2.0" * 40, backwards, f"licensed under {notice}", notice.replace("the ", "the new "), "licensed under CC BY 4.0"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = {r.id: [(f.label, f.start, round(f.score, 3)) for f in r.findings if not f.phrase] for r in licenses.license_findings(df).collect()}
+    assert got == {0: [], 1: [], 2: [("apache", 80, 1.0)], 3: [], 4: [("apache", 0, 1.0)], 5: [("apache", 0, 0.857)], 6: [("cc-by", 0, 1.0)]}
+
+
 def test_search_equals_brute_force():
     draw = np.random.default_rng(3)
     vectors = draw.integers(-500, 500, (900, 16))
