@@ -116,6 +116,20 @@ def test_fingerprints_and_extensions(docs):
     assert 0.65 < got[7].near_edited < 0.9 and got[6].near_next < 0.1 and len(got) == 11
 
 
+def test_likeness_sees_what_scattered_edits_leave():
+    mark = lambda text: fingerprints.PrefixHashes(text).fingerprint
+    for text in (LONG[:1000], LONG, "again and " * 500):
+        for places in ((0.01, 0.99), (0.05, 0.95), (0.05, 0.5, 0.95)):
+            edited = list(text)
+            for place in places:
+                edited[int(place * len(text))] = "#"
+            assert 0.75 < fingerprints.likeness(mark(text), mark("".join(edited))) < 1
+    # Moved parts, and copies whose length calls for other spans.
+    assert fingerprints.likeness(mark(LONG), mark(LONG[5000:] + LONG[:5000])) > 0.8
+    assert fingerprints.likeness(mark(LONG[:1020]), mark("new " + LONG[:500] + " more " + LONG[500:1020])) > 0.7
+    assert fingerprints.likeness(mark(LONG[:5000]), mark(LONG[5000:10000])) < 0.05
+
+
 def test_licenses(spark):
     notice = "redistribution and use in source and binary forms with or without any modification are permitted provided that the following conditions are met"
     df = spark.createDataFrame([(1, "mit license, MIT-License"), (2, notice), (3, None), (3, None)], "id int, text string")
