@@ -4,6 +4,9 @@ Each stage takes (spark, docs, tables folder) and returns the documents that go
 the columns of ``documents``; the last returns them with their tokens. ``run`` writes what
 a stage returns to the shared checkpoint folder and hands the next one the stored rows, so
 that a lost executor costs the stage at hand and nothing before it.
+
+Ids may be null or repeated. So the first stage also numbers the rows, and the second, which
+has to tell copies apart, uses the stored numbers and drops them.
 """
 
 from __future__ import annotations
@@ -17,17 +20,24 @@ from dirloom.llm.common import documents
 from dirloom.operators.components import stored
 
 
+ROW = "row_number"
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language the model rejects, among them those without letters."""
-    judged = language.with_language(docs, language.trained_on(docs))
-    return judged.where(~F.col("rejected")).select(docs.columns)
+    numbered = docs.withColumn(ROW, F.monotonically_increasing_id())
+    judged = language.with_language(numbered, language.trained_on(docs))
+    return judged.where(~F.col("rejected")).select(numbered.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document of the smallest id from each group of near duplicates."""
-    groups = near_duplicates.similar_groups(docs.select("doc_id", "text"))
-    dropped = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates: that of the smallest id, null last."""
+    if ROW not in docs.columns:
+        docs = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.similar_groups(docs.select(ROW, "text"), key=ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))
+    kept = groups.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first[ROW].alias(ROW)).select(ROW)
+    return docs.join(kept, ROW, "left_semi").drop(ROW)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -72,6 +72,23 @@ def test_digest_is_of_single_spaced_words(docs, scratch_dir):
     assert {n: got[n].kept_sha256 for n in left} == {n: hashlib.sha256(text.encode()).hexdigest() for n, text in left.items()}
 
 
+def test_one_copy_of_repeated_rows_stays(spark, scratch_dir):
+    other = " ".join(random.choices(VOCABULARY, k=60))
+    more = " ".join(random.choices(VOCABULARY, k=60))
+    last = " ".join(random.choices(VOCABULARY, k=60))
+    # A row stored twice, a copy under a null id, two null ids, and two texts of one id.
+    texts = [(1, other), (1, other), (None, other), (None, more), (None, more), (2, last), (3, last), (3, " ".join(BASE))]
+    docs = spark.createDataFrame([(n, text, "en", "a", len(text), None) for n, text in texts], SCHEMA)
+    alone = corpus_pipeline.one_of_each_group(spark, docs, "")
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:3]):
+        stage(spark, docs, "").write.parquet(f"{scratch_dir}/{number}")
+        docs = spark.read.parquet(f"{scratch_dir}/{number}")
+    want = {(1, other), (None, more), (2, last), (3, " ".join(BASE))}
+    for left in (alone, docs):
+        rows = [(row.doc_id, row.text) for row in left.collect()]
+        assert len(rows) == 4 and set(rows) == want and left.columns == SCHEMA.replace(",", "").split()[::2]
+
+
 def test_near_duplicates_group(docs):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.similar_groups(docs).collect()}
     assert got[0] == (0, 0) and got[1] == (0, 1) and got[2] == (0, 2)
