@@ -81,9 +81,12 @@ class Model:
         return min(0.5, LEAST_OVER_EVEN / max(1, len(self.languages)))
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """Best language and its probability; UNKNOWN and 0 for a text without letters."""
+        """Best language and its probability; UNKNOWN and 0 for a text without letters.
+
+        A model that knows no language is sure that any text with letters is UNKNOWN.
+        """
         if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+            return [UNKNOWN] * len(texts), np.array([float(any(map(str.isalpha, text))) for text in texts])
         slots, places = subwords(texts)
         counts = np.bincount(places, minlength=len(texts))
         totals = np.stack([np.bincount(places, self.scores[slots, n], len(texts)) for n in range(len(self.languages))], 1)
@@ -162,6 +165,7 @@ def with_language(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, its probability ``score`` and whether it is ``rejected``.
 
     A text that is null, empty or without letters gets ``und``, score 0, and is rejected.
+    If nothing was labelled to learn from, all others get ``und`` and score 1, and stay.
     Only the text is looked at. Added columns replace ones with their names.
     """
     added = ["lang_pred", "score", "rejected"]

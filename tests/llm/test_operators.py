@@ -108,6 +108,11 @@ def test_languages_are_told_apart_and_others_rejected(spark):
     assert language.train([], []).predict(["x"])[0] == ["und"]
 
 
+def test_unlabelled_texts_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None, "a", 10, None), (2, "12 !", None, "a", 4, None), (3, None, None, "a", 0, None)], SCHEMA)
+    assert [row.doc_id for row in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
 def test_mix_meets_targets(spark):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.element_at(F.array(F.lit("a"), F.lit("b"), F.lit(None)), (F.col("id") % 3 + 1).cast("int")).alias("source"), F.repeat(F.lit("w "), (F.col("id") % 7).cast("int")).alias("text"))
     got = mixing.with_copies(rows).groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"), F.max("copies").alias("most")).collect()
