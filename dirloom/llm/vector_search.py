@@ -78,9 +78,12 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = NEIGHBOURS) -> D
 
     Both have ``vec_id`` (long, not null) and ``vector`` (array of long). A candidate with the
     query's id is its own row and left out. Shorter vectors count as padded with zeros.
+    Repeated rows count once, on either side. If one id has different vectors, they share its
+    k ranks as a query, and take a rank each as candidates.
     Columns: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``. Blocks of queries meet
     blocks of candidates, each pair in a task of its own.
     """
+    queries, candidates = (df.select("vec_id", "vector").distinct() for df in (queries, candidates))
     blocks = [max(1, -(-df.count() // BLOCK_ROWS)) for df in (queries, candidates)]
     number = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

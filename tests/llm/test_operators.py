@@ -193,6 +193,13 @@ def test_search_is_exact_among_tied_values():
             assert index.search(vectors[n], n, 10)[0].tolist() == want
 
 
+def test_repeated_vectors_take_one_rank(spark):
+    rows = [(n, [n, 1]) for n in range(30)]
+    vectors = spark.createDataFrame([*rows, rows[0], rows[29], rows[20]], "vec_id long, vector array<long>")
+    got = vector_search.nearest(vectors.where("vec_id = 20"), vectors).orderBy("rank").collect()
+    assert [(row.rank, row.vec_id) for row in got] == list(enumerate([29, 28, 27, 26, 25, 24, 23, 22, 21, 19], 1))
+
+
 def test_url_rules_and_distrust(spark):
     link = '<a href="http://bad.example/x">x</a>'
     rows = [(1, "http://bad.example/1", None), (2, "http://Near.example/1", link), (3, "http://far.example/", ""), (4, None, link), (5, "http://ok.example?q", "")]
