@@ -1,17 +1,20 @@
 """Turn HTML pages into element rows, with the standard library's tolerant tokenizer.
 
 This is the one per-page Python step of the HTML jobs: it builds the element tree of each
-page (pre-order position, last descendant, parent, tag, attributes, classes, ancestor
-tokens and subtree text) and nothing more. Selecting, matching and assembling fields happens in
-Spark over the resulting rows. It runs inside ``mapInArrow`` on whole Arrow batches; the
-module is pickled by value so executors need not install the package.
+page and nothing more. Selecting, matching and assembling fields happens in Spark over the
+resulting rows. It runs inside ``mapInArrow`` on whole Arrow batches; the module is pickled
+by value so executors need not install the package.
+
+The tree is stored as intervals: an element at ``pos`` encloses the elements from ``pos + 1``
+to ``end_pos``. A page's text is stored once, in pieces of ``CHUNK`` characters on the page's
+first row, and every element holds its place in it (``text_start``, ``text_end``). So the rows
+of a page grow with its length, however deep it nests. ``head`` is the beginning of an
+element's text, enough to recognise a label.
 
 Tree repair is deliberately small: void elements never open, a few elements close their
 open predecessors implicitly (``p li dt dd tr td th option a``), a stray end tag is ignored,
-and an end tag closes every element opened after its match. Elements nest at most
-``MAX_DEPTH`` deep; one that would open deeper becomes the next sibling of the deepest, as
-in browsers. So a page's rows grow with its length, also where thousands of tags stay open. Script and style bodies are
-raw text: they are a script's own text but add nothing to its ancestors' text.
+and an end tag closes every element opened after its match. Script and style bodies are
+``raw_text`` of their own element and no part of the page's text.
 """
 
 from __future__ import annotations
@@ -29,8 +32,11 @@ VOID = {
     "param", "source", "track", "wbr",
 }
 RAW_TEXT = {"script", "style"}
-MAX_DEPTH = 256
-# Characters of text and ancestor tokens after which a batch of rows is handed on.
+# Characters of page text in one piece of the first row's ``page_text``.
+CHUNK = 4096
+# Characters of text that an element repeats as its ``head``; labels are shorter.
+HEAD = 64
+# Characters of text after which a batch of rows is handed on.
 BATCH_CHARS = 16 << 20
 # Block elements that close an open paragraph.
 CLOSES_P = {
@@ -38,6 +44,8 @@ CLOSES_P = {
     "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre",
     "section", "table", "ul",
 }
+# Open elements that shield a paragraph from being closed.
+P_BOUNDARY = {"div", "section", "main", "article", "td", "th", "li", "body", "button"}
 # Opening the key closes an open element of these tags, up to the nearest boundary tag.
 IMPLIED_CLOSE = {
     "a": ({"a"}, CLOSES_P | {"body", "li", "dt", "dd", "td", "th"}),
@@ -56,122 +64,114 @@ SCHEMA = pa.schema(
         ("pos", pa.int32()),
         ("end_pos", pa.int32()),
         ("parent_pos", pa.int32()),
+        ("depth", pa.int32()),
         ("tag", pa.string()),
         ("attr_names", pa.list_(pa.string())),
         ("attr_values", pa.list_(pa.string())),
         ("classes", pa.list_(pa.string())),
-        ("ancestors", pa.list_(pa.string())),
-        ("text", pa.string()),
+        ("head", pa.string()),
+        ("text_start", pa.int32()),
+        ("text_end", pa.int32()),
+        ("raw_text", pa.string()),
+        ("page_text", pa.list_(pa.string())),
         ("error", pa.string()),
     ]
 )
-
-
-def _tokens(tag: str, classes: list[str], element_id: str | None) -> list[str]:
-    return [tag, *("." + c for c in classes), *(["#" + element_id] if element_id else [])]
+END_POS, TEXT_START, TEXT_END, HEAD_TEXT, RAW = (SCHEMA.get_field_index(n) for n in ("end_pos", "text_start", "text_end", "head", "raw_text"))
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, page_id: int) -> None:
         super().__init__(convert_charrefs=True)
-        self.rows: list[list] = []  # pos, end, parent, tag, names, values, classes, ancestors, text span
-        self.stack: list[int] = []  # positions of open elements
-        self.tokens: list[list[str]] = []  # per open element, distinct tokens of it and its ancestors
+        self.page_id = page_id
+        self.rows: list[list] = []
+        self.stack: list[tuple[int, str]] = []  # position and tag of the open elements
+        self.open: dict[str, list[int]] = {}  # per tag, places in the stack
         self.pieces: list[str] = []  # stripped text nodes in document order
-        self.raw: dict[int, list[str]] = {}
-
-    def _close_top(self) -> None:
-        pos = self.stack.pop()
-        self.tokens.pop()
-        row = self.rows[pos]
-        row[1] = len(self.rows) - 1
-        row[9] = len(self.pieces)
-
-    def _close_to(self, index: int) -> None:
-        while len(self.stack) > index:
-            self._close_top()
-
-    def _implied_closes(self, tag: str) -> None:
+        self.heads: list[str] = []  # the beginning of each, with single spaces
+        self.raw: list[str] | None = None  # body of the open script or style
+
+    def _close_to(self, place: int) -> None:
+        while len(self.stack) > place:
+            pos, tag = self.stack.pop()
+            self.open[tag].pop()
+            row = self.rows[pos]
+            row[END_POS] = len(self.rows) - 1
+            row[TEXT_END] = len(self.pieces)
+            if self.raw is not None:
+                row[RAW], self.raw = "".join(self.raw), None
+
+    def _innermost(self, tags: set[str]) -> int:
+        """Place in the stack of the innermost open element of these tags, or -1."""
+        return max((self.open[tag][-1] for tag in tags if self.open.get(tag)), default=-1)
+
+    def _close_implied(self, closes: set[str], boundary: set[str]) -> None:
+        place = self._innermost(closes)
+        if place >= 0 and place > self._innermost(boundary):
+            self._close_to(place)
+
+    def _add(self, tag: str, attrs: list[tuple[str, str | None]], void: bool) -> None:
         if tag in CLOSES_P:
-            for i in range(len(self.stack) - 1, -1, -1):
-                open_tag = self.rows[self.stack[i]][3]
-                if open_tag == "p":
-                    self._close_to(i)
-                    break
-                if open_tag in {"div", "section", "main", "article", "td", "th", "li", "body", "button"}:
-                    break
-        rule = IMPLIED_CLOSE.get(tag)
-        if rule:
-            closes, boundary = rule
-            for i in range(len(self.stack) - 1, -1, -1):
-                open_tag = self.rows[self.stack[i]][3]
-                if open_tag in closes:
-                    self._close_to(i)
-                    break
-                if open_tag in boundary:
-                    break
-
-    def _open(self, tag: str, attrs: list[tuple[str, str | None]], void: bool) -> None:
-        self._implied_closes(tag)
-        self._close_to(MAX_DEPTH - 1)
-        first: dict[str, str] = {}
-        for name, value in attrs:
-            first.setdefault(name, value or "")
-        names = [n for n, _ in attrs]
-        values = [v or "" for _, v in attrs]
-        classes = first.get("class", "").split()
-        pos = len(self.rows)
-        parent = self.stack[-1] if self.stack else None
-        ancestors = self.tokens[-1] if self.tokens else []
-        self.rows.append([pos, pos, parent, tag, names, values, classes, ancestors, len(self.pieces), len(self.pieces)])
+            self._close_implied({"p"}, P_BOUNDARY)
+        if tag in IMPLIED_CLOSE:
+            self._close_implied(*IMPLIED_CLOSE[tag])
+        classes = next((value or "" for name, value in attrs if name == "class"), "").split()
+        pos, here = len(self.rows), len(self.pieces)
+        parent = self.stack[-1][0] if self.stack else None
+        names, values = [name for name, _ in attrs], [value or "" for _, value in attrs]
+        self.rows.append([self.page_id, pos, pos, parent, len(self.stack), tag, names, values, classes, "", here, here, None, None, None])
         if not void:
-            self.stack.append(pos)
-            self.tokens.append(list(dict.fromkeys(ancestors + _tokens(tag, classes, first.get("id")))))
+            self.open.setdefault(tag, []).append(len(self.stack))
+            self.stack.append((pos, tag))
             if tag in RAW_TEXT:
-                self.raw[pos] = []
+                self.raw = []
 
     def handle_starttag(self, tag, attrs):
-        self._open(tag, attrs, tag in VOID)
+        self._add(tag, attrs, tag in VOID)
 
     def handle_startendtag(self, tag, attrs):
-        self._open(tag, attrs, True)
+        self._add(tag, attrs, True)
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.rows[self.stack[i]][3] == tag:
-                self._close_to(i)
-                return
+        if self.open.get(tag):
+            self._close_to(self.open[tag][-1])
 
     def handle_data(self, data):
-        if self.stack and self.stack[-1] in self.raw:
-            self.raw[self.stack[-1]].append(data)
-            return
-        piece = data.strip()
-        if piece:
+        if self.raw is not None:
+            self.raw.append(data)
+        elif piece := data.strip():
             self.pieces.append(piece)
+            self.heads.append(" ".join(piece.split(None, HEAD)[:HEAD])[:HEAD])
 
-    def finish(self) -> None:
-        self.close()
-        self._close_to(0)
+    def head(self, first: int, end: int) -> str:
+        text = ""
+        while first < end and len(text) < HEAD:
+            text = f"{text} {self.heads[first]}" if text else self.heads[first]
+            first += 1
+        return text[:HEAD]
 
 
 def page_elements(page_id: int, html: str) -> tuple[list[list], str | None]:
     """Element rows of one page, or no rows and an error message if it cannot be read."""
-    builder = _TreeBuilder()
+    builder = _TreeBuilder(page_id)
     try:
         builder.feed(html)
-        builder.finish()
+        builder.close()
+        builder._close_to(0)
     except Exception as exc:  # a malformed page becomes an error row, not a failed job
         return [], f"{type(exc).__name__}: {exc}"
-    pieces = builder.pieces
-    out = []
-    for pos, end, parent, tag, names, values, classes, ancestors, start, stop in builder.rows:
-        if pos in builder.raw:
-            text = "".join(builder.raw[pos])
-        else:
-            text = " ".join(pieces[start:stop])
-        out.append([page_id, pos, end, parent, tag, names, values, classes, ancestors, text, None])
-    return out, None
+    # Where each text node begins in the page's text; one space lies between two nodes.
+    starts = [0]
+    for piece in builder.pieces:
+        starts.append(starts[-1] + len(piece) + 1)
+    for row in builder.rows:
+        first, end = row[TEXT_START], row[TEXT_END]
+        row[HEAD_TEXT] = builder.head(first, end)
+        row[TEXT_START], row[TEXT_END] = starts[first], max(starts[first], starts[end] - 1)
+    if builder.rows:
+        text = " ".join(builder.pieces)
+        builder.rows[0][-2] = [text[at : at + CHUNK] for at in range(0, len(text), CHUNK)]
+    return builder.rows, None
 
 
 def elements_from_batches(batches):
@@ -189,7 +189,7 @@ def elements_from_batches(batches):
                 elements = [[page_id, *[None] * (len(SCHEMA) - 2), error]]
             for row in elements:
                 rows.append(row)
-                held += len(row[-2] or "") + sum(map(len, row[-3] or ())) + sum(map(len, row[6] or ()))
+                held += 2 * HEAD + len(row[RAW] or "") + sum(map(len, row[-2] or ())) + sum(map(len, row[7] or ()))
                 if held >= BATCH_CHARS:
                     yield _to_batch(rows)
                     rows, held = [], 0

@@ -1,11 +1,15 @@
 """The element table of fetched pages, and the selectors the extraction jobs use on it.
 
 ``page_elements`` runs the tokenizer once per page (``mapInArrow``) and yields one row per
-element: ``pos`` (pre-order index), ``end_pos`` (last descendant), ``parent_pos``,
-``tag``, attributes, ``classes``, ``ancestors`` (the distinct tag, ``.class`` and ``#id``
-tokens of all ancestors) and ``text`` (the subtree's text nodes, each stripped, joined by one space).
-"B is inside A" is ``A.pos < B.pos <= A.end_pos``; a descendant selector such as
-``.paging a`` is ``tag = 'a' AND array_contains(ancestors, '.paging')``.
+element: ``pos`` (pre-order index), ``end_pos`` (last descendant), ``parent_pos``, ``depth``,
+``tag``, attributes, ``classes``, and the element's place in the page's text.
+
+* **Ancestry** is a matter of positions: B is inside A if ``A.pos < B.pos <= A.end_pos``. A
+  descendant selector such as ``.paging a`` is one running maximum over the page's elements
+  in order (:func:`with_inside`), whatever the depth.
+* **Text** is stored once per page, on its first row. :func:`with_text` cuts out the texts of
+  the elements that a job has selected (the subtree's text nodes, each stripped, joined by one
+  space). ``head``, the first characters with single spaces, serves to find labels.
 
 A page that cannot be tokenized yields a single row with ``error`` set, so one bad page
 never fails a job. Extraction jobs read the element table in many branches, so they take
@@ -18,13 +22,14 @@ fold) runs where the rows lie, without shuffling the element table again.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from dirloom import schemas
-from dirloom.functions.html_tokens import elements_from_batches
+from dirloom.functions.html_tokens import CHUNK, elements_from_batches
 from dirloom.functions.text import collapse_white_space
 from dirloom.operators.fetch_log import fetch_reason, page_kind
 from dirloom.functions.text import strip_white_space
@@ -59,8 +64,6 @@ def element_table(pages: DataFrame, name: str) -> DataFrame:
     token = uuid.uuid4().hex
     table = f"dirloom_{name.replace('-', '_')}_{token}"
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{token}"
-    # Subtree texts repeat along each path from the root, in consecutive rows; zstd's
-    # long match window stores the repeats once (about half the size of snappy).
     elements.write.bucketBy(buckets, "page_id").option("compression", "zstd").option("path", path).saveAsTable(table)
     _REGISTERED.append(table)
     return spark.table(table)
@@ -109,8 +112,29 @@ def has_class(name: str) -> Column:
     return F.array_contains(F.col("classes"), name)
 
 
-def inside(token: str) -> Column:
-    return F.array_contains(F.col("ancestors"), token)
+def with_inside(elements: DataFrame, wanted: Column, **ancestors: Column) -> DataFrame:
+    """The ``wanted`` elements, with a boolean column per keyword: is one that meets it around them?
+
+    Elements come in order and their intervals nest, so an element is enclosed exactly if one of
+    the matching elements before it reaches as far as it.
+    """
+    rows = elements.filter(reduce(Column.__or__, ancestors.values(), wanted))
+    before = Window.partitionBy("page_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    reach = {name: F.max(F.when(found, F.col("end_pos"))).over(before) for name, found in ancestors.items()}
+    return rows.withColumns({name: F.coalesce(end >= F.col("pos"), F.lit(False)) for name, end in reach.items()}).filter(wanted)
+
+
+def with_text(selected: DataFrame, elements: DataFrame, column: str = "text") -> DataFrame:
+    """Add the text between ``text_start`` and ``text_end`` of each row's page.
+
+    Only the pieces of the page's text that hold it are read. Without a start it is NULL.
+    """
+    texts = elements.filter(F.col("page_text").isNotNull()).select("page_id", "page_text")
+    first = F.floor(F.col("text_start") / CHUNK).cast("int")
+    pieces = F.greatest(F.ceil(F.col("text_end") / CHUNK).cast("int") - first, F.lit(0))
+    text = F.array_join(F.slice("page_text", first + 1, pieces), "")
+    cut = text.substr(F.col("text_start") - first * CHUNK + 1, F.col("text_end") - F.col("text_start"))
+    return selected.join(texts, "page_id", "left").withColumn(column, cut).drop("page_text")
 
 
 def clean_element_text(c: Column | str = "text") -> Column:
@@ -118,14 +142,14 @@ def clean_element_text(c: Column | str = "text") -> Column:
     return collapse_white_space(c)
 
 
-def label_key(c: Column | str = "text") -> Column:
-    """Match key of a label element: cleaned text, trailing colons removed, lower-cased.
+def label_key(c: Column | str = "head") -> Column:
+    """Match key of a label element: its text, trailing colons removed, lower-cased.
 
     The key is only compared with the label constants, which are Cyrillic without any
     character whose full case folding differs from its lower case, so ``lower`` decides
     every match exactly as full folding would.
     """
-    return F.lower(F.regexp_replace(F.coalesce(clean_element_text(c), F.lit("")), r":+$", ""))
+    return F.lower(F.regexp_replace(F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit("")), r":+$", ""))
 
 
 def usable_pages(pages: DataFrame, kind: str) -> DataFrame:
@@ -149,7 +173,7 @@ def jsonld_objects(elements: DataFrame) -> DataFrame:
     parsed = scripts.select(
         "page_id",
         F.col("pos").alias("script_pos"),
-        F.when(F.try_parse_json("text").isNotNull(), json_items(strip_white_space(F.col("text")))).alias("items"),
+        F.when(F.try_parse_json("raw_text").isNotNull(), json_items(strip_white_space(F.col("raw_text")))).alias("items"),
     )
     items = parsed.select("page_id", "script_pos", F.posexplode("items").alias("index", "item")).filter(
         F.col("item").startswith("{")
@@ -195,7 +219,12 @@ def json_items(c: Column) -> Column:
 
 
 def page_element_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every fetched page with a body, expanded to one row per element."""
+    """Every fetched page with a body, expanded to one row per element.
+
+    An element's ancestors are the rows of its page with ``pos`` below its own and ``end_pos``
+    at or beyond it (``depth`` counts them). Its text lies from ``text_start`` to ``text_end``
+    in the page's text, whose pieces are ``page_text`` on the page's first row.
+    """
     return page_elements(tables.fetched_pages(spark, tables_dir))
 
 

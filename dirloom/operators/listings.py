@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from dirloom.functions.urls import canonical_url, url_path
 from dirloom.operators.fetch_log import LISTING_PATH, PROFILE_PATH
-from dirloom.operators.html_pages import attr, element_table, has_class, inside, page_elements, usable_pages
+from dirloom.operators.html_pages import attr, element_table, has_class, usable_pages, with_inside, with_text
 from dirloom.sources import tables
 
 # Phrases that introduce a result count in page text, then up to 20 non-digits.
@@ -28,19 +28,26 @@ def profile_links(elements: DataFrame, bases: DataFrame) -> DataFrame:
     on a page where no anchor matches a rule are anchors inside ``main`` or ``#content``
     used, in document order. ``bases`` maps ``page_id`` to the run's ``base_url``.
     """
-    anchors = elements.join(bases, "page_id").filter((F.col("tag") == "a") & attr("href").contains("/companies/")).select(
+    anchors = with_inside(
+        elements,
+        (F.col("tag") == "a") & F.coalesce(attr("href").contains("/companies/"), F.lit(False)),
+        in_wrapper=attr("id") == "results_list_wrapper",
+        in_list=has_class("results_list"),
+        in_main=(F.col("tag") == "main") | (attr("id") == "content"),
+    )
+    anchors = anchors.join(bases, "page_id").select(
         "page_id",
         "pos",
         "base_url",
         attr("href").alias("href"),
         F.array_compact(
             F.array(
-                F.when(inside("#results_list_wrapper"), F.lit(1)),
-                F.when(inside(".results_list"), F.lit(2)),
+                F.when(F.col("in_wrapper"), F.lit(1)),
+                F.when(F.col("in_list"), F.lit(2)),
                 F.when(attr("data-counter").isNotNull(), F.lit(3)),
             )
         ).alias("rules"),
-        (inside("main") | inside("#content")).alias("in_main"),
+        "in_main",
     )
     ruled = anchors.filter(F.size("rules") > 0).select(
         "page_id", "pos", "base_url", "href", F.explode("rules").alias("rule")
@@ -54,13 +61,14 @@ def profile_links(elements: DataFrame, bases: DataFrame) -> DataFrame:
 
 def pagination_links(elements: DataFrame, bases: DataFrame) -> DataFrame:
     """Ordered distinct pager links: anchors inside ``.paging``, then ``a.next_page``."""
-    anchors = elements.join(bases, "page_id").filter((F.col("tag") == "a") & attr("href").isNotNull()).select(
+    anchors = with_inside(elements, (F.col("tag") == "a") & attr("href").isNotNull(), in_pager=has_class("paging"))
+    anchors = anchors.join(bases, "page_id").select(
         "page_id",
         "pos",
         "base_url",
         attr("href").alias("href"),
         F.array_compact(
-            F.array(F.when(inside(".paging"), F.lit(1)), F.when(has_class("next_page"), F.lit(2)))
+            F.array(F.when(F.col("in_pager"), F.lit(1)), F.when(has_class("next_page"), F.lit(2)))
         ).alias("rules"),
     )
     ruled = anchors.select("page_id", "pos", "base_url", "href", F.explode("rules").alias("rule"))
@@ -87,13 +95,12 @@ def result_counts(elements: DataFrame) -> DataFrame:
     wins, and a selector without digits passes to the next. Last, the page text is
     searched for a result phrase followed by a number.
     """
-    raw = F.when(F.length(F.coalesce(attr("data-result-count"), F.lit(""))) > 0, attr("data-result-count")).otherwise(
-        F.col("text")
-    )
     marked = elements.select(
         "page_id",
         "pos",
-        raw.alias("raw"),
+        F.nullif(attr("data-result-count"), F.lit("")).alias("count"),
+        "text_start",
+        "text_end",
         F.array_compact(
             F.array(
                 F.when(has_class("results_count"), F.lit(1)),
@@ -102,16 +109,15 @@ def result_counts(elements: DataFrame) -> DataFrame:
             )
         ).alias("selectors"),
     ).filter(F.size("selectors") > 0)
-    per_selector = marked.select("page_id", "pos", "raw", F.explode("selectors").alias("selector")).groupBy(
-        "page_id", "selector"
-    ).agg(F.min(F.struct("pos", "raw")).alias("first"))
-    digits = F.regexp_extract(F.coalesce(F.col("first.raw"), F.lit("")), r"(\d+)", 1)
+    per_selector = marked.withColumn("selector", F.explode("selectors")).groupBy("page_id", "selector").agg(
+        F.min(F.struct("pos", "count", "text_start", "text_end")).alias("first")
+    )
+    per_selector = with_text(per_selector.select("page_id", "selector", "first.*"), elements)
+    digits = F.regexp_extract(F.coalesce("count", "text", F.lit("")), r"(\d+)", 1)
     by_selector = per_selector.filter(digits != "").groupBy("page_id").agg(
         F.min(F.struct("selector", digits.alias("digits"))).alias("best")
     )
-    page_text = elements.filter(F.col("parent_pos").isNull()).groupBy("page_id").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "text"))), lambda t: t["text"]), " ").alias("page_text")
-    )
+    page_text = elements.filter(F.col("page_text").isNotNull()).select("page_id", F.array_join("page_text", "").alias("page_text"))
     in_text = F.nullif(F.regexp_extract("page_text", RESULT_COUNT_TEXT, 1), F.lit(""))
     pages = elements.select("page_id").distinct()
     return (
@@ -141,7 +147,7 @@ def profile_link_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pagination_link_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From usable listing pages, ordered distinct pager links against the run's base URL."""
     pages, bases = _listing_pages(spark, tables_dir)
-    return pagination_links(page_elements(pages), bases)
+    return pagination_links(element_table(pages, "listing-elements"), bases)
 
 
 def listing_result_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Every source of a field becomes rows of one long "facts" table ``(page_id, field, o1,
 o2, value)``, where ``(o1, o2)`` is the field's priority order (selector or label rank,
-then document position). One ``groupBy(page_id)`` then folds all fields of a page at
-once: "first" fields take the minimum ``(o1, o2)``, list fields collect and sort their
+then document position). Only the sources of the fields asked for are planned
+(``FACT_SOURCES``); those that read text name its place, and all texts are cut out of the
+pages in one join. One ``groupBy(page_id)`` then folds all fields of a page at once: "first" fields take the minimum ``(o1, o2)``, list fields collect and sort their
 values and keep each value's first occurrence. The fallbacks (labels after blocks,
 JSON-LD after everything) are column expressions over that one row per page.
 
@@ -26,6 +27,8 @@ Rules, in brief:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -38,13 +41,14 @@ from dirloom.operators.html_pages import (
     attr,
     clean_element_text,
     has_class,
-    inside,
     json_items,
     jsonld_objects,
     jsonld_organizations,
     label_key,
     element_table,
     usable_pages,
+    with_inside,
+    with_text,
 )
 from dirloom.sources import tables
 
@@ -81,12 +85,21 @@ _DIRECTOR_KEYS = [label.casefold() for label in FIELD_LABELS["director"]]
 
 
 def _fact(field: str | Column, o1: Column | int, o2: Column | int, value: Column) -> list[Column]:
+    return [*_place(field, o1, o2), value.cast("string").alias("value")]
+
+
+def _text_fact(field: str | Column, o1: Column | int, o2: Column | int, span: str | None = None) -> list[Column]:
+    """A fact whose value is the text of the row's element, or of the element ``span``."""
+    start, end = (F.col(f"{span}.{c}" if span else c).alias(c) for c in ("text_start", "text_end"))
+    return [*_place(field, o1, o2), start, end]
+
+
+def _place(field: str | Column, o1: Column | int, o2: Column | int) -> list[Column]:
     return [
         F.col("page_id"),
         (F.lit(field) if isinstance(field, str) else field).alias("field"),
         (F.lit(o1) if isinstance(o1, int) else o1).cast("int").alias("o1"),
         (F.lit(o2) if isinstance(o2, int) else o2).cast("int").alias("o2"),
-        value.cast("string").alias("value"),
     ]
 
 
@@ -105,13 +118,9 @@ def with_scope(elements: DataFrame) -> DataFrame:
 def heading_facts(elements: DataFrame) -> DataFrame:
     h1 = F.col("tag") == "h1"
     named = has_class("company_name")
-    rule = (
-        F.when(h1 & named, 1)
-        .when(h1 & inside(".company_header"), 2)
-        .when(h1, 3)
-        .when(named, 4)
-    )
-    return elements.select(*_fact("name", rule, F.col("pos"), clean_element_text())).filter(F.col("o1").isNotNull())
+    headings = with_inside(elements, h1 | named, in_header=has_class("company_header"))
+    rule = F.when(h1 & named, 1).when(h1 & F.col("in_header"), 2).when(h1, 3).otherwise(4)
+    return headings.select(*_text_fact("name", rule, F.col("pos")))
 
 
 def _matched(elements: DataFrame) -> DataFrame:
@@ -134,23 +143,29 @@ def _best_tier(matched: DataFrame) -> DataFrame:
 
 def label_matches(elements: DataFrame) -> DataFrame:
     """Label elements per page and field: exact matches, else prefix matches ``label:…``."""
-    matched = _matched(elements.select("page_id", "pos", "tag", "text")).filter(F.col("m").isNotNull())
-    return _best_tier(matched).select(
-        "page_id", F.col("m.field").alias("field"), F.col("m.rank").alias("label_rank"), "pos", "tag", "key", "tier"
+    matched = _matched(elements.select("page_id", "pos", "tag", "head", "text_start", "text_end")).filter(F.col("m").isNotNull())
+    return with_text(_best_tier(matched), elements).select(
+        "page_id",
+        F.col("m.field").alias("field"),
+        F.col("m.rank").alias("label_rank"),
+        "pos",
+        "tag",
+        label_key(clean_element_text()).alias("key"),
+        "tier",
     )
 
 
-def label_values(elements: DataFrame) -> DataFrame:
-    """Each matched label paired with its value element: (page, field, label pos, value).
+def labelled_elements(elements: DataFrame) -> DataFrame:
+    """Each matched label with its value element: (page, field, label pos, value pos and text place).
 
     The value is looked up in one backward window over each parent's children (the next
     sibling, or the nearest later ``dd`` / ``td`` sibling), evaluated only on label rows,
     so no element is joined back to its page.
     """
-    matched = _matched(elements.select("page_id", "pos", "parent_pos", "tag", "text"))
+    matched = _matched(elements.select("page_id", "pos", "parent_pos", "tag", "head", "text_start", "text_end"))
     later = Window.partitionBy("page_id", "parent_pos").orderBy(F.col("pos").desc())
     frame = later.rowsBetween(Window.unboundedPreceding, -1)
-    sibling = F.struct("pos", "text")
+    sibling = F.struct("pos", "text_start", "text_end")
     tag = F.col("tag")
     is_label = F.col("m").isNotNull()
     linked = matched.withColumns(
@@ -172,10 +187,22 @@ def label_values(elements: DataFrame) -> DataFrame:
         F.col("m.field").alias("field"),
         F.col("pos").alias("label_pos"),
         F.col("v.pos").alias("value_pos"),
-        clean_element_text(F.col("v.text")).alias("value"),
+        "v.text_start",
+        "v.text_end",
     )
 
 
+def label_values(elements: DataFrame) -> DataFrame:
+    """Each matched label paired with its value: (page, field, label pos, value pos, value)."""
+    return with_text(labelled_elements(elements), elements).select(
+        "page_id", "field", "label_pos", "value_pos", clean_element_text().alias("value")
+    )
+
+
+def labelled_facts(elements: DataFrame) -> DataFrame:
+    return labelled_elements(elements).select(*_text_fact(F.col("field"), 0, F.col("label_pos")))
+
+
 def position_facts(elements: DataFrame) -> DataFrame:
     keys = elements.filter(F.col("tag").isin(*POSITION_TAGS)).select("page_id", label_key().alias("key"))
     found = keys.filter(F.col("key").isin(*_DIRECTOR_KEYS))
@@ -212,23 +239,38 @@ def link_facts(scoped: DataFrame, source_urls: DataFrame, rules: DataFrame) -> D
 
 
 def block_facts(scoped: DataFrame) -> DataFrame:
-    s = scoped.filter("in_scope")
-    addresses = s.filter(has_class("address_block")).select(*_fact("address_block", 0, F.col("pos"), clean_element_text()))
-    descriptions = s.filter(has_class("preview_info_block")).select(
-        *_fact("description_block", 0, F.col("pos"), clean_element_text())
+    blocks = F.array_compact(
+        F.array(
+            F.when(has_class("address_block"), F.lit("address_block")),
+            F.when(has_class("preview_info_block"), F.lit("description_block")),
+        )
     )
-    return addresses.unionByName(descriptions)
+    return scoped.filter("in_scope").withColumn("block", F.explode(blocks)).select(*_text_fact(F.col("block"), 0, F.col("pos")))
 
 
 def date_subtitle_facts(scoped: DataFrame) -> DataFrame:
     """The first in-scope date subtitle of each page with its next sibling's text."""
     is_subtitle = F.col("in_scope") & has_class("inner_subtitle") & label_key().isin(*_DATE_KEYS)
     later = Window.partitionBy("page_id", "parent_pos").orderBy(F.col("pos").desc())
-    subtitles = scoped.select("page_id", "pos", "parent_pos", "text", is_subtitle.alias("is_subtitle")).withColumn(
-        "next_text", F.when(F.col("is_subtitle"), F.lag("text", 1).over(later))
+    sibling = F.struct("text_start", "text_end")
+    subtitles = scoped.select("page_id", "pos", "parent_pos", "text_start", "text_end", is_subtitle.alias("is_subtitle")).withColumn(
+        "next", F.when(F.col("is_subtitle"), F.lag(sibling, 1).over(later))
     ).filter("is_subtitle")
-    first = subtitles.groupBy("page_id").agg(F.min(F.struct("pos", "next_text")).alias("s"))
-    return first.select(*_fact("date_subtitle", 0, F.col("s.pos"), clean_element_text(F.col("s.next_text"))))
+    first = subtitles.groupBy("page_id").agg(F.min(F.struct("pos", "next")).alias("s"))
+    return first.select(*_text_fact("date_subtitle", 0, F.col("s.pos"), "s.next"))
+
+
+# Per source of facts, the fields it gives.
+FACT_SOURCES = {
+    "heading": ["name"],
+    "labels": ["director", "address", "activity", "last_updated", "legal_name", "description"],
+    "position": ["director_position"],
+    "contacts": ["phone", "email"],
+    "links": ["website", "social"],
+    "blocks": ["address_block", "description_block"],
+    "date_subtitle": ["date_subtitle"],
+}
+ALL_FIELDS = [field for fields in FACT_SOURCES.values() for field in fields]
 
 
 def _first(field: str) -> Column:
@@ -240,42 +282,51 @@ def _ordered(field: str) -> Column:
     return F.array_distinct(F.transform(F.array_sort(pairs), lambda p: p["value"]))
 
 
-def profile_fields(elements: DataFrame, source_urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per profile page with all extracted fields before JSON-LD backfill."""
-    scoped = with_scope(elements)
-    labelled = label_values(elements).select(*_fact(F.col("field"), 0, F.col("label_pos"), F.col("value")))
-    facts = (
-        heading_facts(elements)
-        .unionByName(labelled)
-        .unionByName(position_facts(elements))
-        .unionByName(contact_facts(scoped))
-        .unionByName(link_facts(scoped, source_urls, rules))
-        .unionByName(block_facts(scoped))
-        .unionByName(date_subtitle_facts(scoped))
-    )
-    return facts.groupBy("page_id").agg(
-        _first("name").alias("name"),
-        _ordered("director").alias("directors"),
-        _ordered("address").alias("labelled_addresses"),
-        _ordered("activity").alias("activities"),
-        _ordered("last_updated").alias("dates"),
-        _ordered("legal_name").alias("legal_names"),
-        _ordered("description").alias("descriptions"),
-        _first("director_position").alias("position"),
-        _ordered("phone").alias("phones"),
-        _ordered("email").alias("emails"),
-        _ordered("website").alias("websites"),
-        _ordered("social").alias("social_links"),
-        _ordered("address_block").alias("address_blocks"),
-        _first("description_block").alias("description_block"),
-        _first("date_subtitle").alias("date_subtitle"),
-    )
+# Column of each field in the per-page row. Lists keep every distinct value in order, the
+# others only the first fact, as a struct with its ``value``.
+LISTS = {
+    "director": "directors",
+    "address": "labelled_addresses",
+    "activity": "activities",
+    "last_updated": "dates",
+    "legal_name": "legal_names",
+    "description": "descriptions",
+    "phone": "phones",
+    "email": "emails",
+    "website": "websites",
+    "social": "social_links",
+    "address_block": "address_blocks",
+}
+FIRSTS = {
+    "name": "name",
+    "director_position": "position",
+    "description_block": "description_block",
+    "date_subtitle": "date_subtitle",
+}
 
 
-_LIST_COLUMNS = [
-    "directors", "labelled_addresses", "activities", "dates", "legal_names", "descriptions",
-    "phones", "emails", "websites", "social_links", "address_blocks",
-]
+def profile_fields(elements: DataFrame, source_urls: DataFrame, rules: DataFrame, wanted: list[str] = ALL_FIELDS) -> DataFrame:
+    """One row per profile page with the ``wanted`` fields, before JSON-LD backfill."""
+    needed = {source for source, fields in FACT_SOURCES.items() if set(fields) & set(wanted)}
+    scoped = with_scope(elements)
+    texts = {
+        "heading": lambda: heading_facts(elements),
+        "labels": lambda: labelled_facts(elements),
+        "blocks": lambda: block_facts(scoped),
+        "date_subtitle": lambda: date_subtitle_facts(scoped),
+    }
+    values = {
+        "position": lambda: position_facts(elements),
+        "contacts": lambda: contact_facts(scoped),
+        "links": lambda: link_facts(scoped, source_urls, rules),
+    }
+    facts = [build() for source, build in values.items() if source in needed]
+    placed = [build() for source, build in texts.items() if source in needed]
+    if placed:
+        read = with_text(reduce(DataFrame.unionByName, placed).filter(F.col("field").isin(*wanted)), elements)
+        facts.append(read.select("page_id", "field", "o1", "o2", clean_element_text().alias("value")))
+    columns = [_ordered(f).alias(LISTS[f]) if f in LISTS else _first(f).alias(FIRSTS[f]) for f in wanted]
+    return reduce(DataFrame.unionByName, facts).groupBy("page_id").agg(*columns)
 
 
 def _dedupe_phones(items: Column) -> Column:
@@ -293,10 +344,37 @@ def _dedupe_phones(items: Column) -> Column:
     return F.transform(firsts, lambda p: p["d"])
 
 
+def _first_of(column: str) -> Column:
+    return F.try_element_at(F.col(column), F.lit(1))
+
+
+def _addresses() -> Column:
+    return F.when(F.size("address_blocks") > 0, F.col("address_blocks")).otherwise(F.col("labelled_addresses"))
+
+
+def _last_updated() -> Column:
+    return F.coalesce(_first_of("dates"), F.col("date_subtitle.value"))
+
+
+def _description() -> Column:
+    """An empty block gives NULL and rules the labelled description out."""
+    return F.when(F.col("description_block").isNotNull(), F.col("description_block.value")).otherwise(_first_of("descriptions"))
+
+
+def _director() -> tuple[Column, Column]:
+    """The director's name and position; a known title after the last comma is split off."""
+    director = _first_of("directors")
+    title = F.regexp_extract(director, r",([^,]*)$", 1)
+    splits = director.contains(",") & F.lower(F.trim(title)).isin(*_DIRECTOR_KEYS)
+    name = F.when(splits, collapse_white_space(F.regexp_replace(director, r",[^,]*$", ""))).otherwise(director)
+    position = F.when(splits, collapse_white_space(title)).otherwise(F.col("position.value"))
+    return name.alias("director_name"), position.alias("director_position")
+
+
 def assemble_records(fields: DataFrame, organizations: DataFrame) -> DataFrame:
     """Apply fallbacks, director split and JSON-LD backfill; one record per page."""
     empty = F.array().cast("array<string>")
-    fields = fields.withColumns({c: F.coalesce(F.col(c), empty) for c in _LIST_COLUMNS})
+    fields = fields.withColumns({c: F.coalesce(F.col(c), empty) for c in LISTS.values()})
     df = fields.join(organizations.select(
         "page_id",
         F.col("name").alias("org_name"),
@@ -304,32 +382,21 @@ def assemble_records(fields: DataFrame, organizations: DataFrame) -> DataFrame:
         F.col("email").alias("org_email"),
         F.col("address").alias("org_address"),
     ), "page_id", "left")
-    def first(c: str) -> Column:
-        return F.try_element_at(F.col(c), F.lit(1))
-
-    director = first("directors")
-    split_title = F.regexp_extract(director, r",([^,]*)$", 1)
-    splits = director.contains(",") & F.lower(F.trim(split_title)).isin(*_DIRECTOR_KEYS)
-    head = F.regexp_replace(director, r",[^,]*$", "")
-    addresses = F.when(F.size("address_blocks") > 0, F.col("address_blocks")).otherwise(F.col("labelled_addresses"))
     org_addresses = F.array_compact(F.array(collapse_white_space("org_address")))
     org_emails = F.array_compact(F.transform(json_items(F.col("org_email")), lambda v: clean_email(v)))
     return df.select(
         "page_id",
         F.coalesce(F.col("name.value"), clean_text("org_name")).alias("company_name"),
-        first("legal_names").alias("legal_name"),
-        F.when(F.col("description_block").isNotNull(), F.col("description_block.value"))
-        .otherwise(first("descriptions"))
-        .alias("company_description"),
-        F.when(splits, collapse_white_space(head)).otherwise(director).alias("director_name"),
-        F.when(splits, collapse_white_space(split_title)).otherwise(F.col("position.value")).alias("director_position"),
+        _first_of("legal_names").alias("legal_name"),
+        _description().alias("company_description"),
+        *_director(),
         F.when(F.size("phones") > 0, F.col("phones")).otherwise(_dedupe_phones(json_items(F.col("org_phone")))).alias("phone_numbers"),
         F.when(F.size("emails") > 0, F.col("emails")).otherwise(org_emails).alias("email_addresses"),
         F.col("websites"),
-        F.when(F.size(addresses) > 0, addresses).otherwise(org_addresses).alias("addresses"),
+        F.when(F.size(_addresses()) > 0, _addresses()).otherwise(org_addresses).alias("addresses"),
         F.col("activities").alias("activity_types"),
         F.col("social_links"),
-        F.coalesce(first("dates"), F.col("date_subtitle.value")).alias("last_updated"),
+        _last_updated().alias("last_updated"),
     )
 
 
@@ -357,10 +424,13 @@ def profile_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per profile page, the heading chosen by selector priority, cleaned."""
-    _, el = _profile_elements(spark, tables_dir)
-    heads = heading_facts(el).groupBy("page_id").agg(F.min(F.struct("o1", "o2", "value")).alias("h"))
-    return heads.select("page_id", F.col("h.o1").alias("selector_rank"), F.col("h.o2").alias("pos"), F.col("h.value").alias("company_name"))
+    """Per profile page, the heading chosen by selector priority, cleaned; NULL without a heading."""
+    pages, el = _profile_elements(spark, tables_dir)
+    best = heading_facts(el).groupBy("page_id").agg(F.min(F.struct("o1", "o2", "text_start", "text_end")).alias("h"))
+    heads = with_text(best.select("page_id", "h.*"), el)
+    return pages.select("page_id").join(heads, "page_id", "left").select(
+        "page_id", F.col("o1").alias("selector_rank"), F.col("o2").alias("pos"), clean_element_text().alias("company_name")
+    )
 
 
 def label_match_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -379,64 +449,51 @@ def _per_page(pages: DataFrame, fields: DataFrame) -> DataFrame:
     """One row per usable profile page; a page without any field gets empty lists."""
     empty = F.array().cast("array<string>")
     joined = pages.select("page_id").join(fields, "page_id", "left")
-    return joined.withColumns({c: F.coalesce(F.col(c), empty) for c in _LIST_COLUMNS if c in fields.columns})
+    return joined.withColumns({c: F.coalesce(F.col(c), empty) for c in LISTS.values() if c in fields.columns})
 
 
-def _fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _fields(spark: SparkSession, tables_dir: str, *wanted: str) -> DataFrame:
+    """The wanted fields of every usable profile page; nothing else is extracted."""
     pages, el = _profile_elements(spark, tables_dir)
     source_urls = pages.select("page_id", F.col("url").alias("source_url"))
-    return _per_page(pages, profile_fields(el, source_urls, tables.host_rules(spark, tables_dir)))
+    return _per_page(pages, profile_fields(el, source_urls, tables.host_rules(spark, tables_dir), list(wanted)))
 
 
 def labelled_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per profile page, the legal name (first labelled value) and all activity types.
-
-    Only the label facts of the two fields are built, not the page's other fields.
-    """
-    pages, el = _profile_elements(spark, tables_dir)
-    values = label_values(el).filter(F.col("field").isin("legal_name", "activity"))
-    facts = values.select(*_fact(F.col("field"), 0, F.col("label_pos"), F.col("value")))
-    fields = facts.groupBy("page_id").agg(
-        _ordered("legal_name").alias("legal_names"), _ordered("activity").alias("activities")
-    )
-    return _per_page(pages, fields).select(
+    """Per profile page, the legal name (first labelled value) and all activity types."""
+    return _fields(spark, tables_dir, "legal_name", "activity").select(
         "page_id", F.try_element_at("legal_names", F.lit(1)).alias("legal_name"), F.col("activities").alias("activity_types")
     )
 
 
 def contact_link_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per profile page, distinct phones and emails of in-scope tel: and mailto: links."""
-    return _fields(spark, tables_dir).select("page_id", "phones", "emails")
+    return _fields(spark, tables_dir, "phone", "email")
 
 
 def external_profile_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per profile page, in-scope websites and social links."""
-    return _fields(spark, tables_dir).select("page_id", "websites", "social_links")
+    return _fields(spark, tables_dir, "website", "social")
 
 
 def profile_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per profile page, address blocks, else labelled addresses."""
-    f = _fields(spark, tables_dir)
-    return f.select(
-        "page_id",
-        F.when(F.size("address_blocks") > 0, F.col("address_blocks")).otherwise(F.col("labelled_addresses")).alias("addresses"),
-    )
+    return _fields(spark, tables_dir, "address_block", "address").select("page_id", _addresses().alias("addresses"))
 
 
 def profile_last_updated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per profile page, the first labelled update date, else the text after the date subtitle."""
-    f = _fields(spark, tables_dir)
-    return f.select("page_id", F.coalesce(F.try_element_at("dates", F.lit(1)), F.col("date_subtitle.value")).alias("last_updated"))
+    return _fields(spark, tables_dir, "last_updated", "date_subtitle").select("page_id", _last_updated().alias("last_updated"))
 
 
 def profile_directors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per profile page, the director's name and position."""
-    return _records(spark, tables_dir).select("page_id", "director_name", "director_position")
+    return _fields(spark, tables_dir, "director", "director_position").select("page_id", *_director())
 
 
 def profile_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per profile page, the description block, else the first labelled description."""
-    return _records(spark, tables_dir).select("page_id", "company_description")
+    return _fields(spark, tables_dir, "description_block", "description").select("page_id", _description().alias("company_description"))
 
 
 def jsonld_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -115,12 +115,16 @@ ELEMENTS = StructType(
         StructField("pos", IntegerType()),
         StructField("end_pos", IntegerType()),
         StructField("parent_pos", IntegerType()),
+        StructField("depth", IntegerType()),
         StructField("tag", StringType()),
         StructField("attr_names", _STRINGS),
         StructField("attr_values", _STRINGS),
         StructField("classes", _STRINGS),
-        StructField("ancestors", _STRINGS),
-        StructField("text", StringType()),
+        StructField("head", StringType()),
+        StructField("text_start", IntegerType()),
+        StructField("text_end", IntegerType()),
+        StructField("raw_text", StringType()),
+        StructField("page_text", _STRINGS),
         StructField("error", StringType()),
     ]
 )

@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from dirloom.functions.html_tokens import page_elements as tokenize
+from dirloom.functions.html_tokens import SCHEMA, page_elements as tokenize
 from dirloom.operators import html_pages, listings, profiles
 
 BASE = "https://dir.example"
@@ -64,15 +64,21 @@ def exchanges(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange")
 
 
-def test_tokenizer_tree_and_text():
-    rows, error = tokenize(1, "<div class='a b' id=x><p>one<p>two</div><br><script>var s='</p>';</script>")
+def tree(html):
+    """Tag, classes and own text of every element of a page, read from its one stored text."""
+    rows, error = tokenize(1, html)
     assert error is None
-    by_pos = {r[1]: r for r in rows}
-    assert [r[4] for r in rows] == ["div", "p", "p", "br", "script"]
-    assert by_pos[0][2] == 2 and by_pos[2][3] == 0  # the second p closed the first
-    assert by_pos[2][8] == ["div", ".a", ".b", "#x"]
-    assert by_pos[0][9] == "one two"
-    assert by_pos[4][9] == "var s='</p>';"
+    named = [dict(zip(SCHEMA.names, row)) for row in rows]
+    text = "".join(named[0]["page_text"])
+    return [(r["tag"], r["classes"], text[r["text_start"] : r["text_end"]]) for r in named], named
+
+
+def test_tokenizer_tree_and_text():
+    elements, rows = tree("<div class='a b' id=x><p>one<p>two</div><br><script>var s='</p>';</script>")
+    assert elements == [("div", ["a", "b"], "one two"), ("p", [], "one"), ("p", [], "two"), ("br", [], ""), ("script", [], "")]
+    assert rows[0]["end_pos"] == 2 and rows[2]["parent_pos"] == 0  # the second p closed the first
+    assert [r["depth"] for r in rows] == [0, 1, 1, 0, 0]
+    assert rows[4]["raw_text"] == "var s='</p>';"
 
 
 def test_profile_links_and_pager(spark):
@@ -154,8 +160,12 @@ def test_scope_limits_contacts(spark):
     assert flags["https://instagram.com/honey"] is True
 
 
-def test_per_page_steps_do_not_shuffle_the_element_table(spark):
+def test_per_page_steps_do_not_shuffle_the_element_table(spark, request):
     el = elements(spark, [(1, PROFILE), (2, TABLE_PROFILE)])
+    # Also where the pages' texts are too large to broadcast.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold))
     assert exchanges(profiles.label_matches(el)) == 0
     assert exchanges(profiles.label_values(el)) == 0
     assert exchanges(profiles.position_facts(el)) == 0
@@ -205,24 +215,40 @@ def test_released_element_tables_leave_the_catalog_but_keep_their_files(spark):
 
 
 @pytest.mark.parametrize("tag", ["a", "div", "span"])
-def test_unclosed_tags_keep_the_element_table_in_proportion(tag):
-    """Twice the unclosed tags give about twice the text and ancestor tokens, and lose no text."""
+def test_rows_grow_with_the_page_at_any_depth(tag):
+    """Twice the unclosed tags give about twice the stored characters, and lose no text."""
 
     def volume(count):
-        rows, error = tokenize(1, "<main>" + "".join(f'<{tag} class="c">w{n}' for n in range(count)))
-        assert error is None and len(rows) == count + 1
-        assert rows[0][-2].split() == [f"w{n}" for n in range(count)]
-        return sum(len(row[-2]) + len(row[-3]) for row in rows)
+        elements, rows = tree("<main>" + "".join(f'<{tag} id="i{n}">w{n}' for n in range(count)))
+        assert len(rows) == count + 1
+        assert elements[0][2].split() == [f"w{n}" for n in range(count)]
+        return sum(len(str(list(row.values()))) for row in rows)
 
     assert volume(8000) < 2.5 * volume(4000)
 
 
 def test_next_anchor_closes_an_open_one():
-    rows, _ = tokenize(1, '<div><a class="x y">one<a>two<b>three</b></div><p>four')
-    assert [(row[4], row[7], row[-2]) for row in rows] == [
+    assert tree('<div><a class="x y">one<a>two<b>three</b></div><p>four')[0] == [
         ("div", [], "one two three"),
         ("a", ["x", "y"], "one"),
         ("a", [], "two three"),
         ("b", [], "three"),
         ("p", [], "four"),
     ]
+
+
+def test_deep_nesting_keeps_links_and_long_texts(spark):
+    """A phone below 300 blocks counts, and texts longer than one stored piece are whole."""
+    about = " ".join(f"слово{n}" for n in range(3000))
+    deep = "<div>" * 300 + '<a href="tel:+1 5">call</a>' + "</div>" * 300
+    page = f'<body><p>{about}</p><div class="result_main"><h1>Deep</h1>{deep}<div class="preview_info_block">{about}</div></div><a href="tel:+1 6">out</a></body>'
+    got = extract(spark, [(1, page)])[1]
+    assert (got.company_name, list(got.phone_numbers), got.company_description) == ("Deep", ["+1 5"], about)
+
+
+def test_contacts_plan_neither_labels_nor_json(spark):
+    el = elements(spark, [(1, PROFILE)])
+    src = spark.createDataFrame([(1, BASE)], "page_id bigint, source_url string")
+    rules = spark.createDataFrame([("dir.example", "own_site")], "host string, kind string")
+    plan = profiles.profile_fields(el, src, rules, ["phone", "email"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "from_json" not in plan and "array_join" not in plan
