@@ -7,50 +7,58 @@ key and B and C a website key, A and C are kept.
 
 The kept set is the lexicographically first maximal independent set of the "shares a
 key" graph in source order, computed in parallel rounds (Blelloch, Fineman and Shun,
-SPAA 2012):
-
-1. every undecided record that holds the lowest undecided rank on *all* of its keys is
-   kept (no earlier undecided record can block it any more);
-2. every undecided record sharing a key with a record kept in this round is removed;
-3. the undecided remainder is checkpointed to cut lineage, and the rounds repeat until
-   nothing is undecided.
-
-Each round is a handful of aggregates and joins on the key; a hot key held by a third of
-all records is reduced by the partial aggregate, and its join side is split by adaptive
-skew handling. Rounds are never capped: random orders need a few, an ordered chain of n
-records needs about n/2, and every round decides at least the first record of every
-component.
+SPAA 2012). A round keeps records that no earlier undecided record can block, removes the
+undecided records that share a key with them, and stores the rest:
+
+* as long as a round decides at least half of what was left, it keeps every record that is
+  the earliest on *all* of its keys;
+* chains (each record blocked by the one before) decide only a few records that way. The
+  round after a slow one therefore visits the first ``CHAIN_RECORDS`` of every connected
+  component in source order. Decisions depend on earlier records alone, so they are final.
+
+What the rounds read shrinks geometrically, and a chain costs in proportion to its length.
+The aggregates and joins are on the key, so a key held by a third of all records is reduced
+by the partial aggregate, and its join side is split by adaptive skew handling. A round that
+decides nothing would never end; it raises an error.
 """
 
 from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from dirloom.functions.contacts import phone_display, phone_key
 from dirloom.functions.text import name_key
 from dirloom.functions.urls import canonicalize_url
+from dirloom.operators.components import components
 from dirloom.session import checkpoint_dir
 from dirloom.sources import tables
 
 KEY_COLS = ["run_id", "kind", "name_key", "value"]
+# Records of one connected component that a chain round visits in source order. Spark cuts
+# groups to this size before it shuffles them (spark.sql.optimizer.windowGroupLimitThreshold).
+CHAIN_RECORDS = 1000
 
 
 def with_name_keys(records: DataFrame) -> DataFrame:
     return records.withColumn("name_key", name_key("company_name"))
 
 
-def identity_keys(records: DataFrame) -> DataFrame:
+def identity_keys(records: DataFrame, *carried: str) -> DataFrame:
     """Up to three identity keys per record: url, name + first phone, name + first website.
 
     ``value`` is '' when the source value is rejected by cleaning; ``name_key`` is NULL
-    for the url key. Records without any key produce no row.
+    for the url key. Records without any key produce no row. Columns named in ``carried``
+    are kept.
     """
     base = with_name_keys(records).select(
         "record_id",
         "run_id",
+        *carried,
         "name_key",
         "source_url",
         F.try_element_at("phone_numbers", F.lit(1)).alias("first_phone"),
@@ -77,8 +85,8 @@ def identity_keys(records: DataFrame) -> DataFrame:
             ),
         )
     )
-    return base.select("record_id", "run_id", F.explode(keys).alias("k")).select(
-        "record_id", "run_id", "k.kind", "k.name_key", "k.value"
+    return base.select("record_id", "run_id", *carried, F.explode(keys).alias("k")).select(
+        "record_id", "run_id", *carried, "k.kind", "k.name_key", "k.value"
     )
 
 
@@ -86,6 +94,11 @@ def _rank() -> Column:
     return F.struct(F.col("ord"), F.col("record_id"))
 
 
+def _node() -> Column:
+    """A record's identity and, within a run, its place in the visit order."""
+    return F.struct("run_id", "ord", "record_id")
+
+
 def _key_match(left: DataFrame, right: DataFrame) -> Column:
     """Join condition on the identity key; run_id and name_key compare NULL-safely."""
     return (
@@ -96,63 +109,90 @@ def _key_match(left: DataFrame, right: DataFrame) -> Column:
     )
 
 
+def _with_lowest(undecided: DataFrame) -> DataFrame:
+    """Add ``lowest``, the earliest undecided record of each key."""
+    lowest = undecided.groupBy(*KEY_COLS).agg(F.min("node").alias("lowest"))
+    u, lo = undecided.alias("u"), lowest.alias("lo")
+    return u.join(lo, _key_match(u, lo)).select("u.*", "lo.lowest")
+
+
+def _earliest_on_all_keys(undecided: DataFrame) -> DataFrame:
+    held = _with_lowest(undecided).groupBy("node").agg(F.bool_and(F.col("node") == F.col("lowest")).alias("all_lowest"))
+    return held.filter("all_lowest").select("node")
+
+
+def _first_of_chains(undecided: DataFrame) -> DataFrame:
+    """Records kept among the first ``CHAIN_RECORDS`` of each connected component."""
+    edges = _with_lowest(undecided).select(F.col("node").alias("a"), F.col("lowest").alias("b"))
+    # A record alone on its keys has no edge and is a component of its own.
+    nodes = undecided.select("node").distinct().join(components(edges), "node", "left")
+    in_order = Window.partitionBy("root").orderBy("node")
+    first = nodes.withColumn("root", F.coalesce("root", "node")).withColumn("place", F.row_number().over(in_order)).filter(
+        F.col("place") <= CHAIN_RECORDS
+    )
+    key = F.to_json(F.struct(*KEY_COLS)).alias("key")
+    held = undecided.select("node", key).groupBy("node").agg(F.collect_set("key").alias("keys")).join(first, "node")
+
+    def visit(table: pa.Table) -> pa.Table:
+        """Visit a component's records in order; a record is kept if no kept one has a key of it."""
+        table = table.sort_by("place")
+        taken: set[str] = set()
+        kept = []
+        for keys in table.column("keys").to_pylist():
+            kept.append(taken.isdisjoint(keys))
+            if kept[-1]:
+                taken.update(keys)
+        return table.select(["run_id", "ord", "record_id"]).filter(pa.array(kept))
+
+    flat = held.select("node.*", "keys", "place", F.xxhash64("root").alias("component"))
+    return flat.groupBy("component").applyInArrow(visit, "run_id string, ord long, record_id long").select(_node().alias("node"))
+
+
 def first_wins(records: DataFrame) -> DataFrame:
     """One row per record: ``kept`` and ``kept_by`` (earliest kept record sharing a key).
 
-    Visit order within a run is ``ord``, then ``record_id``. Requires a checkpoint folder
+    Visit order within a run is ``ord``, then ``record_id``. Rows that repeat an id at the
+    same place of a run count as one record. Requires a checkpoint folder
     (``spark.checkpoint.dir``) to cut lineage between rounds.
     """
     spark = records.sparkSession
     # Rounds exchange their state through Parquet tables in the shared checkpoint folder:
     # that cuts lineage, survives lost executors, and keeps every plan small.
     work = f"{checkpoint_dir(spark).rstrip('/')}/first-wins-{uuid.uuid4().hex}"
-    recs = records.select("record_id", "run_id", "ord")
-    keys = identity_keys(records).join(recs.select("record_id", "ord"), "record_id").select(
-        *KEY_COLS, "record_id", _rank().alias("rank")
-    )
+    keys = identity_keys(records, "ord").select(*KEY_COLS, _node().alias("node"))
     keys.write.parquet(f"{work}/undecided/round=0")
     keys = spark.read.parquet(f"{work}/undecided/round=0")
-    undecided = keys
+    undecided, left, before = keys, keys.count(), None
     rounds = 0
-    while not undecided.isEmpty():
+    while left:
+        if left == before:
+            raise RuntimeError(f"first-wins round {rounds} decided none of the {left} identity keys left")
         rounds += 1
-        lowest = undecided.groupBy(*KEY_COLS).agg(F.min("rank").alias("lowest"))
-        u = undecided.alias("u")
-        lo = lowest.alias("lo")
-        flagged = u.join(lo, _key_match(u, lo)).select(
-            F.col("u.record_id").alias("record_id"),
-            (F.col("u.rank") == F.col("lo.lowest")).alias("is_lowest"),
-        )
-        winners = flagged.groupBy("record_id").agg(F.bool_and("is_lowest").alias("all_lowest")).filter(
-            "all_lowest"
-        ).select("record_id")
+        slow = before is not None and 2 * left > before
+        winners = _first_of_chains(undecided) if slow else _earliest_on_all_keys(undecided)
         winners.write.parquet(f"{work}/kept/round={rounds}")
-        winners = spark.read.parquet(f"{work}/kept/round={rounds}")
-        win_keys = undecided.join(winners, "record_id", "left_semi").select(*KEY_COLS)
-        w = win_keys.alias("w")
-        u = undecided.alias("u")
-        losers = u.join(w, _key_match(u, w)).select(F.col("u.record_id").alias("record_id"))
-        remaining = undecided.join(winners, "record_id", "left_anti").join(losers, "record_id", "left_anti")
-        remaining.write.parquet(f"{work}/undecided/round={rounds}")
-        undecided = spark.read.parquet(f"{work}/undecided/round={rounds}")
-
-    if rounds:
-        kept_ids = spark.read.parquet(f"{work}/kept").select("record_id")
-    else:
-        kept_ids = spark.createDataFrame([], "record_id bigint")
+        winners = spark.read.schema(winners.schema).parquet(f"{work}/kept/round={rounds}")
+        w, u = undecided.join(winners, "node", "left_semi").select(*KEY_COLS).alias("w"), undecided.alias("u")
+        # Winners share their keys with themselves, so they leave together with the removed.
+        decided = u.join(w, _key_match(u, w), "left_semi").select("node")
+        undecided.join(decided, "node", "left_anti").write.parquet(f"{work}/undecided/round={rounds}")
+        undecided = spark.read.schema(keys.schema).parquet(f"{work}/undecided/round={rounds}")
+        left, before = undecided.count(), left
+
+    recs = records.select("record_id", "run_id", "ord")
+    if not rounds:
+        return recs.select("*", F.lit(True).alias("kept"), F.lit(None).cast("long").alias("kept_by"))
     # Each key is held by at most one kept record, so this table has one row per key.
-    kept_keys = keys.join(kept_ids, "record_id", "left_semi").select(
-        *KEY_COLS, F.col("rank").alias("kept_rank")
-    )
-    kk = kept_keys.alias("kk")
+    kept = spark.read.parquet(f"{work}/kept").select("node")
+    kk = keys.join(kept, "node", "left_semi").select(*KEY_COLS, F.col("node").alias("holder")).distinct().alias("kk")
     kx = keys.alias("kx")
     blocked = (
         kx.join(kk, _key_match(kx, kk))
-        .filter(F.col("kk.kept_rank") != F.col("kx.rank"))
-        .groupBy(F.col("kx.record_id").alias("record_id"))
-        .agg(F.min("kk.kept_rank").alias("by"))
+        .filter(F.col("kk.holder") != F.col("kx.node"))
+        .groupBy("kx.node")
+        .agg(F.min("kk.holder").alias("by"))
     )
-    return recs.join(blocked, "record_id", "left").select(
+    return recs.withColumn("node", _node()).join(blocked, "node", "left").select(
         "record_id",
         "run_id",
         "ord",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 
 from dirloom import schemas
 from dirloom.operators import dedup
+from dirloom.session import checkpoint_dir
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -92,6 +94,25 @@ def test_ties_in_ord_go_by_record_id(spark):
     assert decided(spark, rows) == {3: None, 9: 3}
 
 
+def test_long_chain_is_decided_in_work_proportional_to_its_length(spark):
+    """Every record shares a key with the one before: each second record stays."""
+
+    def rows_read(count):
+        spark_dir = Path(checkpoint_dir(spark).removeprefix("file:"))
+        before = set(spark_dir.glob("first-wins-*"))
+        rows = [record(n, "r", n, "Chain", phones=[str(n // 2)], sites=[f"https://s{(n + 1) // 2}.example/"]) for n in range(count)]
+        assert decided(spark, rows) == {n: None if n % 2 == 0 else n - 1 for n in range(count)}
+        (work,) = set(spark_dir.glob("first-wins-*")) - before
+        return spark.read.parquet(f"{work}/undecided").count()
+
+    assert rows_read(200) < 2.5 * rows_read(100)
+
+
+def test_repeated_ids_end(spark):
+    rows = [record(1, "r", 1, "A", phones=["1"]), record(1, "r", 2, "A", phones=["2"]), record(2, "r", 3, "A", phones=["2"])]
+    assert sorted((r.ord, r.kept) for r in dedup.first_wins(frame(spark, rows)).collect()) == [(1, True), (2, True), (3, False)]
+
+
 names = st.sampled_from(["Alfa", "ALFA", "Beta", "Gamma", ""])
 phones = st.lists(st.sampled_from(["+1 1", "+11", "22", "+3-3"]), max_size=2)
 sites = st.lists(st.sampled_from(["https://a.example/", "https://A.example/#x", "https://b.example/"]), max_size=2)
