@@ -9,7 +9,7 @@ from dirloom import schemas
 from dirloom.functions.text import clean_text, is_blank, utc_iso_seconds
 from dirloom.functions.urls import canonicalize_url
 from dirloom.operators.dedup import first_wins
-from dirloom.session import fresh_output_dir, output_root
+from dirloom.session import stable_output_dir, output_root
 from dirloom.sources import tables
 from dirloom.sources.csv_export import write_csv_per_group
 from dirloom.sources.snapshots import write_snapshot
@@ -130,12 +130,11 @@ def fill_drift(records: DataFrame, runs: DataFrame) -> DataFrame:
 
 def activity_counts(records: DataFrame) -> DataFrame:
     """Per cleaned activity type: record rows listing it and distinct runs among them."""
-    types = records.select(
-        "record_id", "run_id", F.explode("activity_types").alias("raw")
-    ).withColumn("activity_type", clean_text("raw")).filter(F.col("activity_type").isNotNull())
-    # One count per record and type, however often the record repeats the type.
-    per_record = types.select("activity_type", "record_id", "run_id").distinct()
-    per_run = per_record.groupBy("activity_type", "run_id").agg(F.count(F.lit(1)).alias("n"))
+    # Repeated rows are counted first, so that each counts where one row's types must not repeat.
+    rows = records.groupBy("record_id", "run_id", "activity_types").agg(F.count(F.lit(1)).alias("copies"))
+    types = rows.withColumn("raw", F.explode("activity_types")).withColumn("activity_type", clean_text("raw"))
+    per_record = types.filter(F.col("activity_type").isNotNull()).drop("raw").distinct()
+    per_run = per_record.groupBy("activity_type", "run_id").agg(F.sum("copies").alias("n"))
     return per_run.groupBy("activity_type").agg(
         F.sum("n").cast("long").alias("records"), F.count("run_id").alias("runs")
     )
@@ -193,7 +192,7 @@ def flatten_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def records_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one CSV per run of all records and return the rows written."""
     flat = flatten(tables.company_records(spark, tables_dir))
-    export_csv(flat, out_dir or fresh_output_dir(spark, "records_csv"))
+    export_csv(flat, out_dir or stable_output_dir(spark, "records_csv", tables_dir))
     return flat
 
 
@@ -202,7 +201,7 @@ def deduplicated_export(spark: SparkSession, tables_dir: str, out_dir: str | Non
     records = tables.company_records(spark, tables_dir)
     decisions = first_wins(records)
     flat = flatten(records).join(decisions.filter("kept").select("record_id"), "record_id", "left_semi")
-    out = out_dir or fresh_output_dir(spark, "dedup_csv")
+    out = out_dir or stable_output_dir(spark, "dedup_csv", tables_dir)
     export_csv(flat, f"{out}/records")
     summary = dedup_summary(decisions)
     write_csv_per_group(

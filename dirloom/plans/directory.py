@@ -14,9 +14,12 @@ lineage):
 4. ``limit_frontier``: the first ``max_rows`` links per run. The cut-off is found from
    per-listing link counts (a running sum over a run's listing pages), then applied with
    a rank inside one listing page, so no task ever sorts a whole run's frontier.
-5. ``extract``: usable attempted profile pages become records; a failed fetch, an
-   unreadable page or a record without name go to the quarantine instead.
-6. first-wins dedup, counters, gates and the run report.
+5. ``extract``: every usable attempted profile page becomes one record, placed at the first
+   link that leads to it; a failed fetch, an unreadable page or a record without name go to
+   the quarantine instead. Further links to a page (its address with a slash or query more)
+   count as parsed and as duplicates.
+6. first-wins dedup, counters, gates and the run report. Runs whose settings are invalid fail
+   their gate and export nothing.
 """
 
 from __future__ import annotations
@@ -31,12 +34,12 @@ from dirloom import schemas
 from dirloom.functions.text import utc_iso_seconds
 from dirloom.functions.urls import canonical_url, url_path
 from dirloom.operators.dedup import first_wins
-from dirloom.operators.fetch_log import LISTING_PATH, fetch_reason
-from dirloom.operators.html_pages import element_table, materialize
+from dirloom.operators.fetch_log import LISTING_PATH, fetch_reason, run_rejections
+from dirloom.operators.html_pages import element_table, materialize, usable_pages
 from dirloom.operators.listings import pagination_links, profile_links
 from dirloom.operators.profiles import extract_records
 from dirloom.operators.records import flatten
-from dirloom.session import fresh_output_dir
+from dirloom.session import stable_output_dir
 from dirloom.sources import tables
 from dirloom.sources.csv_export import write_csv_per_group
 from dirloom.sources.snapshots import read_latest, write_snapshot
@@ -84,6 +87,10 @@ def attach_pages(wanted: DataFrame, lookup: DataFrame) -> DataFrame:
     return found.select(*wanted.columns, *map(pick, OUTCOME))
 
 
+def _found():
+    return F.col("page_id").isNotNull() & F.col("reason").isNull()
+
+
 def _without_tail(url):
     return F.regexp_replace(F.substring_index(url, "?", 1), "/+$", "")
 
@@ -108,9 +115,8 @@ def listing_pages(runs: DataFrame, pages: DataFrame, lookup: DataFrame) -> Listi
     always have the listing shape, so the pages a run reads are among them, and one pass
     avoids parsing the seeds first and the other listings after.
     """
-    seeds = runs.select("run_id", "base_url", canonical_url("start_url").alias("seed_url")).join(
-        lookup.withColumnRenamed("url", "seed_url"), ["run_id", "seed_url"], "left"
-    ).withColumn("usable", F.col("page_id").isNotNull() & F.col("reason").isNull())
+    starts = runs.select("run_id", "base_url", canonical_url("start_url").alias("url"))
+    seeds = attach_pages(starts, lookup).withColumnRenamed("url", "seed_url").withColumn("usable", _found())
     usable_seeds = seeds.filter("usable")
     candidates = lookup.filter(F.col("reason").isNull() & url_path("url").rlike(LISTING_PATH)).select("page_id")
     elements = _parse(pages, candidates.union(usable_seeds.select("page_id")), "listing-elements")
@@ -121,9 +127,7 @@ def listing_pages(runs: DataFrame, pages: DataFrame, lookup: DataFrame) -> Listi
     ).select("run_id", F.col("link_rank").alias("listing"), "url")
     seed_rows = usable_seeds.select("run_id", F.lit(0).alias("listing"), F.col("seed_url").alias("url"))
     wanted = seed_rows.unionByName(pager_rows)
-    listings = wanted.join(lookup, ["run_id", "url"], "left").withColumn(
-        "usable", F.col("page_id").isNotNull() & F.col("reason").isNull()
-    ).select("run_id", "listing", "url", "page_id", "usable")
+    listings = attach_pages(wanted, lookup).select("run_id", "listing", "url", "page_id", _found().alias("usable"))
     listings = materialize(listings, "listings")
     used = elements.join(listings.filter("usable").select("page_id").distinct(), "page_id", "left_semi")
     return Listings(seeds.select("run_id", "seed_url", "page_id", "usable"), listings, used)
@@ -160,41 +164,50 @@ def limit_frontier(frontier: DataFrame, runs: DataFrame) -> DataFrame:
 @dataclass
 class Extraction:
     attempted: DataFrame  # run_id, ord, url, page_id, reason
-    records: DataFrame  # record rows (records with a name)
+    records: DataFrame  # record rows (records with a name), one per page
+    repeats: DataFrame  # run_id, ord, url, record_id: further links to a page that has a record
     quarantine: DataFrame  # run_id, ord, url, stage, reason, and the fetch's status and error text
 
 
+def page_records(pages: DataFrame, bodies: DataFrame, runs: DataFrame, rules: DataFrame, *kept: str) -> tuple[DataFrame, DataFrame]:
+    """One record per page of ``pages`` (``page_id``, ``run_id``, ``source_url`` and the ``kept``
+    columns), and the pages that cannot be read with their error.
+
+    ``bodies`` holds the markup (``page_id``, ``html``). Records are stamped with their run's start.
+    """
+    elements = _parse(bodies, pages, "profile-elements")
+    broken = elements.filter(F.col("error").isNotNull()).select("page_id", "error")
+    fields = extract_records(pages.select("page_id", "source_url"), elements.filter(F.col("error").isNull()), rules)
+    records = pages.join(broken, "page_id", "left_anti").join(fields, "page_id").join(
+        runs.select("run_id", F.col("as_of").alias("scraped_at")), "run_id", "left"
+    )
+    return records.select(F.col("page_id").alias("record_id"), "run_id", *kept, *schemas.RECORD_FIELDS.names), broken
+
+
 def extract(attempted: DataFrame, runs: DataFrame, pages: DataFrame, lookup: DataFrame, rules: DataFrame) -> Extraction:
+    """Records of the attempted links' pages, and the links that yield none."""
     tried = materialize(attach_pages(attempted, lookup), "attempted")
-    usable = tried.filter(F.col("page_id").isNotNull() & F.col("reason").isNull()).drop("status", "error")
-    elements = _parse(pages, usable, "profile-elements")
-    broken = elements.filter(F.col("error").isNotNull()).groupBy("page_id").agg(F.min("error").alias("error"))
-    fine = elements.filter(F.col("error").isNull())
-    fields = extract_records(usable.groupBy("page_id").agg(F.min("url").alias("source_url")), fine, rules)
-    records = usable.join(broken, "page_id", "left_anti").join(fields, "page_id", "left").join(
-        runs.select("run_id", F.col("as_of").alias("scraped_at")), "run_id"
-    )
-    records = records.select(
-        F.col("page_id").alias("record_id"),
-        "run_id",
-        "ord",
-        *[F.col(f.name) for f in schemas.RECORD_FIELDS.fields if f.name not in {"source_url", "scraped_at"}],
-        F.col("url").alias("source_url"),
-        "scraped_at",
-    )
+    to_page = Window.partitionBy("page_id").orderBy("ord", "url")
+    usable = tried.filter(_found()).select("run_id", "ord", "url", "page_id", F.row_number().over(to_page).alias("link"))
+    first_links = usable.filter("link = 1").select("page_id", "run_id", "ord", F.col("url").alias("source_url"))
+    records, broken = page_records(first_links, pages, runs, rules, "ord")
     records = materialize(records, "records")
-    fetch_failed = tried.filter(F.col("page_id").isNull() | F.col("reason").isNotNull()).select(
+    named = records.filter(F.col("company_name").isNotNull())
+    fetch_failed = tried.filter(~_found()).select(
         "run_id", "ord", "url", F.lit("fetch").alias("stage"), F.lit("fetch_failed").alias("reason"), "status", "error"
     )
     parse_failed = usable.join(broken, "page_id").select(
         "run_id", "ord", "url", F.lit("parse").alias("stage"), F.lit("parse_failed").alias("reason"), "error"
     )
-    no_name = records.filter(F.col("company_name").isNull()).select(
-        "run_id", "ord", F.col("source_url").alias("url"), F.lit("parse").alias("stage"), F.lit("no_name").alias("reason")
+    nameless = records.filter(F.col("company_name").isNull()).select(F.col("record_id").alias("page_id"))
+    no_name = usable.join(nameless, "page_id", "left_semi").select(
+        "run_id", "ord", "url", F.lit("parse").alias("stage"), F.lit("no_name").alias("reason")
     )
+    repeats = usable.filter("link > 1").withColumnRenamed("page_id", "record_id").join(named, "record_id", "left_semi")
     return Extraction(
         tried.select("run_id", "ord", "url", "page_id", "reason"),
-        records.filter(F.col("company_name").isNotNull()),
+        named,
+        repeats.drop("link"),
         fetch_failed.unionByName(parse_failed, allowMissingColumns=True).unionByName(no_name, allowMissingColumns=True),
     )
 
@@ -229,7 +242,10 @@ def build(spark: SparkSession, runs: DataFrame, pages: DataFrame, rules: DataFra
 
 
 def run_counters(runs, listings: Listings, frontier, limited, extraction: Extraction, decisions) -> DataFrame:
-    """Per run counters and the run's gate: ``status`` 'ok' or 'failed' with ``failure``."""
+    """Per run counters and the run's gate: ``status`` 'ok' or 'failed' with ``failure``.
+
+    ``attempted = parsed + failed`` and ``exported = parsed - duplicates``.
+    """
 
     def count_per_run(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("run_id").agg(F.count(F.lit(1)).alias(name))
@@ -237,18 +253,24 @@ def run_counters(runs, listings: Listings, frontier, limited, extraction: Extrac
     seeds = listings.seeds.select("run_id", F.col("usable").alias("seed_usable"))
     listing_n = count_per_run(listings.listings, "category_pages_discovered")
     dup = decisions.groupBy("run_id").agg(
-        F.count_if(~F.col("kept")).alias("duplicates_removed"), F.count_if("kept").alias("final_rows_exported")
+        F.count_if(~F.col("kept")).alias("records_removed"), F.count_if("kept").alias("final_rows_exported")
     )
-    out = runs.select("run_id", "max_rows").join(seeds, "run_id", "left")
+    invalid = run_rejections(runs)[1].withColumnRenamed("reason", "rejection")
+    out = runs.select("run_id").join(invalid, "run_id", "left").join(seeds, "run_id", "left")
     for part in (
         listing_n,
         count_per_run(frontier, "company_links_found"),
         count_per_run(limited, "profiles_attempted"),
-        count_per_run(extraction.records, "profiles_successfully_parsed"),
+        count_per_run(extraction.records, "records"),
+        count_per_run(extraction.repeats, "repeats"),
         count_per_run(extraction.quarantine, "profiles_failed"),
         dup,
     ):
         out = out.join(part, "run_id", "left")
+    repeats = F.coalesce("repeats", F.lit(0))
+    out = out.withColumns(
+        {"profiles_successfully_parsed": F.col("records") + repeats, "duplicates_removed": F.col("records_removed") + repeats}
+    )
     names = [
         "category_pages_discovered",
         "company_links_found",
@@ -258,15 +280,16 @@ def run_counters(runs, listings: Listings, frontier, limited, extraction: Extrac
         "duplicates_removed",
         "final_rows_exported",
     ]
-    out = out.select("run_id", "seed_usable", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
+    out = out.select("run_id", "rejection", "seed_usable", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
     failure = (
-        F.when(~F.coalesce(F.col("seed_usable"), F.lit(False)), F.lit("seed_unusable"))
+        F.when(F.col("rejection").isNotNull(), F.col("rejection"))
+        .when(~F.coalesce(F.col("seed_usable"), F.lit(False)), F.lit("seed_unusable"))
         .when(F.col("company_links_found") == 0, F.lit("no_links"))
         .when(F.col("final_rows_exported") == 0, F.lit("no_records"))
     )
     return out.withColumn("failure", failure).withColumn(
         "status", F.when(F.col("failure").isNull(), F.lit("ok")).otherwise(F.lit("failed"))
-    ).drop("seed_usable")
+    ).drop("rejection", "seed_usable")
 
 
 def run_report(runs: DataFrame, counters: DataFrame) -> DataFrame:
@@ -356,8 +379,14 @@ def _extraction(spark: SparkSession, tables_dir: str) -> Extraction:
 
 
 def profile_record_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each usable attempted profile page as one 14-field company record."""
-    return _extraction(spark, tables_dir).records
+    """Each usable profile page of the fetch log as one 14-field company record.
+
+    ``record_id`` is the page's id and ``source_url`` its canonical address. Refetched pages
+    have a record each; the company name is NULL where the page gives none.
+    """
+    runs, pages, rules = _inputs(spark, tables_dir)
+    profiles = usable_pages(pages, "profile").select("page_id", "run_id", canonical_url("url").alias("source_url"))
+    return page_records(profiles, pages, runs, rules)[0]
 
 
 def profile_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -384,10 +413,13 @@ def run_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def directory_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole export: write every passing run's files and return the exported records."""
+    """The whole export: write every passing run's files and return the exported records.
+
+    Without ``out_dir`` an export of the same tables replaces the one before.
+    """
     runs, pages, rules = _inputs(spark, tables_dir)
     result = build(spark, runs, pages, rules)
-    write_exports(result, out_dir or fresh_output_dir(spark, "directory_export"))
+    write_exports(result, out_dir or stable_output_dir(spark, "directory_export", tables_dir))
     return flatten(result.exported)
 
 
@@ -426,4 +458,4 @@ def resumable_export(
 def resume_interrupted_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Finish (or start) a restartable export into ``out_dir`` and return all exported records."""
     runs, pages, rules = _inputs(spark, tables_dir)
-    return resumable_export(spark, runs, pages, rules, out_dir or fresh_output_dir(spark, "resumable_export"))
+    return resumable_export(spark, runs, pages, rules, out_dir or stable_output_dir(spark, "resumable_export", tables_dir))

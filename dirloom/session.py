@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -75,6 +76,12 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def stable_output_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The same folder below :func:`output_root` for every run of a job over the same tables."""
+    tables = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{output_root(spark)}/{name}/{tables}"
+
+
 def element_buckets(spark: SparkSession) -> int:
     """Number of ``page_id`` buckets of an element table: the setting, else the shuffle partitions."""
     return int(spark.conf.get(ELEMENT_BUCKETS_CONF, None) or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from dirloom import schemas
 from dirloom.plans import directory
 
@@ -50,6 +52,29 @@ def test_crawl_becomes_records_quarantine_and_counters(spark, scratch_dir):
     assert status["r"] == "ok" and status["dead"] != "ok"
 
 
+def test_two_links_to_one_page_give_one_record(spark):
+    """Further links to a page count as parsed and as duplicates; a page without name fails all of them."""
+    runs, pages, rules = crawl(spark)
+    links = ["one/1", "one/1/", "two/2", "two/2?x=1", "bare/5", "bare/5/"]
+    listing = "<main>" + "".join(f'<a href="/ru/companies/{link}">x</a>' for link in links) + "</main>"
+    seed = F.col("page_id") == 1
+    result = directory.build(spark, runs.withColumn("max_rows", F.lit(9).cast("long")), pages.withColumn("html", F.when(seed, F.lit(listing)).otherwise(F.col("html"))), rules)
+    assert [(r.company_name, r.source_url) for r in result.exported.orderBy("ord").collect()] == [
+        ("One", f"{SITE}/ru/companies/one/1"),
+        ("Two", f"{SITE}/ru/companies/two/2"),
+    ]
+    run = result.counters.where("run_id = 'r'").first()
+    assert (run.profiles_attempted, run.profiles_successfully_parsed, run.profiles_failed) == (6, 4, 2)
+    assert (run.duplicates_removed, run.final_rows_exported) == (2, 2)
+
+
+def test_invalid_settings_fail_the_gate(spark):
+    runs, pages, rules = crawl(spark)
+    result = directory.build(spark, runs.withColumn("base_url", F.lit("dir.example")), pages, rules)
+    assert {r.failure for r in result.counters.collect()} == {"bad_base"}
+    assert result.exported.isEmpty()
+
+
 def test_restarted_export_equals_one_pass(spark, scratch_dir):
     runs, pages, rules = crawl(spark)
     directory.resumable_export(spark, runs.where("run_id = 'dead'"), pages, rules, f"{scratch_dir}/two")
