@@ -96,7 +96,9 @@ def whitened(df: DataFrame, vector: str = "embedding", key: str = "vec_id", coun
     weights = block_matrix(spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(matrix)], "index long, row array<double>"), real)
     # The right factor's row blocks have to be as high as the left one's column blocks are wide.
     weights = weights.toIndexedRowMatrix().toBlockMatrix(dimensions, real)
-    projected = callMLlibFunc("getIndexedRows", centred.multiply(weights).toIndexedRowMatrix()._java_matrix_wrapper._java_model)
+    # The matrix needs a name: its Java object goes with the last Python reference to it.
+    coordinates = centred.multiply(weights).toIndexedRowMatrix()
+    projected = callMLlibFunc("getIndexedRows", coordinates._java_matrix_wrapper._java_model)
     placed = stored(projected.select("index", vector_to_array("vector").alias("z")).join(fit, "index").select("x", "z"), "whitened-vectors")
     pairs = [(i, j) for i in range(real) for j in range(i + 1)]
     covariance = placed.agg(*[F.covar_pop(F.col("z")[i], F.col("z")[j]).alias(f"{i}_{j}") for i, j in pairs]).first()
