@@ -1,11 +1,15 @@
 """Mix sources to target weights by Pareto order sampling.
 
 Every source has a target size. Its documents are taken in whole copies as often as the
-target holds the source, and a sample of them once more for the rest. For the sample, a
-document with random number u and inclusion chance p ranks by the random odds u / (1 - u)
+target holds the source, and a sample of them once more for the rest. Longer documents have
+better chances to be in the sample: a document's inclusion chance grows with the logarithm of
+its size, at a rate that makes the expected size of the sample what is still wanted. Where the
+rate would lift a chance above 1, the document is certain and taken first.
+
+A document with random number u and inclusion chance p ranks by the random odds u / (1 - u)
 divided by its inclusion odds p / (1 - p); the lowest ranks are taken until their size
-reaches what is still wanted. Random numbers come from a seeded hash of the document key,
-so the same document gets the same number in every run.
+reaches what is still wanted. Random numbers come from a seeded hash of the document's key
+and text, so the same document gets the same number in every run.
 
 No source is sorted as a whole: sizes are summed over fine bins of the rank, and only the
 bin in which the wanted size is reached is ordered.
@@ -57,10 +61,36 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     )
 
 
-def pareto_rank(key: Column, chance: Column, seed: int) -> Column:
+def weight(size: Column) -> Column:
+    """What a document's inclusion chance is in proportion to."""
+    return F.log(size + 2)
+
+
+def inclusion_rates(sized: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``source`` and ``rate``: a document's chance is ``rate`` times its weight, at most 1.
+
+    ``wanted`` has the size to sample per ``source``. Documents of equal size have equal chances,
+    so the rate is found from the sizes that occur, as the level of the sources' targets is:
+    the largest sizes are certain as long as the rate that is left for the others exceeds 1.
+    """
+    by_size = Window.partitionBy("source").orderBy(F.desc("size"))
+    sizes = sized.where("size > 0").groupBy("source", "size").agg(F.sum("size").alias("held")).withColumn("weight", weight(F.col("size")))
+    rest = by_size.rowsBetween(0, Window.unboundedFollowing)
+    summed = sizes.withColumn("certain", F.coalesce(F.sum("held").over(by_size.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    summed = summed.withColumn("shared", F.sum(F.col("held") * F.col("weight")).over(rest))
+    goal = wanted.withColumnRenamed("source", "of_source")
+    rates = summed.join(goal, F.col("source").eqNullSafe(F.col("of_source"))).withColumn("rate", (F.col("wanted") - F.col("certain")) / F.col("shared"))
+    return rates.where(F.col("rate") * F.col("weight") <= 1).groupBy("source").agg(F.max_by("rate", "size").alias("rate"))
+
+
+def random_odds(seed: int, *of: Column) -> Column:
+    random = (F.pmod(F.xxhash64(F.lit(seed), *of), F.lit(1 << 52)) + F.lit(0.5)) / float(1 << 52)
+    return random / (1 - random)
+
+
+def pareto_rank(random: Column, chance: Column) -> Column:
     """Random odds over inclusion odds, as a number between 0 and 1 that orders alike."""
-    random = (F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 52)) + F.lit(0.5)) / float(1 << 52)
-    odds = random / (1 - random) * (1 - chance) / chance
+    odds = random * (1 - chance) / chance
     return odds / (1 + odds)
 
 
@@ -89,28 +119,32 @@ def with_copies(df: DataFrame, text: str = "text", key: str = "doc_id", source:
     """Add ``size`` (words), ``source_size``, ``target`` and ``copies`` to every row.
 
     ``copies`` is how often the mix takes the row, from 0 to MOST_COPIES. Rows without text
-    have size 0. A null source is a source of its own. Rows that share a key share a random
-    number; so they are taken together or not at all. Added columns replace ones with their
-    names; all others pass through.
+    have size 0. A null source is a source of its own. Rows that share key and text share a
+    random number; so they are taken together or not at all. Added columns replace ones with
+    their names; all others pass through.
     """
     added = ["size", "source_size", "target", "copies"]
-    sized = stored(df.select(F.col(source).alias("source"), F.col(key).alias("key"), word_count(text).alias("size")), "sizes")
+    sized = stored(df.select(F.col(source).alias("source"), random_odds(seed, F.col(key), F.col(text)).alias("random"), word_count(text).alias("size")), "sizes")
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     targets = stored(
         source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
         .withColumn("whole", F.floor(share).cast("int"))
-        .withColumn("chance", share - F.floor(share)),
+        .withColumn("wanted", (share - F.floor(share)) * F.col("source_size")),
         "targets",
     )
-    other = targets.withColumnRenamed("source", "of_source")
+    rates = inclusion_rates(sized, targets.where("wanted > 0").select("source", "wanted")).withColumnRenamed("source", "rate_source")
+    other = targets.withColumnRenamed("source", "of_source").join(rates, F.col("of_source").eqNullSafe(F.col("rate_source")), "left").drop("rate_source")
+    other = stored(other, "rates")
+    chance = lambda rate, size: F.least(F.col(rate) * weight(size), F.lit(1.0))
     ranked = (
-        sized.join(other.where("chance > 0"), F.col("source").eqNullSafe(F.col("of_source")))
-        .select("source", "size", pareto_rank(F.col("key"), F.col("chance"), seed).alias("rank"), (F.col("chance") * F.col("source_size")).alias("wanted"))
+        sized.join(other.where("rate > 0"), F.col("source").eqNullSafe(F.col("of_source")))
+        .select("source", "size", pareto_rank(F.col("random"), chance("rate", F.col("size"))).alias("rank"), "wanted")
     )
     last = sampled(ranked).withColumnRenamed("source", "last_source")
     plan = stored(other.join(last, F.col("of_source").eqNullSafe(F.col("last_source")), "left").drop("last_source"), "mix")
     plan = plan.select(*[F.col(name).alias(f"_{name}") for name in plan.columns])
-    more = F.when(F.col("_chance") > 0, pareto_rank(F.col(key), F.col("_chance"), seed) <= F.col("_last_rank"))
+    rank = pareto_rank(random_odds(seed, F.col(key), F.col(text)), chance("_rate", word_count(text)))
+    more = F.when(F.col("_rate") > 0, rank <= F.col("_last_rank"))
     joined = df.drop(*added).join(plan, F.col(source).eqNullSafe(F.col("_of_source")))
     return joined.select(
         *[joined[name] for name in df.columns if name not in added],
