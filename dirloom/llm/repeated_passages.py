@@ -180,15 +180,15 @@ def without_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", wind
         keyed.mapInArrow(pack, PACKED)
         .groupBy("bucket")
         .applyInArrow(lambda table: repeated_ranges(table, window), RANGES)
-        .groupBy("range_id", "range_check")
+        .groupBy(F.col("range_id").alias("_range_id"), F.col("range_check").alias("_range_check"))
         .agg(F.collect_list(F.struct("first", "last")).alias("_ranges"))
     )
     kept = df.drop("n_words", "n_removed")
     marked = kept.join(
         ranges,
-        (F.coalesce(F.col(key).cast("long"), F.lit(no_key)) == ranges.range_id) & (F.crc32(F.col(text)) == ranges.range_check),
+        (F.coalesce(F.col(key).cast("long"), F.lit(no_key)) == F.col("_range_id")) & (F.crc32(F.col(text)) == F.col("_range_check")),
         "left",
-    ).drop("range_id", "range_check")
+    ).drop("_range_id", "_range_check")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text):
