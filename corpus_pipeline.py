@@ -20,7 +20,7 @@ from dirloom.llm.common import documents
 from dirloom.operators.components import stored
 
 
-ROW = "row_number"
+ROW = "_pipeline_row"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
