@@ -29,8 +29,10 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern published with the vocabulary.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DOUBLE_SPACE = re.compile(r"\s\s")
-# Chunks whose ids a worker remembers between blocks; beyond it the memory starts afresh.
-REMEMBERED_CHUNKS = 600_000
+# Memory of a task for the ids of chunks that it has met; beyond it the memory starts afresh.
+REMEMBERED_BYTES = 96 << 20
+# What Python adds to the two strings of a remembered chunk.
+ENTRY_BYTES = 200
 
 
 class Vocabulary:
@@ -42,6 +44,7 @@ class Vocabulary:
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self.words = regex.compile(WORD_PATTERN)
         self.chunk_ids: dict[str, bytes] = {}
+        self.remembered = 0
         pairs = {}
         # A longer token of a lower rank can begin or end with these, so that merging one
         # of them may let another merge go first.
@@ -135,14 +138,21 @@ class Vocabulary:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         chunked = [chunks(text) for text in texts]
         new = set().union(*chunked) - self.chunk_ids.keys()
-        if len(self.chunk_ids) + len(new) > REMEMBERED_CHUNKS:
-            self.chunk_ids.clear()
+        if self.remembered > REMEMBERED_BYTES:
+            self.forget()
             new = set().union(*chunked)
         split = {chunk: [word.encode() for word in self.words.findall(chunk)] for chunk in new}
         packed = self.replay(list(set().union(*split.values())))
-        self.chunk_ids.update((chunk, b"".join(map(packed.__getitem__, words))) for chunk, words in split.items())
+        for chunk, words in split.items():
+            ids = self.chunk_ids[chunk] = b"".join(map(packed.__getitem__, words))
+            self.remembered += ENTRY_BYTES + len(chunk) + len(ids)
         return [b"".join(map(self.chunk_ids.__getitem__, parts)) for parts in chunked]
 
+    def forget(self) -> None:
+        """Give back the memory of the chunks met so far."""
+        self.chunk_ids.clear()
+        self.remembered = 0
+
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.token.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
@@ -185,12 +195,16 @@ def with_token_ids(df: DataFrame, ranks_file: str, text: str = "text", decode: b
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = worker_vocabulary(file_name)
-        for batch in text_slices(batches, text):
-            ids = vocabulary.encode([value or "" for value in batch.column(text).to_pylist()])
-            columns = [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
-            if decode:
-                columns.append(pa.array(map(vocabulary.decode, ids), pa.binary()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *added])
+        try:
+            for batch in text_slices(batches, text):
+                ids = vocabulary.encode([value or "" for value in batch.column(text).to_pylist()])
+                columns = [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
+                if decode:
+                    columns.append(pa.array(map(vocabulary.decode, ids), pa.binary()))
+                yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *added])
+        finally:
+            # Spark keeps the worker for later tasks, also of other steps.
+            vocabulary.forget()
 
     return kept.mapInArrow(encode, schema)
 
