@@ -7,12 +7,12 @@ first website), directly or over other records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dirloom.functions.contacts import clean_email, phone_display, phone_key
 from dirloom.functions.urls import canonicalize_url
-from dirloom.operators.components import components
+from dirloom.operators.components import components, stored
 from dirloom.operators.dedup import identity_keys
 from dirloom.sources import tables
 
@@ -75,6 +75,30 @@ def master_list(records: DataFrame) -> DataFrame:
     )
 
 
+def grouped_businesses(companies: DataFrame) -> DataFrame:
+    """Companies tied to others by a phone, an email address or a website, with their group.
+
+    Chains of ties form one group, named by its smallest ``company_id``.
+    """
+    def tied(kind: str, values) -> Column:
+        return F.transform(values, lambda value: F.struct(F.lit(kind).alias("kind"), value.alias("value")))
+
+    ties = F.concat(
+        tied("phone", F.transform("phone_numbers", lambda phone: phone_key(phone))), tied("email", F.col("email_addresses")), tied("website", F.col("websites"))
+    )
+    held = companies.select("company_id", F.explode(ties).alias("tie")).filter(F.col("tie.value").isNotNull())
+    firsts = held.groupBy("tie").agg(F.min("company_id").alias("first"))
+    groups = components(held.join(firsts, "tie").select(F.col("company_id").alias("a"), F.col("first").alias("b")))
+    sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("companies"))
+    named = groups.join(sizes, "root").select(F.col("node").alias("company_id"), F.col("root").alias("group_id"), "companies")
+    return named.join(companies.select("company_id", "company_name"), "company_id")
+
+
+def business_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of differently named companies that share phones, email addresses or websites."""
+    return grouped_businesses(stored(company_master_list(spark, tables_dir), "companies"))
+
+
 def company_master_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the company records of all runs into one row per real company."""
     return master_list(tables.company_records(spark, tables_dir))

@@ -24,8 +24,11 @@ SCALAR_FIELDS = [
 FLAT_COLUMNS = ["record_id", "run_id", "ord", *[name for name, _ in schemas.CSV_HEADERS]]
 
 
-def flatten(records: DataFrame) -> DataFrame:
-    """Records as 14 text columns: lists joined by '; ' (empty list -> NULL), time as ISO text."""
+def flatten(records: DataFrame, *kept: str) -> DataFrame:
+    """Records as 14 text columns: lists joined by '; ' (empty list -> NULL), time as ISO text.
+
+    Further columns named in ``kept`` stay as they are.
+    """
     tz = records.sparkSession.conf.get("spark.sql.session.timeZone")
     lists = {
         name: F.when(F.size(F.array_compact(name)) > 0, F.array_join(name, "; "))
@@ -40,7 +43,8 @@ def flatten(records: DataFrame) -> DataFrame:
         "last_updated",
         "source_url",
         utc_iso_seconds("scraped_at", tz).alias("scraped_at"),
-    ).select(*FLAT_COLUMNS)
+        *kept,
+    ).select(*FLAT_COLUMNS, *kept)
 
 
 def export_csv(flat: DataFrame, out_dir: str, unknown_run: str = "unknown") -> None:

@@ -5,7 +5,7 @@ Stages, each a DataFrame job (expensive intermediates are written once to the sh
 checkpoint folder and read back, so later branches neither re-parse pages nor carry long
 lineage):
 
-1. ``page_lookup``: one fetch per (run, canonical URL), the smallest page_id deciding.
+1. ``page_lookup``: one fetch per (run, canonical URL): the first usable one, else the first.
 2. ``listing_pages``: per run the seed (listing 0) and the seed's pager links (listing
    1, 2, ... in pager order), without pager links that equal the seed apart from a
    trailing slash or query. Later pagers are not followed.
@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -62,12 +62,13 @@ OUTCOME = ["page_id", "reason", "status", "error"]
 
 
 def page_lookup(pages: DataFrame) -> DataFrame:
-    """(run_id, url) -> the first fetch of that canonical URL in the run and its outcome."""
+    """(run_id, url) -> the first usable fetch of that canonical URL in the run, else its first
+    failure, and the outcome."""
     rows = pages.filter(F.col("run_id").isNotNull() & F.col("url").isNotNull()).select(
         "run_id", canonical_url("url").alias("url"), "page_id", fetch_reason().alias("reason"), "status", "error"
     ).filter(F.col("url").isNotNull())
-    first = rows.groupBy("run_id", "url").agg(F.min(F.struct(*OUTCOME)).alias("f"))
-    return first.select("run_id", "url", "f.*")
+    first = rows.groupBy("run_id", "url").agg(F.min(F.struct(F.col("reason").isNotNull().alias("failed"), *OUTCOME)).alias("f"))
+    return first.select("run_id", "url", *[f"f.{name}" for name in OUTCOME])
 
 
 def attach_pages(wanted: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -77,21 +78,23 @@ def attach_pages(wanted: DataFrame, lookup: DataFrame) -> DataFrame:
     differs only by query or trailing slash. Without either, the failure of the exact
     address is reported, else that of the other.
     """
-    plain = lookup.groupBy("run_id", _without_tail(F.col("url")).alias("plain")).agg(
+    plain = lookup.groupBy("run_id", without_tail(F.col("url")).alias("plain")).agg(
         F.min(F.struct(F.col("reason").isNotNull().alias("failed"), *OUTCOME)).alias("other")
     )
     exact = lookup.withColumn("exact", F.struct(*OUTCOME)).select("run_id", "url", "exact")
-    found = wanted.withColumn("plain", _without_tail(F.col("url"))).join(exact, ["run_id", "url"], "left").join(plain, ["run_id", "plain"], "left")
+    matched = wanted.withColumn("plain", without_tail(F.col("url"))).join(exact, ["run_id", "url"], "left").join(plain, ["run_id", "plain"], "left")
     other = F.col("exact").isNull() | (F.col("exact.reason").isNotNull() & ~F.coalesce("other.failed", F.lit(True)))
     pick = lambda name: F.when(other, F.col(f"other.{name}")).otherwise(F.col(f"exact.{name}")).alias(name)
-    return found.select(*wanted.columns, *map(pick, OUTCOME))
+    return matched.select(*wanted.columns, *map(pick, OUTCOME))
 
 
-def _found():
+def found() -> Column:
+    """Did :func:`attach_pages` find a usable page?"""
     return F.col("page_id").isNotNull() & F.col("reason").isNull()
 
 
-def _without_tail(url):
+def without_tail(url: Column) -> Column:
+    """An address without its query and trailing slashes."""
     return F.regexp_replace(F.substring_index(url, "?", 1), "/+$", "")
 
 
@@ -116,18 +119,18 @@ def listing_pages(runs: DataFrame, pages: DataFrame, lookup: DataFrame) -> Listi
     avoids parsing the seeds first and the other listings after.
     """
     starts = runs.select("run_id", "base_url", canonical_url("start_url").alias("url"))
-    seeds = attach_pages(starts, lookup).withColumnRenamed("url", "seed_url").withColumn("usable", _found())
+    seeds = attach_pages(starts, lookup).withColumnRenamed("url", "seed_url").withColumn("usable", found())
     usable_seeds = seeds.filter("usable")
     candidates = lookup.filter(F.col("reason").isNull() & url_path("url").rlike(LISTING_PATH)).select("page_id")
     elements = _parse(pages, candidates.union(usable_seeds.select("page_id")), "listing-elements")
     seed_el = elements.join(usable_seeds.select("page_id"), "page_id", "left_semi")
     pagers = pagination_links(seed_el, usable_seeds.select("page_id", "base_url"))
     pager_rows = pagers.join(usable_seeds.select("page_id", "run_id", "seed_url"), "page_id").filter(
-        _without_tail(F.col("url")) != _without_tail(F.col("seed_url"))
+        without_tail(F.col("url")) != without_tail(F.col("seed_url"))
     ).select("run_id", F.col("link_rank").alias("listing"), "url")
     seed_rows = usable_seeds.select("run_id", F.lit(0).alias("listing"), F.col("seed_url").alias("url"))
     wanted = seed_rows.unionByName(pager_rows)
-    listings = attach_pages(wanted, lookup).select("run_id", "listing", "url", "page_id", _found().alias("usable"))
+    listings = attach_pages(wanted, lookup).select("run_id", "listing", "url", "page_id", found().alias("usable"))
     listings = materialize(listings, "listings")
     used = elements.join(listings.filter("usable").select("page_id").distinct(), "page_id", "left_semi")
     return Listings(seeds.select("run_id", "seed_url", "page_id", "usable"), listings, used)
@@ -184,16 +187,22 @@ def page_records(pages: DataFrame, bodies: DataFrame, runs: DataFrame, rules: Da
     return records.select(F.col("page_id").alias("record_id"), "run_id", *kept, *schemas.RECORD_FIELDS.names), broken
 
 
+def all_page_records(runs: DataFrame, pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """One record per usable profile page of the whole fetch log."""
+    profiles = usable_pages(pages, "profile").select("page_id", "run_id", canonical_url("url").alias("source_url"))
+    return page_records(profiles, pages, runs, rules)[0]
+
+
 def extract(attempted: DataFrame, runs: DataFrame, pages: DataFrame, lookup: DataFrame, rules: DataFrame) -> Extraction:
     """Records of the attempted links' pages, and the links that yield none."""
     tried = materialize(attach_pages(attempted, lookup), "attempted")
     to_page = Window.partitionBy("page_id").orderBy("ord", "url")
-    usable = tried.filter(_found()).select("run_id", "ord", "url", "page_id", F.row_number().over(to_page).alias("link"))
+    usable = tried.filter(found()).select("run_id", "ord", "url", "page_id", F.row_number().over(to_page).alias("link"))
     first_links = usable.filter("link = 1").select("page_id", "run_id", "ord", F.col("url").alias("source_url"))
     records, broken = page_records(first_links, pages, runs, rules, "ord")
     records = materialize(records, "records")
     named = records.filter(F.col("company_name").isNotNull())
-    fetch_failed = tried.filter(~_found()).select(
+    fetch_failed = tried.filter(~found()).select(
         "run_id", "ord", "url", F.lit("fetch").alias("stage"), F.lit("fetch_failed").alias("reason"), "status", "error"
     )
     parse_failed = usable.join(broken, "page_id").select(
@@ -342,7 +351,8 @@ def write_exports(result: DirectoryResult, out_dir: str, runs_to_write: DataFram
 # Jobs over a tables folder ---------------------------------------------------------
 
 
-def _inputs(spark: SparkSession, tables_dir: str):
+def inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The crawl runs, the fetch log and the host rules."""
     return (
         tables.crawl_runs(spark, tables_dir),
         tables.fetched_pages(spark, tables_dir),
@@ -352,27 +362,27 @@ def _inputs(spark: SparkSession, tables_dir: str):
 
 def listing_page_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run, the listing pages to read: the seed, then its pager links, in order."""
-    runs, pages, _ = _inputs(spark, tables_dir)
+    runs, pages, _ = inputs(spark, tables_dir)
     lookup = materialize(page_lookup(pages), "page-lookup")
     return listing_pages(runs, pages, lookup).listings
 
 
 def profile_link_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run, ordered distinct profile links of its usable listing pages, before any limit."""
-    runs, pages, _ = _inputs(spark, tables_dir)
+    runs, pages, _ = inputs(spark, tables_dir)
     lookup = materialize(page_lookup(pages), "page-lookup")
     return link_frontier(listing_pages(runs, pages, lookup), runs)
 
 
 def limited_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run, the first ``max_rows`` profile links in frontier order."""
-    runs, pages, _ = _inputs(spark, tables_dir)
+    runs, pages, _ = inputs(spark, tables_dir)
     lookup = materialize(page_lookup(pages), "page-lookup")
     return limit_frontier(link_frontier(listing_pages(runs, pages, lookup), runs), runs)
 
 
 def _extraction(spark: SparkSession, tables_dir: str) -> Extraction:
-    runs, pages, rules = _inputs(spark, tables_dir)
+    runs, pages, rules = inputs(spark, tables_dir)
     lookup = materialize(page_lookup(pages), "page-lookup")
     limited = limit_frontier(link_frontier(listing_pages(runs, pages, lookup), runs), runs)
     return extract(limited, runs, pages, lookup, rules)
@@ -384,9 +394,7 @@ def profile_record_extraction(spark: SparkSession, tables_dir: str) -> DataFrame
     ``record_id`` is the page's id and ``source_url`` its canonical address. Refetched pages
     have a record each; the company name is NULL where the page gives none.
     """
-    runs, pages, rules = _inputs(spark, tables_dir)
-    profiles = usable_pages(pages, "profile").select("page_id", "run_id", canonical_url("url").alias("source_url"))
-    return page_records(profiles, pages, runs, rules)[0]
+    return all_page_records(*inputs(spark, tables_dir))
 
 
 def profile_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -396,19 +404,19 @@ def profile_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_counter_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: listings, links, attempted, parsed, failed, duplicates and exported."""
-    runs, pages, rules = _inputs(spark, tables_dir)
+    runs, pages, rules = inputs(spark, tables_dir)
     return build(spark, runs, pages, rules).counters.drop("status", "failure")
 
 
 def run_gates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run, 'ok' or 'failed' with the failing gate."""
-    runs, pages, rules = _inputs(spark, tables_dir)
+    runs, pages, rules = inputs(spark, tables_dir)
     return build(spark, runs, pages, rules).counters.select("run_id", "status", "failure")
 
 
 def run_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run, the eight report rows."""
-    runs, pages, rules = _inputs(spark, tables_dir)
+    runs, pages, rules = inputs(spark, tables_dir)
     return run_report(runs, build(spark, runs, pages, rules).counters)
 
 
@@ -417,7 +425,7 @@ def directory_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     Without ``out_dir`` an export of the same tables replaces the one before.
     """
-    runs, pages, rules = _inputs(spark, tables_dir)
+    runs, pages, rules = inputs(spark, tables_dir)
     result = build(spark, runs, pages, rules)
     write_exports(result, out_dir or stable_output_dir(spark, "directory_export", tables_dir))
     return flatten(result.exported)
@@ -457,5 +465,5 @@ def resumable_export(
 
 def resume_interrupted_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Finish (or start) a restartable export into ``out_dir`` and return all exported records."""
-    runs, pages, rules = _inputs(spark, tables_dir)
+    runs, pages, rules = inputs(spark, tables_dir)
     return resumable_export(spark, runs, pages, rules, out_dir or stable_output_dir(spark, "resumable_export", tables_dir))
