@@ -2,9 +2,11 @@
 
 A rule names a host, with all its subdomains, and the beginning of a path. Pages that no
 rule fits are judged by their host. Trust starts at hosts whose pages the rules mostly allow
-and follows links; distrust starts at hosts whose pages they mostly block and follows links
-backwards, to the hosts that send readers there. Both are personalised PageRanks. A host
-with more distrust than trust is blocked.
+and follows their links; distrust starts at hosts whose pages they mostly block and follows
+links backwards, to the hosts that send readers there. Both are personalised PageRanks, on the
+scale of one for a seed. A host takes distrust by the share of its own links that lead to
+distrusted hosts, so that a single bad link among many counts for little. A host is blocked if
+its distrust exceeds ``BLOCKED_FROM`` and its trust.
 """
 
 from __future__ import annotations
@@ -22,8 +24,9 @@ RULES = (
     ("net/fr/", "block"),
 )
 FOLLOWED = 0.85
-STEPS = 10
-STORED_EVERY = 5
+# Scores are final when no host's score changes by more in a step.
+TOLERANCE = 1e-4
+BLOCKED_FROM = 0.3
 LINK = r"""(?i)\shref\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -52,21 +55,23 @@ def host_scores(hosts: DataFrame, links: DataFrame) -> DataFrame:
     ``hosts`` has ``host``, ``allowed`` and ``blocked`` (shares of its pages); ``links`` has
     ``source``, ``target`` and ``links``. Hosts that no score reaches have no row.
     """
-    both = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "links").union(
-        links.select(F.lit("distrust"), "target", "source", "links")
+    ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "source", "links").union(
+        links.select(F.lit("distrust"), "target", "source", "source", "links")
     )
-    out = both.groupBy("kind", "host").agg(F.sum("links").alias("all"))
-    edges = stored(both.join(out, ["kind", "host"]).select("kind", "host", "to", (F.col("links") / F.col("all")).alias("share")), "host-links")
-    seeds = hosts.where("allowed > 0.5").select(F.lit("trust").alias("kind"), "host").union(hosts.where("blocked > 0.5").select(F.lit("distrust"), "host"))
-    count = seeds.groupBy("kind").agg(F.count("*").alias("seeds"))
-    seeds = stored(seeds.join(count, "kind").select("kind", "host", (1 / F.col("seeds")).alias("score")), "seeds")
-    jump = seeds.withColumn("score", F.col("score") * (1 - FOLLOWED))
-    scores = seeds
-    for step in range(1, STEPS + 1):
-        moved = scores.join(edges, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * FOLLOWED).alias("score"))
-        scores = jump.union(moved).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % STORED_EVERY == 0:
-            scores = stored(scores, "host-scores")
+    out = links.groupBy("source").agg(F.sum("links").alias("all"))
+    edges = stored(ways.join(out, "source").select("kind", "host", "to", (F.col("links") / F.col("all")).alias("share")), "host-links")
+    moved = stored(
+        hosts.where("allowed > 0.5").select(F.lit("trust").alias("kind"), "host", F.lit(1.0).alias("score")).union(
+            hosts.where("blocked > 0.5").select(F.lit("distrust"), "host", F.lit(1.0))
+        ),
+        "seeds",
+    )
+    # What a step moves on shrinks by FOLLOWED; the scores are the sum of all steps.
+    scores = moved
+    while (moved.agg(F.max("score")).first()[0] or 0) > TOLERANCE:
+        passed = moved.join(edges, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * FOLLOWED).alias("score"))
+        moved = stored(passed.groupBy("kind", "host").agg(F.sum("score").alias("score")), "moved-scores")
+        scores = stored(scores.union(moved).groupBy("kind", "host").agg(F.sum("score").alias("score")), "host-scores")
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
 
@@ -90,7 +95,7 @@ def with_verdict(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, u
         .groupBy("source", "target")
         .agg(F.count("*").alias("links"))
     )
-    distrusted = stored(host_scores(hosts, links).where("distrust > trust").select(F.col("host").alias("_host")), "distrusted-hosts")
+    distrusted = stored(host_scores(hosts, links).where(F.col("distrust") > F.greatest("trust", F.lit(BLOCKED_FROM))).select(F.col("host").alias("_host")), "distrusted-hosts")
     judged = parted.join(distrusted, F.col("host") == F.col("_host"), "left")
     by_host = F.when(F.col("_host").isNotNull(), "block").otherwise("allow")
     return judged.withColumn("rule", F.col("_fit.rule")).withColumn("verdict", F.coalesce(F.col("_fit.verdict"), by_host)).drop("_fit", "_host")
