@@ -1,8 +1,6 @@
-"""The Arrow-batched Python helpers that Spark has no built-in for.
+"""HTML5 character references, which Spark has no built-in for, decoded on Arrow batches.
 
-Spark has no HTML5 character-reference decoder and no full Unicode case folding (its
-``lower``/``upper`` map one character to one character, so 'ß' never becomes 'ss'), so
-those two run here, on whole Arrow batches. The module is pickled by value so executors need not install the package.
+The module is pickled by value, so executors need not install the package.
 """
 
 from __future__ import annotations
@@ -34,15 +32,3 @@ def decode_entities(col: Column) -> Column:
     are restored by the ``coalesce``, so the Arrow transfer stays small.
     """
     return F.coalesce(_unescape(F.when(col.contains("&"), col)), col)
-
-
-def _casefold_batch(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: v.casefold() if isinstance(v, str) else None)
-
-
-_casefold = pandas_udf(_casefold_batch, StringType())
-
-
-def full_case_fold(col: Column) -> Column:
-    """Full Unicode case folding (``str.casefold``); ASCII-only values stay in the JVM."""
-    return F.coalesce(_casefold(F.when(col.rlike(r"[^\x00-\x7f]"), col)), F.lower(col))

@@ -5,16 +5,19 @@ Java regular expressions differ from Python's in a few places that matter here:
 * ``(?U)\\s`` (Unicode white space) misses U+001C..U+001F, which Python's ``str.isspace``
   counts as white space, so the class below adds them.
 * ``\\w`` is ASCII-only in Java; letters and digits of any script are ``\\p{L}\\p{N}``.
-* ``lower`` is not case folding: it maps one character to one character, so full folding
-  ('ß' to 'ss', final sigma to sigma) uses Python's ``str.casefold`` on non-ASCII values.
+* ``lower`` is not case folding ('ß' to 'ss', final sigma to sigma), so values beyond ASCII
+  go through a table of all characters that folding changes.
 """
 
 from __future__ import annotations
 
+import sys
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dirloom.functions.pyudf import decode_entities, full_case_fold
+from dirloom.functions.pyudf import decode_entities
 
 # Characters Python treats as white space: Unicode White_Space plus U+001C..U+001F.
 WHITE_SPACE = r"\s\x{1c}-\x{1f}"
@@ -49,9 +52,27 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | c.rlike(ONLY_WHITE_SPACE)
 
 
+@cache
+def foldings() -> dict[str, str]:
+    """Every character that full case folding changes, and what it becomes."""
+    characters = map(chr, range(sys.maxunicode + 1))
+    return {c: c.casefold() for c in characters if c.casefold() != c}
+
+
 def case_fold(c: Column | str) -> Column:
-    """Full Unicode case folding, as Python's ``str.casefold``."""
-    return full_case_fold(col_of(c))
+    """Full Unicode case folding, as Python's ``str.casefold``, without leaving the JVM."""
+    c = col_of(c)
+    single = {old: new for old, new in foldings().items() if len(new) == 1}
+    longer = {old: new for old, new in foldings().items() if len(new) > 1}
+    folded = F.translate(c, "".join(single), "".join(single.values()))
+    # Few texts hold a character that becomes several; only those are searched for each.
+    pairs = F.array(*(F.struct(F.lit(old).alias("old"), F.lit(new).alias("new")) for old, new in longer.items()))
+    spelled_out = F.aggregate(pairs, folded, lambda text, pair: F.replace(text, pair["old"], pair["new"]))
+    return (
+        F.when(~c.rlike(r"[^\x00-\x7f]"), F.lower(c))
+        .when(c.rlike(f"[{''.join(longer)}]"), spelled_out)
+        .otherwise(folded)
+    )
 
 
 def name_key(c: Column | str) -> Column:

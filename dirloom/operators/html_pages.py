@@ -33,8 +33,9 @@ from dirloom.functions.html_tokens import CHUNK, elements_from_batches
 from dirloom.functions.text import collapse_white_space
 from dirloom.operators.fetch_log import fetch_reason, page_kind
 from dirloom.functions.text import strip_white_space
-from dirloom.session import checkpoint_dir, element_buckets
+from dirloom.session import element_buckets
 from dirloom.sources import tables
+from dirloom.sources.stages import finished
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
@@ -53,53 +54,20 @@ def element_table(pages: DataFrame, name: str) -> DataFrame:
     table has buckets (the same hash the bucketed writer uses), so each parsing task holds
     exactly one bucket and writes one file. This is the only shuffle of the HTML; reading
     the table back, Spark knows it is partitioned by ``page_id`` and plans the per-page
-    joins, aggregates and windows of the extraction jobs without exchanges. The table
-    lives in the shared checkpoint folder, so a lost executor re-reads files.
+    joins, aggregates and windows of the extraction jobs without exchanges. The table is a
+    finished stage: a later job over the same pages reads it and parses nothing.
     """
     spark = pages.sparkSession
     bodies = pages.select("page_id", "html").filter(F.col("html").isNotNull())
     buckets = element_buckets(spark)
-    bodies = bodies.repartition(buckets, "page_id")
-    elements = bodies.mapInArrow(elements_from_batches, schemas.ELEMENTS)
-    token = uuid.uuid4().hex
-    table = f"dirloom_{name.replace('-', '_')}_{token}"
-    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{token}"
-    elements.write.bucketBy(buckets, "page_id").option("compression", "zstd").option("path", path).saveAsTable(table)
-    _REGISTERED.append(table)
-    return spark.table(table)
 
+    def write(path: str) -> str:
+        table = f"dirloom_{name.replace('-', '_')}_{uuid.uuid4().hex}"
+        elements = bodies.repartition(buckets, "page_id").mapInArrow(elements_from_batches, schemas.ELEMENTS)
+        elements.write.bucketBy(buckets, "page_id").option("compression", "zstd").option("path", path).saveAsTable(table)
+        return table
 
-# Element tables this process registered in the session catalog.
-_REGISTERED: list[str] = []
-
-
-def release_element_tables(spark: SparkSession) -> list[str]:
-    """Unregister the element tables this process created; returns their names.
-
-    Call it when the jobs that read them are finished (on a shared metastore, so the
-    catalog does not collect them). Only the catalog entries go: the tables are external,
-    so their files stay in the checkpoint folder, and DataFrames read from them must not
-    be used afterwards.
-    """
-    released = []
-    while _REGISTERED:
-        table = _REGISTERED.pop()
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        released.append(table)
-    return released
-
-
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder in the shared checkpoint folder and read it back.
-
-    Used where one expensive intermediate (the element table) feeds many branches: it is
-    computed once, its lineage is cut, and a lost executor re-reads files instead of
-    re-parsing pages.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.parquet(path)
+    return finished(bodies, name, write, (buckets,))
 
 
 def attr(name: str) -> Column:

@@ -35,7 +35,7 @@ from dirloom.functions.text import utc_iso_seconds
 from dirloom.functions.urls import canonical_url, url_path
 from dirloom.operators.dedup import first_wins
 from dirloom.operators.fetch_log import LISTING_PATH, fetch_reason, run_rejections
-from dirloom.operators.html_pages import element_table, materialize, usable_pages
+from dirloom.operators.html_pages import element_table, usable_pages
 from dirloom.operators.listings import pagination_links, profile_links
 from dirloom.operators.profiles import extract_records
 from dirloom.operators.records import flatten
@@ -43,6 +43,7 @@ from dirloom.session import stable_output_dir
 from dirloom.sources import tables
 from dirloom.sources.csv_export import write_csv_per_group
 from dirloom.sources.snapshots import read_latest, write_snapshot
+from dirloom.sources.stages import materialize
 
 LISTING_SHIFT = 2**32
 

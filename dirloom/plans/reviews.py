@@ -21,10 +21,11 @@ from dirloom.functions.contacts import phone_key
 from dirloom.functions.text import name_key
 from dirloom.functions.urls import canonical_url, url_path
 from dirloom.operators.fetch_log import fetch_reason, run_rejections
-from dirloom.operators.html_pages import materialize, usable_pages
+from dirloom.operators.html_pages import usable_pages
 from dirloom.operators.records import flatten
 from dirloom.plans import directory
 from dirloom.sources import tables
+from dirloom.sources.stages import materialize
 
 COMPARED = [name for name in schemas.RECORD_FIELDS.names if name not in {"source_url", "scraped_at"}]
 

@@ -26,6 +26,8 @@ stops; pass another trigger for a continuously running job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,7 @@ from dirloom.operators.profiles import extract_records
 from dirloom.session import fresh_output_dir
 from dirloom.sources import tables
 from dirloom.sources.snapshots import committed_versions, read_latest, upsert_batch, write_version
+from dirloom.sources.stages import release
 
 
 def fetch_log_stream(
@@ -142,6 +145,7 @@ def _versions(spark: SparkSession, table: str) -> set[int]:
 def profile_record_stream(stream: DataFrame, runs: DataFrame, rules: DataFrame, state_dir: str, trigger: dict | None = None):
     """Start the profile record job; records keyed by (run_id, source_url) in ``<state_dir>/table``."""
     table = f"{state_dir}/table"
+    stage = f"stream-profile-elements-{uuid.uuid4().hex}"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -151,7 +155,7 @@ def profile_record_stream(stream: DataFrame, runs: DataFrame, rules: DataFrame,
         pages = usable_pages(batch, "profile").select(
             "page_id", "run_id", "fetched_at", canonical_url("url").alias("source_url"), "html"
         ).filter(F.col("source_url").isNotNull())
-        elements = element_table(pages, "stream-profile-elements").filter(F.col("error").isNull())
+        elements = element_table(pages, stage).filter(F.col("error").isNull())
         fields = extract_records(pages.select("page_id", "source_url"), elements, rules)
         records = pages.select("page_id", "run_id", "fetched_at", "source_url").join(fields, "page_id").join(
             runs.select("run_id", F.col("as_of").alias("scraped_at")), "run_id"
@@ -162,6 +166,7 @@ def profile_record_stream(stream: DataFrame, runs: DataFrame, rules: DataFrame,
             F.max(F.struct("fetched_at", "page_id", *[c for c in records.columns if c not in {"fetched_at", "page_id", "run_id", "source_url"}])).alias("r")
         ).select("run_id", "source_url", "r.*")
         write_version(latest, table, version)
+        release(spark, stage)
 
     sink = stream.writeStream.foreachBatch(merge)
     return _run(sink, f"{state_dir}/checkpoint", trigger).start()

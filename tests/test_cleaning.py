@@ -71,6 +71,13 @@ def test_name_keys(spark):
     assert one(spark, case_fold("v"), "և")[0] == "եւ"
 
 
+def test_case_folding_of_every_character(spark):
+    """One text per block of 256 characters, and each character that becomes several by itself."""
+    blocks = ["".join(map(chr, range(n, n + 256))) for n in range(0, 0x110000, 256) if not 0xD800 <= n < 0xE000]
+    texts = blocks + [f"Aß{c}" for block in blocks for c in block if len(c.casefold()) > 1]
+    assert one(spark, case_fold("v"), *texts) == [text.casefold() for text in texts]
+
+
 def test_external_links_split(spark):
     rows = [
         (1, 0, "url", "https://m.facebook.com/x", "https://d.example/"),

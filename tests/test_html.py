@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dirloom.functions.html_tokens import SCHEMA, page_elements as tokenize
 from dirloom.operators import html_pages, listings, profiles
+from dirloom.sources import stages
 
 BASE = "https://dir.example"
 
@@ -207,7 +208,7 @@ def test_released_element_tables_leave_the_catalog_but_keep_their_files(spark):
     pages = spark.createDataFrame([(1, "<p>x</p>")], "page_id bigint, html string")
     el = html_pages.element_table(pages, "test-release")
     files = el.inputFiles()
-    released = html_pages.release_element_tables(spark)
+    released = stages.release(spark, "test-release")
     assert any(name.startswith("dirloom_test_release_") for name in released)
     remaining = {t.name for t in spark.catalog.listTables()}
     assert not remaining & set(released)
