@@ -92,7 +92,8 @@ def packed_slice(texts: list[bytes], ids: list[int], buckets: int, size: int) ->
         owner = words.text[low]
         start = first_word(words, low)
         yield int(checks[0] % buckets), None, 0, keys[owner], checks[owner], start, start + (high - low) + size - 1
-    least = least_of(words.window_hashes(MINIMISER_WORDS), size - MINIMISER_WORDS + 1)[at]
+    gram = min(MINIMISER_WORDS, size)
+    least = least_of(words.window_hashes(gram), size - gram + 1)[at]
     sent = np.zeros(len(at), bool)
     sent[np.unique(numbers, return_index=True)[1]] = True
     at, least, known = at[sent], least[sent], known[sent]

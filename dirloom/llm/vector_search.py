@@ -45,7 +45,7 @@ class ImpactIndex:
         segments, dimensions = np.unravel_index(order, impacts.shape)
         # What each dimension can still add: its next segment in the query's direction.
         rest = impacts.max(0)
-        scores = np.zeros(len(self.ids), np.int64)
+        scores = np.zeros(len(self.ids), self.vectors.dtype)
         own = self.ids == own_id
         members = np.flatnonzero(~own)
         check = max(1, len(order) // 8)
@@ -73,13 +73,25 @@ def padded(column: pa.ChunkedArray, width: int) -> np.ndarray:
     return out
 
 
+def safe_dtype(*sides: np.ndarray) -> type:
+    """64-bit integers if no sum of products can leave their range, else Python's integers."""
+    highest = [max(int(side.max(initial=0)), -int(side.min(initial=0))) for side in sides]
+    return np.int64 if 4 * sides[0].shape[1] * highest[0] * highest[1] < 2**63 else object
+
+
+def sort_key(score: int) -> bytes:
+    """Bytes that sort as the scores do, however large they are."""
+    return (int(score) + 2**190).to_bytes(24, "big")
+
+
 def nearest(queries: DataFrame, candidates: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The k rows of ``candidates`` with the highest inner product for each of ``queries``.
 
     Both have ``vec_id`` (long, not null) and ``vector`` (array of long). A candidate with the
     query's id is its own row and left out. Shorter vectors count as padded with zeros.
     Repeated rows count once, on either side. If one id has different vectors, they share its
-    k ranks as a query, and take a rank each as candidates.
+    k ranks as a query, and take a rank each as candidates. Ranks are exact for components of
+    any size; a score beyond the range of long is returned as the end of that range.
     Columns: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``. Blocks of queries meet
     blocks of candidates, each pair in a task of its own.
     """
@@ -91,19 +103,23 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = NEIGHBOURS) -> D
     held = candidates.select("vec_id", "vector", number(blocks[1]).alias("block")).withColumn("query_block", every(blocks[0]))
 
     def search(wanted: pa.Table, given: pa.Table) -> pa.Table:
-        found = [np.empty((0, 3), np.int64)]
+        found = {"query_id": [], "vec_id": [], "score": [], "key": []}
         if wanted.num_rows and given.num_rows:
             width = max(max(map(len, side.column("vector"))) for side in (wanted, given))
-            index = ImpactIndex(given.column("vec_id").to_numpy(), padded(given.column("vector"), width))
-            for query_id, query in zip(wanted.column("vec_id").to_pylist(), padded(wanted.column("vector"), width)):
+            asking, asked_for = padded(wanted.column("vector"), width), padded(given.column("vector"), width)
+            dtype = safe_dtype(asking, asked_for)
+            index = ImpactIndex(given.column("vec_id").to_numpy(), asked_for.astype(dtype))
+            for query_id, query in zip(wanted.column("vec_id").to_pylist(), asking.astype(dtype)):
                 ids, scores = index.search(query, query_id, k)
-                found.append(np.column_stack((np.full(len(ids), query_id), ids, scores)))
-        rows = np.concatenate(found)
-        return pa.table({name: rows[:, n] for n, name in enumerate(("query_id", "vec_id", "score"))})
+                found["query_id"] += [query_id] * len(ids)
+                found["vec_id"] += ids.tolist()
+                found["score"] += [min(max(score, -(2**63)), 2**63 - 1) for score in scores.tolist()]
+                found["key"] += map(sort_key, scores.tolist())
+        return pa.table({name: pa.array(values, pa.binary() if name == "key" else pa.int64()) for name, values in found.items()})
 
     key = ["query_block", "block"]
-    best = asked.groupBy(*key).cogroup(held.groupBy(*key)).applyInArrow(search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = asked.groupBy(*key).cogroup(held.groupBy(*key)).applyInArrow(search, "query_id long, vec_id long, score long, key binary")
+    order = Window.partitionBy("query_id").orderBy(F.desc("key"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
