@@ -6,17 +6,13 @@ table, and a failed write leaves the previous version current. A version counts
 Spark has committed it (its ``_SUCCESS`` marker exists); an attempt that died half-way
 is ignored. Folder listing goes through the Hadoop file system of the session, so the
 same code works on HDFS or object stores.
-
-Streams upsert through :func:`upsert_batch`: the micro-batch id fixes the version
-number, so a batch replayed after a restart finds its version committed and is skipped.
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "version="
 
@@ -27,8 +23,8 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> dict[int, str]:
-    """Committed version number -> its folder."""
+def committed_versions(spark: SparkSession, table_dir: str, after: int = 0) -> dict[int, str]:
+    """Committed version number -> its folder, for versions later than ``after``."""
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
         return {}
@@ -39,11 +35,16 @@ def committed_versions(spark: SparkSession, table_dir: str) -> dict[int, str]:
         if not (status.isDirectory() and name.startswith(_PREFIX)):
             continue
         number = name[len(_PREFIX):].split("-", 1)[0]
-        if number.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if number.isdigit() and int(number) > after and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             found.setdefault(int(number), status.getPath().toString())
     return found
 
 
+def stored_bytes(spark: SparkSession, folders: list[str]) -> int:
+    """Size of all files in the folders."""
+    return sum(fs.getContentSummary(path).getLength() for fs, path in (_fs(spark, folder) for folder in folders))
+
+
 def write_version(df: DataFrame, table_dir: str, version: int) -> str:
     """Write ``df`` as the given version in a fresh attempt folder."""
     path = f"{table_dir.rstrip('/')}/{_PREFIX}{version:012d}-{uuid.uuid4().hex[:12]}"
@@ -65,29 +66,3 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     if not versions:
         return None
     return spark.read.parquet(versions[max(versions)])
-
-
-def _same_key(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-def upsert_batch(batch: DataFrame, batch_id: int, table_dir: str, keys: list[str]) -> None:
-    """Replace the rows of ``keys`` present in ``batch`` and keep all others.
-
-    ``batch`` holds complete new values for its keys (as a stateful aggregation in update
-    mode emits them). The result becomes version ``batch_id + 1``; if that version is
-    already committed (a replay after a restart) nothing is written.
-    """
-    spark = batch.sparkSession
-    version = batch_id + 1
-    versions = committed_versions(spark, table_dir)
-    if version in versions:
-        return
-    earlier = [v for v in versions if v < version]
-    if earlier:
-        previous = spark.read.parquet(versions[max(earlier)])
-        kept = previous.join(batch.select(*keys), _same_key(previous, batch, keys), "left_anti")
-        merged = kept.unionByName(batch.select(*previous.columns))
-    else:
-        merged = batch
-    write_version(merged, table_dir, version)

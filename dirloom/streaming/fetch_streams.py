@@ -6,8 +6,8 @@ table:
 
 * ``first_fetch_stream``: one row per (run, address) with its first fetch -- the batch
   ``page_snapshot_scan`` kept current. A stateful aggregation (update mode) emits the
-  complete new value of every changed key, and ``foreachBatch`` upserts those rows into
-  a versioned table. There is no watermark: a fetch that arrives days late still lands,
+  complete new value of every changed key, and ``foreachBatch`` adds those rows to the
+  table; rows that did not change are not written again. There is no watermark: a fetch that arrives days late still lands,
   and the state holds exactly one row per result row.
 * ``hourly_counts_stream``: fetches, usable and failed per (run, UTC hour) of fetch
   time, upserted the same way; late rows update their own hour.
@@ -38,9 +38,16 @@ from dirloom.operators.html_pages import element_table, usable_pages
 from dirloom.operators.profiles import extract_records
 from dirloom.session import fresh_output_dir
 from dirloom.sources import tables
-from dirloom.sources.snapshots import committed_versions, read_latest, upsert_batch, write_version
+from dirloom.sources.changes import current_rows, has_batch, upsert_batch
 from dirloom.sources.stages import release
 
+# What identifies a row in the tables that the streams keep.
+ADDRESS_KEY = ("run_id", "address")
+HOUR_KEY = ("run_id", "hour")
+PROFILE_KEY = ("run_id", "source_url")
+# Of several records of a profile, that of the latest fetch counts.
+NEWEST_FETCH = ("fetched_at", "page_id")
+
 
 def fetch_log_stream(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
@@ -78,7 +85,7 @@ def first_fetch_stream(stream: DataFrame, state_dir: str, trigger: dict | None =
     )
     table = f"{state_dir}/table"
     sink = agg.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: upsert_batch(batch, batch_id, table, ["run_id", "address"])
+        lambda batch, batch_id: upsert_batch(batch, batch_id, table, ADDRESS_KEY)
     )
     return _run(sink, f"{state_dir}/checkpoint", trigger).start()
 
@@ -93,7 +100,7 @@ def hourly_counts_stream(stream: DataFrame, state_dir: str, trigger: dict | None
     ).withColumn("failed", F.col("fetches") - F.col("usable"))
     table = f"{state_dir}/table"
     sink = agg.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: upsert_batch(batch, batch_id, table, ["run_id", "hour"])
+        lambda batch, batch_id: upsert_batch(batch, batch_id, table, HOUR_KEY)
     )
     return _run(sink, f"{state_dir}/checkpoint", trigger).start()
 
@@ -108,7 +115,7 @@ def quarantine_stream(stream: DataFrame, state_dir: str, trigger: dict | None =
 
 
 def run_progress_stream(stream: DataFrame, state_dir: str, trigger: dict | None = None):
-    """Start the run progress job; the per-run table is ``<state_dir>/table``."""
+    """Start the run progress job; :func:`run_progress` reads its table ``<state_dir>/table``."""
     rows = stream.select(
         "run_id",
         F.when(F.col("url").isNotNull(), strip_fragment("url")).alias("address"),
@@ -118,28 +125,24 @@ def run_progress_stream(stream: DataFrame, state_dir: str, trigger: dict | None
     per_address = rows.groupBy("run_id", "address").agg(
         F.count(F.lit(1)).alias("fetches"), F.count_if("ok").alias("usable"), F.max("fetched_at").alias("last_fetch")
     )
-    addresses = f"{state_dir}/addresses"
     table = f"{state_dir}/table"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, addresses, ["run_id", "address"])
-        spark = batch.sparkSession
-        current = read_latest(spark, addresses)
-        progress = current.groupBy("run_id").agg(
-            F.sum("fetches").cast("long").alias("fetches"),
-            F.sum("usable").cast("long").alias("usable"),
-            F.count("address").alias("distinct_addresses"),
-            F.max("last_fetch").alias("last_fetch"),
-        )
-        if batch_id + 1 not in _versions(spark, table):
-            write_version(progress, table, batch_id + 1)
-
-    sink = per_address.writeStream.outputMode("update").foreachBatch(merge)
+    sink = per_address.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: upsert_batch(batch, batch_id, table, ADDRESS_KEY)
+    )
     return _run(sink, f"{state_dir}/checkpoint", trigger).start()
 
 
-def _versions(spark: SparkSession, table: str) -> set[int]:
-    return set(committed_versions(spark, table))
+def run_progress(spark: SparkSession, table: str) -> DataFrame | None:
+    """Progress of every run so far, from the table of the run progress job."""
+    addresses = current_rows(spark, table, ADDRESS_KEY)
+    if addresses is None:
+        return None
+    return addresses.groupBy("run_id").agg(
+        F.sum("fetches").cast("long").alias("fetches"),
+        F.sum("usable").cast("long").alias("usable"),
+        F.count("address").alias("distinct_addresses"),
+        F.max("last_fetch").alias("last_fetch"),
+    )
 
 
 def profile_record_stream(stream: DataFrame, runs: DataFrame, rules: DataFrame, state_dir: str, trigger: dict | None = None):
@@ -149,8 +152,7 @@ def profile_record_stream(stream: DataFrame, runs: DataFrame, rules: DataFrame,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version = batch_id + 1
-        if version in _versions(spark, table):
+        if has_batch(spark, table, batch_id):
             return
         pages = usable_pages(batch, "profile").select(
             "page_id", "run_id", "fetched_at", canonical_url("url").alias("source_url"), "html"
@@ -160,12 +162,7 @@ def profile_record_stream(stream: DataFrame, runs: DataFrame, rules: DataFrame,
         records = pages.select("page_id", "run_id", "fetched_at", "source_url").join(fields, "page_id").join(
             runs.select("run_id", F.col("as_of").alias("scraped_at")), "run_id"
         ).filter(F.col("company_name").isNotNull())
-        previous = read_latest(spark, table)
-        combined = records if previous is None else previous.unionByName(records)
-        latest = combined.groupBy("run_id", "source_url").agg(
-            F.max(F.struct("fetched_at", "page_id", *[c for c in records.columns if c not in {"fetched_at", "page_id", "run_id", "source_url"}])).alias("r")
-        ).select("run_id", "source_url", "r.*")
-        write_version(latest, table, version)
+        upsert_batch(records, batch_id, table, PROFILE_KEY, NEWEST_FETCH)
         release(spark, stage)
 
     sink = stream.writeStream.foreachBatch(merge)
@@ -175,45 +172,46 @@ def profile_record_stream(stream: DataFrame, runs: DataFrame, rules: DataFrame,
 # Jobs over a tables folder ---------------------------------------------------------
 
 
-def _drain(spark: SparkSession, tables_dir: str, name: str, start, read=None) -> DataFrame:
-    """Run a stream over the tables folder's fetch log to the end and read its table."""
+def _drain(spark: SparkSession, tables_dir: str, name: str, start) -> str:
+    """Run a stream over the tables folder's fetch log to the end; its table's folder."""
     state = fresh_output_dir(spark, name)
     stream = fetch_log_stream(spark, tables_dir, file_glob="fetched_pages.parquet")
     start(stream, state).awaitTermination()
-    return (read or (lambda folder: read_latest(spark, folder)))(f"{state}/table")
+    return f"{state}/table"
 
 
 def stream_first_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the fetch log through the first-fetch stream and return its table."""
-    return _drain(spark, tables_dir, "stream_first_fetch", first_fetch_stream).select(
+    table = _drain(spark, tables_dir, "stream_first_fetch", first_fetch_stream)
+    return current_rows(spark, table, ADDRESS_KEY).select(
         "run_id", "address", "page_id", "fetched_at", "fetch_count", "usable", "reason"
     )
 
 
 def stream_hourly_fetch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the fetch log through the hourly counts stream and return its table."""
-    return _drain(spark, tables_dir, "stream_hourly_fetch_counts", hourly_counts_stream).select(
-        "run_id", "hour", "fetches", "usable", "failed"
-    )
+    table = _drain(spark, tables_dir, "stream_hourly_fetch_counts", hourly_counts_stream)
+    return current_rows(spark, table, HOUR_KEY).select("run_id", "hour", "fetches", "usable", "failed")
 
 
 def stream_fetch_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the fetch log through the quarantine stream and return the appended rows."""
-    return _drain(spark, tables_dir, "stream_fetch_quarantine", quarantine_stream, spark.read.parquet)
+    return spark.read.parquet(_drain(spark, tables_dir, "stream_fetch_quarantine", quarantine_stream))
 
 
 def stream_run_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the fetch log through the run progress stream and return the run table."""
-    return _drain(spark, tables_dir, "stream_run_progress", run_progress_stream)
+    return run_progress(spark, _drain(spark, tables_dir, "stream_run_progress", run_progress_stream))
 
 
 def stream_profile_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the fetch log through the profile record stream and return its records."""
     runs = tables.crawl_runs(spark, tables_dir)
     rules = tables.host_rules(spark, tables_dir)
-    return _drain(
+    table = _drain(
         spark,
         tables_dir,
         "stream_profile_records",
         lambda stream, state: profile_record_stream(stream, runs, rules, state),
     )
+    return current_rows(spark, table, PROFILE_KEY, NEWEST_FETCH)

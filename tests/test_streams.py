@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dirloom.operators.fetch_log import fetch_reason, page_snapshot_scan
 from dirloom.plans.directory import profile_record_extraction
 from dirloom.sources import tables
-from dirloom.sources.snapshots import read_latest
+from dirloom.sources.changes import current_rows
 from dirloom.streaming import fetch_streams as streams
 
 
@@ -34,14 +34,14 @@ def rows(df, *columns):
 
 def test_first_fetches(spark, sf001, drain):
     columns = ["run_id", "address", "page_id", "fetch_count"]
-    got = read_latest(spark, drain(streams.first_fetch_stream))
+    got = current_rows(spark, drain(streams.first_fetch_stream), streams.ADDRESS_KEY)
     want = streams.stream_first_fetch(spark, sf001)
     assert rows(got, *columns, "usable", "reason") == rows(want, *columns, "usable", "reason")
     assert got.count() == page_snapshot_scan(spark, sf001).count()
 
 
 def test_hourly_counts(spark, sf001, drain):
-    got = read_latest(spark, drain(streams.hourly_counts_stream))
+    got = current_rows(spark, drain(streams.hourly_counts_stream), streams.HOUR_KEY)
     log = tables.fetched_pages(spark, sf001).withColumn("failed", fetch_reason().isNotNull())
     want = log.groupBy("run_id", F.date_trunc("hour", "fetched_at").alias("hour")).agg(F.count("*").alias("fetches"), F.count_if("failed").alias("failed"))
     assert rows(got, "run_id", "hour", "fetches", "failed") == rows(want, "run_id", "hour", "fetches", "failed")
@@ -54,7 +54,7 @@ def test_quarantine(spark, sf001, drain):
 
 
 def test_run_progress(spark, sf001, drain):
-    got = read_latest(spark, drain(streams.run_progress_stream))
+    got = streams.run_progress(spark, drain(streams.run_progress_stream))
     log = tables.fetched_pages(spark, sf001)
     want = log.groupBy("run_id").agg(F.count("*").alias("fetches"), F.count_if(fetch_reason().isNull()).alias("usable"), F.max("fetched_at").alias("last_fetch"))
     assert rows(got, "run_id", "fetches", "usable", "last_fetch") == rows(want, "run_id", "fetches", "usable", "last_fetch")
@@ -62,7 +62,8 @@ def test_run_progress(spark, sf001, drain):
 
 def test_profile_records(spark, sf001, drain):
     runs, rules = tables.crawl_runs(spark, sf001), tables.host_rules(spark, sf001)
-    got = read_latest(spark, drain(lambda stream, state: streams.profile_record_stream(stream, runs, rules, state)))
+    table = drain(lambda stream, state: streams.profile_record_stream(stream, runs, rules, state))
+    got = current_rows(spark, table, streams.PROFILE_KEY, streams.NEWEST_FETCH)
     fetched = tables.fetched_pages(spark, sf001).select(F.col("page_id").alias("record_id"), "fetched_at")
     named = profile_record_extraction(spark, sf001).where("company_name is not null").join(fetched, "record_id")
     fields = ["company_name", "phone_numbers", "websites", "last_updated"]
