@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -43,13 +45,28 @@ def crawl(spark):
 
 def test_crawl_becomes_records_quarantine_and_counters(spark, scratch_dir):
     result = directory.build(spark, *crawl(spark))
-    assert result.frontier.count() == 6
-    assert result.limited.count() == 5
+    links = [f"{SITE}/ru/companies/{link}" for link in ("one/1", "two/2", "again/3", "gone/4", "bare/5", "late/6")]
+    assert [r.url for r in result.frontier.orderBy("ord").collect()] == links
+    assert [r.url for r in result.limited.orderBy("ord").collect()] == links[:5]
     assert [r.company_name for r in result.exported.orderBy("ord").collect()] == ["One", "Two"]
     quarantine = {(r.url.split("/")[-2], r.reason, r.status, r.error) for r in result.extraction.quarantine.collect()}
     assert quarantine == {("gone", "fetch_failed", 404, "HTTP 404"), ("bare", "no_name", None, None)}
     status = {r.run_id: r.status for r in result.counters.collect()}
     assert status["r"] == "ok" and status["dead"] != "ok"
+    directory.write_exports(result, scratch_dir)
+    assert os.listdir(f"{scratch_dir}/summary").count("run=dead") == 0
+    (report,) = Path(scratch_dir, "summary", "run=r").glob("part-*.csv")
+    assert report.read_text("utf-8-sig").splitlines() == [
+        "Metric,Value",
+        f"Source Category URL,{SITE}/ru/yellow_pages/shops/1",
+        "Scrape Timestamp (UTC),2026-03-01T00:00:00+00:00",
+        "Configured Maximum Rows,5",
+        "Available Profile Links,6",
+        "Successful Rows,2",
+        "Failed Rows,2",
+        "Duplicate Count,1",
+        "Note,",
+    ]
 
 
 def test_two_links_to_one_page_give_one_record(spark):
