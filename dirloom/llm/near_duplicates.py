@@ -9,7 +9,7 @@ own transpose. It is never formed whole:
 2. Two similar documents must share one of the rarest n-grams of each (as many as may be
    missing, and one). Documents that share such an n-gram, directly or over others, form a
    cluster; all links lie inside clusters.
-3. A cluster is ordered by set size and cut into tiles. For every pair of tiles whose sizes
+3. A cluster is cut into tiles by set size. For every pair of tiles whose sizes
    allow the similarity, numpy multiplies the two blocks, column block by column block, and
    returns a spanning forest of the links it found, never all pairs.
 
@@ -31,6 +31,7 @@ from dirloom.operators.components import components, stored
 
 SHINGLE_WORDS = 5
 PERCENT = 80
+# A tile has about so many documents, and fewer than three times as many.
 TILE_ROWS = 512
 COLUMN_BLOCK = 4096
 # Small clusters are multiplied one after the other by this many groups per partition.
@@ -78,7 +79,10 @@ def numbered_sets(df: DataFrame, text: str, key: str, size: int) -> DataFrame:
 
 
 def shared_entries(df: DataFrame, text: str, size: int, percent: int) -> DataFrame:
-    """Per set, its n-grams that another set has too, if they are enough for a partner."""
+    """Per set, its n-grams that another set has too, if they are enough for a partner.
+
+    The rarest come first. ``rare`` tells how many of them a partner cannot all be without.
+    """
     buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,21 +124,24 @@ def shared_entries(df: DataFrame, text: str, size: int, percent: int) -> DataFra
         begins = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
         lengths = np.diff(np.append(begins, len(grams)))
         shared = np.repeat(np.minimum.reduceat(nodes, begins) != np.maximum.reduceat(nodes, begins), lengths)
+        # How common an n-gram is, in steps that fit a byte; all its entries are here.
+        levels = np.repeat((4 * np.log2(lengths)).astype(np.uint8), lengths)[shared]
         grams, nodes, sizes = grams[shared], nodes[shared], sizes[shared]
         order = np.lexsort((grams, nodes))
-        grams, nodes, sizes = grams[order], nodes[order], sizes[order]
+        grams, nodes, sizes, levels = grams[order], nodes[order], sizes[order], levels[order]
         new = np.append(True, (grams[1:] != grams[:-1]) | (nodes[1:] != nodes[:-1]))[: len(grams)]
-        grams, nodes, sizes = grams[new], nodes[new], sizes[new]
+        grams, nodes, sizes, levels = grams[new], nodes[new], sizes[new], levels[new]
         # Dealt by document next; one row carries all entries that go the same way.
         part = (nodes % buckets).astype(np.int32)
         order = np.argsort(part, kind="stable")
         parts, begins = np.unique(part[order], return_index=True)
-        packed = [[values[rows].tobytes() for rows in np.split(order, begins[1:])] if len(parts) else [] for values in (nodes, sizes, grams)]
-        return pa.table([pa.array(parts, pa.int32()), *(pa.array(column, pa.binary()) for column in packed)], ["part", "nodes", "sizes", "grams"])
+        packed = [[values[rows].tobytes() for rows in np.split(order, begins[1:])] if len(parts) else [] for values in (nodes, sizes, grams, levels)]
+        return pa.table([pa.array(parts, pa.int32()), *(pa.array(column, pa.binary()) for column in packed)], ["part", "nodes", "sizes", "grams", "levels"])
 
     def gather(table: pa.Table) -> pa.Table:
         nodes, sizes, grams = (np.concatenate([np.frombuffer(value.as_py(), np.int64) for value in table.column(name)]) for name in ("nodes", "sizes", "grams"))
-        order = np.argsort(nodes, kind="stable")
+        levels = np.concatenate([np.frombuffer(value.as_py(), np.uint8) for value in table.column("levels")])
+        order = np.lexsort((grams, levels, nodes))
         nodes, sizes, grams = nodes[order], sizes[order], grams[order]
         begins = np.flatnonzero(np.append(True, nodes[1:] != nodes[:-1]))
         shared = np.diff(np.append(begins, len(nodes)))
@@ -142,15 +149,16 @@ def shared_entries(df: DataFrame, text: str, size: int, percent: int) -> DataFra
         grams = grams[np.repeat(enough, shared)]
         bounds = np.append(0, np.cumsum(shared[enough]))
         lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams))
-        return pa.table({"node": nodes[begins][enough], "size": sizes[begins][enough], "grams": lists})
+        rare = shared + (-percent * sizes[begins] // 100) + 1
+        return pa.table({"node": nodes[begins][enough], "size": sizes[begins][enough], "rare": rare[enough].astype(np.int32), "grams": lists})
 
     return (
         df.select(F.col(text).alias("text"))
         .mapInArrow(deal, "bucket int, grams binary, steps binary, nodes binary, sizes binary")
         .groupBy("bucket")
-        .applyInArrow(keep_shared, "part int, nodes binary, sizes binary, grams binary")
+        .applyInArrow(keep_shared, "part int, nodes binary, sizes binary, grams binary, levels binary")
         .groupBy("part")
-        .applyInArrow(gather, "node long, size long, grams array<long>")
+        .applyInArrow(gather, "node long, size long, rare int, grams array<long>")
     )
 
 
@@ -202,23 +210,19 @@ def similar_groups(df: DataFrame, text: str = "text", key: str = "doc_id", size:
     one has none and links with nothing. ``key`` is an integer column; a null key stays a
     row and never names a group of others.
     """
-    least_overlap = F.ceil(F.col("size") * percent / 100)
     sets = stored(numbered_sets(df, text, key, size), "sets")
     candidates = stored(shared_entries(df, text, size, percent), "candidates")
-    # Among the candidates, n-grams that one of them alone has come first, then rare ones.
-    column = Window.partitionBy("gram")
-    entries = candidates.select("node", "size", F.explode("grams").alias("gram")).withColumn("count", F.count("*").over(column)).where("count > 1")
-    by_rarity = Window.partitionBy("node").orderBy("count", "gram")
-    prefixes = (
-        entries.withColumn("place", F.row_number().over(by_rarity))
-        .withColumn("held", F.count("*").over(Window.partitionBy("node")))
-        .where(F.col("place") <= F.col("held") - least_overlap + 1)
-    )
-    clusters = components(prefixes.withColumn("first", F.min("node").over(column)).select(F.col("node").alias("a"), F.col("first").alias("b")))
-    by_size = Window.partitionBy("root").orderBy("size", "node")
-    members = stored(
-        clusters.join(candidates, "node").withColumn("tile", F.floor((F.row_number().over(by_size) - 1) / TILE_ROWS).cast("int")), "members"
-    )
+    # Each of the rarest n-grams ties its documents to the least of them.
+    rarest = candidates.select("node", F.explode(F.slice("grams", F.lit(1), F.col("rare"))).alias("gram"))
+    least = rarest.groupBy("gram").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b <> last")
+    clusters = components(rarest.join(least, "gram").select(F.col("node").alias("a"), "b"))
+    # Only the sizes that occur are put in order; documents of one size are dealt by hash.
+    sized = clusters.join(candidates.select("node", "size"), "node")
+    smaller = Window.partitionBy("root").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
+    counts = sized.groupBy("root", "size").agg(F.count("*").alias("count")).withColumn("before", F.coalesce(F.sum("count").over(smaller), F.lit(0)))
+    dealt = F.floor(F.col("before") / TILE_ROWS) + F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / TILE_ROWS))
+    placed = sized.join(counts, ["root", "size"]).select("node", "root", dealt.cast("int").alias("tile"))
+    members = stored(placed.join(candidates.drop("rare"), "node"), "members")
     tiles = members.groupBy("root", "tile").agg(F.min("size").alias("low"), F.max("size").alias("high"))
     later = tiles.select("root", F.col("tile").alias("tile_2"), F.col("low").alias("low_2"))
     allowed = tiles.join(later, "root").where((F.col("tile_2") >= F.col("tile")) & (F.col("low_2") * percent <= F.col("high") * 100)).select("root", "tile", "tile_2")
