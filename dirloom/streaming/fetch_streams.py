@@ -175,7 +175,7 @@ def profile_record_stream(stream: DataFrame, runs: DataFrame, rules: DataFrame,
 def _drain(spark: SparkSession, tables_dir: str, name: str, start) -> str:
     """Run a stream over the tables folder's fetch log to the end; its table's folder."""
     state = fresh_output_dir(spark, name)
-    stream = fetch_log_stream(spark, tables_dir, file_glob="fetched_pages.parquet")
+    stream = fetch_log_stream(spark, *tables.stream_source(spark, tables_dir, "fetched_pages", schemas.FETCHED_PAGES))
     start(stream, state).awaitTermination()
     return f"{state}/table"
 

@@ -70,3 +70,23 @@ def test_profile_records(spark, sf001, drain):
     newest = named.groupBy("run_id", "source_url").agg(F.max(F.struct("fetched_at", "record_id", *fields)).alias("r")).select("run_id", "source_url", "r.*")
     assert rows(got, "run_id", "source_url", *fields) == rows(newest, "run_id", "source_url", *fields)
     assert not [table.name for table in spark.catalog.listTables() if "stream_profile" in table.name]
+
+
+@pytest.fixture(scope="module")
+def in_folders(spark, sf001, tmp_path_factory):
+    """The tables as folders of several files."""
+    folder = tmp_path_factory.mktemp("tables")
+    for name in ("fetched_pages", "crawl_runs", "host_rules"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.stream_fetch_quarantine,
+    ],
+)
+def test_log_in_several_files(spark, sf001, in_folders, job):
+    got, want = job(spark, in_folders), job(spark, sf001)
+    assert rows(got, *want.columns) == rows(want, *want.columns) != []
