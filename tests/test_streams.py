@@ -85,6 +85,7 @@ def in_folders(spark, sf001, tmp_path_factory):
     "job",
     [
         streams.stream_fetch_quarantine,
+        streams.stream_first_fetch,
     ],
 )
 def test_log_in_several_files(spark, sf001, in_folders, job):
