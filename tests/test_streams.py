@@ -87,6 +87,7 @@ def in_folders(spark, sf001, tmp_path_factory):
         streams.stream_fetch_quarantine,
         streams.stream_first_fetch,
         streams.stream_hourly_fetch_counts,
+        streams.stream_profile_records,
     ],
 )
 def test_log_in_several_files(spark, sf001, in_folders, job):
