@@ -88,6 +88,7 @@ def in_folders(spark, sf001, tmp_path_factory):
         streams.stream_first_fetch,
         streams.stream_hourly_fetch_counts,
         streams.stream_profile_records,
+        streams.stream_run_progress,
     ],
 )
 def test_log_in_several_files(spark, sf001, in_folders, job):
