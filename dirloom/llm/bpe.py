@@ -136,11 +136,13 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        chunked = [chunks(text) for text in texts]
-        new = set().union(*chunked) - self.chunk_ids.keys()
+        # Each distinct chunk is held once, however often it stands in the texts.
+        held: dict[str, str] = {}
+        chunked = [[held.setdefault(chunk, chunk) for chunk in chunks(text)] for text in texts]
+        new = held.keys() - self.chunk_ids.keys()
         if self.remembered > REMEMBERED_BYTES:
             self.forget()
-            new = set().union(*chunked)
+            new = held.keys()
         split = {chunk: [word.encode() for word in self.words.findall(chunk)] for chunk in new}
         packed = self.replay(list(set().union(*split.values())))
         for chunk, words in split.items():

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -218,3 +219,14 @@ def test_empty_tables(docs, scratch_dir):
     assert sharding.write_shards(none, f"{scratch_dir}/none").count() == 0
     assert fingerprints.with_next(none, "doc_id", "text").count() == 0
     assert licenses.license_findings(none).count() == 0
+
+
+def test_bpe_holds_repeated_words_once():
+    vocabulary = bpe.Vocabulary({bytes([byte]): byte for byte in range(256)} | {b"ab": 256})
+    texts = [" ".join(["ab", "c"] * 1000)] * 100
+    tracemalloc.start()
+    ids = vocabulary.encode(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert vocabulary.decode(ids[0]).decode() == texts[0]
+    assert peak < 8 << 20
