@@ -2,7 +2,8 @@
 
 ``page_elements`` runs the tokenizer once per page (``mapInArrow``) and yields one row per
 element: ``pos`` (pre-order index), ``end_pos`` (last descendant), ``parent_pos``, ``depth``,
-``tag``, attributes, ``classes``, and the element's place in the page's text.
+``tag``, attributes, ``classes``, and the places in the page's text of the element, its next
+sibling and the sibling that holds its value if it is a label.
 
 * **Ancestry** is a matter of positions: B is inside A if ``A.pos < B.pos <= A.end_pos``. A
   descendant selector such as ``.paging a`` is one running maximum over the page's elements
@@ -10,13 +11,13 @@ element: ``pos`` (pre-order index), ``end_pos`` (last descendant), ``parent_pos`
 * **Text** is stored once per page, on its first row. :func:`with_text` cuts out the texts of
   the elements that a job has selected (the subtree's text nodes, each stripped, joined by one
   space). ``head``, the first characters with single spaces, serves to find labels.
+* **Siblings** need no window: an element names the text of those that follow it.
 
 A page that cannot be tokenized yields a single row with ``error`` set, so one bad page
 never fails a job. Extraction jobs read the element table in many branches, so they take
 it written once (:func:`element_table`): pages are parsed once, the optimizer sees a plain
 scan instead of a Python operator under every branch, and because the table is bucketed
-by ``page_id`` every per-page step (scope, sibling windows, label matching, the per-page
-fold) runs where the rows lie, without shuffling the element table again.
+by ``page_id`` every per-page step (scope, label matching, the per-page fold) runs where the rows lie, without shuffling the element table again.
 """
 
 from __future__ import annotations
@@ -117,7 +118,7 @@ def label_key(c: Column | str = "head") -> Column:
     character whose full case folding differs from its lower case, so ``lower`` decides
     every match exactly as full folding would.
     """
-    return F.lower(F.regexp_replace(F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit("")), r":+$", ""))
+    return F.lower(F.rtrim(F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit("")), F.lit(":")))
 
 
 def usable_pages(pages: DataFrame, kind: str) -> DataFrame:
@@ -193,7 +194,8 @@ def page_element_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     at or beyond it (``depth`` counts them). Its text lies from ``text_start`` to ``text_end``
     in the page's text, whose pieces are ``page_text`` on the page's first row.
     """
-    return page_elements(tables.fetched_pages(spark, tables_dir))
+    elements = page_elements(tables.fetched_pages(spark, tables_dir))
+    return elements.drop("next_start", "next_end", "value_pos", "value_start", "value_end")
 
 
 def jsonld_object_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

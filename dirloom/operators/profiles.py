@@ -124,15 +124,11 @@ def heading_facts(elements: DataFrame) -> DataFrame:
 
 
 def _matched(elements: DataFrame) -> DataFrame:
-    """Add ``key``, ``m`` (field and label rank) and ``tier`` (0 exact, 1 prefix) to
-    label candidates; the three are NULL on other elements."""
-    labels = _label_map()
-    keyed = elements.withColumn("key", F.when(F.col("tag").isin(*LABEL_TAGS), label_key()))
-    exact = F.try_element_at(labels, F.col("key"))
-    prefix = F.when(F.col("key").contains(":"), F.try_element_at(labels, F.substring_index("key", ":", 1)))
-    return keyed.withColumns(
-        {"m": F.coalesce(exact, prefix), "tier": F.when(exact.isNotNull(), 0).when(prefix.isNotNull(), 1)}
-    )
+    """The label elements, with ``m`` (field and label rank) and ``tier`` (0 exact, 1 prefix)."""
+    # Labels hold no colon, so both kinds of match begin with the label up to the first one.
+    name = F.lower(F.substring_index("head", ":", 1))
+    found = elements.filter(F.col("tag").isin(*LABEL_TAGS) & name.isin(*_LABEL_FIELDS))
+    return found.withColumns({"m": F.try_element_at(_label_map(), name), "tier": F.when(label_key() == name, 0).otherwise(1)})
 
 
 def _best_tier(matched: DataFrame) -> DataFrame:
@@ -143,7 +139,7 @@ def _best_tier(matched: DataFrame) -> DataFrame:
 
 def label_matches(elements: DataFrame) -> DataFrame:
     """Label elements per page and field: exact matches, else prefix matches ``label:…``."""
-    matched = _matched(elements.select("page_id", "pos", "tag", "head", "text_start", "text_end")).filter(F.col("m").isNotNull())
+    matched = _matched(elements.select("page_id", "pos", "tag", "head", "text_start", "text_end"))
     return with_text(_best_tier(matched), elements).select(
         "page_id",
         F.col("m.field").alias("field"),
@@ -156,39 +152,15 @@ def label_matches(elements: DataFrame) -> DataFrame:
 
 
 def labelled_elements(elements: DataFrame) -> DataFrame:
-    """Each matched label with its value element: (page, field, label pos, value pos and text place).
-
-    The value is looked up in one backward window over each parent's children (the next
-    sibling, or the nearest later ``dd`` / ``td`` sibling), evaluated only on label rows,
-    so no element is joined back to its page.
-    """
-    matched = _matched(elements.select("page_id", "pos", "parent_pos", "tag", "head", "text_start", "text_end"))
-    later = Window.partitionBy("page_id", "parent_pos").orderBy(F.col("pos").desc())
-    frame = later.rowsBetween(Window.unboundedPreceding, -1)
-    sibling = F.struct("pos", "text_start", "text_end")
-    tag = F.col("tag")
-    is_label = F.col("m").isNotNull()
-    linked = matched.withColumns(
-        {
-            "next": F.when(is_label, F.lag(sibling, 1).over(later)),
-            "next_dd": F.when(is_label & (tag == "dt"), F.last(F.when(tag == "dd", sibling), ignorenulls=True).over(frame)),
-            "next_td": F.when(
-                is_label & tag.isin("th", "td"), F.last(F.when(tag == "td", sibling), ignorenulls=True).over(frame)
-            ),
-        }
-    ).filter(is_label)
-    value = (
-        F.when(tag == "dt", F.col("next_dd"))
-        .when(tag.isin("th", "td"), F.col("next_td"))
-        .otherwise(F.col("next"))
-    )
-    return _best_tier(linked).withColumn("v", value).filter(F.col("v").isNotNull()).select(
+    """Each matched label with its value element: (page, field, label pos, value pos and text place)."""
+    matched = _matched(elements.select("page_id", "pos", "tag", "head", "value_pos", "value_start", "value_end"))
+    return _best_tier(matched).filter(F.col("value_pos").isNotNull()).select(
         "page_id",
         F.col("m.field").alias("field"),
         F.col("pos").alias("label_pos"),
-        F.col("v.pos").alias("value_pos"),
-        "v.text_start",
-        "v.text_end",
+        "value_pos",
+        F.col("value_start").alias("text_start"),
+        F.col("value_end").alias("text_end"),
     )
 
 
@@ -250,13 +222,9 @@ def block_facts(scoped: DataFrame) -> DataFrame:
 
 def date_subtitle_facts(scoped: DataFrame) -> DataFrame:
     """The first in-scope date subtitle of each page with its next sibling's text."""
-    is_subtitle = F.col("in_scope") & has_class("inner_subtitle") & label_key().isin(*_DATE_KEYS)
-    later = Window.partitionBy("page_id", "parent_pos").orderBy(F.col("pos").desc())
-    sibling = F.struct("text_start", "text_end")
-    subtitles = scoped.select("page_id", "pos", "parent_pos", "text_start", "text_end", is_subtitle.alias("is_subtitle")).withColumn(
-        "next", F.when(F.col("is_subtitle"), F.lag(sibling, 1).over(later))
-    ).filter("is_subtitle")
-    first = subtitles.groupBy("page_id").agg(F.min(F.struct("pos", "next")).alias("s"))
+    subtitles = scoped.filter(F.col("in_scope") & has_class("inner_subtitle") & label_key().isin(*_DATE_KEYS))
+    following = F.struct(F.col("next_start").alias("text_start"), F.col("next_end").alias("text_end")).alias("next")
+    first = subtitles.groupBy("page_id").agg(F.min(F.struct("pos", following)).alias("s"))
     return first.select(*_text_fact("date_subtitle", 0, F.col("s.pos"), "s.next"))
 
 

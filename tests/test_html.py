@@ -282,3 +282,29 @@ def test_usual_spelling_reads_like_the_standard_library():
         standard.close()
         standard._close_to(0)
         assert (usual.rows, usual.pieces) == (standard.rows, standard.pieces), html
+
+
+def test_elements_name_the_text_that_follows():
+    """Next siblings and label values equal a search among the later children of the same parent."""
+    choose = random.Random(2)
+    for _ in range(300):
+        tags = choose.choices(["dt", "dd", "td", "th", "div", "b", "/div"], k=12)
+        rows = tree("<body>" + "".join("</div>" if t == "/div" else f"<{t}>w{n}" for n, t in enumerate(tags)))[1]
+        for row in rows:
+            later = [r for r in rows if r["parent_pos"] == row["parent_pos"] and r["pos"] > row["pos"]]
+            value = {"dt": "dd", "th": "td", "td": "td"}.get(row["tag"])
+            answers = [r for r in later if value in (None, r["tag"])]
+            place = lambda found: (found[0]["text_start"], found[0]["text_end"]) if found else (None, None)
+            assert (row["next_start"], row["next_end"]) == place(later)
+            assert (row["value_start"], row["value_end"]) == place(answers)
+            assert row["value_pos"] == (answers[0]["pos"] if answers else None)
+
+
+def test_facts_need_no_window_over_all_elements(spark):
+    """Only labels and headings are sorted, of a page."""
+    el = elements(spark, [(1, PROFILE)])
+    src = spark.createDataFrame([(1, BASE)], "page_id bigint, source_url string")
+    rules = spark.createDataFrame([("dir.example", "own_site")], "host string, kind string")
+    plan = lambda *fields: profiles.profile_fields(el, src, rules, list(fields))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan("date_subtitle")
+    assert plan("director", "address").count("Window ") == 1
