@@ -125,23 +125,31 @@ def external_links(contacts: DataFrame, rules: DataFrame) -> DataFrame:
 def link_kinds(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """For distinct canonical URLs: ``dropped`` (own site / app store) and ``social`` flags."""
     hosts = urls.filter(F.col("url").isNotNull()).withColumn("host", bare_host("url"))
-    labels = F.split(F.col("host"), r"\.", -1)
-    suffixes = F.transform(
+    exploded = hosts.select("url", F.explode(host_suffixes("host")).alias("s")).select(
+        "url", "s.exact", F.col("s.suffix").alias("host")
+    )
+    matched = exploded.join(rules.select("host", F.col("kind").alias("rule_kind")), "host")
+    return matched.groupBy("url").agg(*link_flags())
+
+
+def host_suffixes(host: str) -> Column:
+    """The host and its parent domains, as structs of ``exact`` (is it the host itself?) and ``suffix``."""
+    labels = F.split(F.col(host), r"\.", -1)
+    return F.transform(
         F.sequence(F.lit(1), F.size(labels)),
         lambda i: F.struct(
             (i == 1).alias("exact"),
             F.array_join(F.slice(labels, i, F.size(labels) - i + 1), ".").alias("suffix"),
         ),
     )
-    exploded = hosts.select("url", F.explode(suffixes).alias("s")).select(
-        "url", "s.exact", F.col("s.suffix").alias("host")
-    )
-    matched = exploded.join(rules.select("host", F.col("kind").alias("rule_kind")), "host")
-    flags = matched.groupBy("url").agg(
+
+
+def link_flags() -> tuple[Column, Column]:
+    """``dropped`` and ``social`` of a link, from the rules (``rule_kind``) of its host's suffixes."""
+    return (
         F.bool_or(F.col("exact") & F.col("rule_kind").isin("own_site", "app_store")).alias("dropped"),
         F.bool_or(F.col("rule_kind") == "social").alias("social"),
     )
-    return flags
 
 
 def website_hosts(contacts: DataFrame, rules: DataFrame) -> DataFrame:

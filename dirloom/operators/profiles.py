@@ -35,8 +35,8 @@ from pyspark.sql.window import Window
 
 from dirloom.functions.contacts import clean_email, phone_display, phone_key
 from dirloom.functions.text import clean_text, collapse_white_space
-from dirloom.functions.urls import canonical_url
-from dirloom.operators.contacts import link_kinds
+from dirloom.functions.urls import bare_host, canonical_url
+from dirloom.operators.contacts import host_suffixes, link_flags
 from dirloom.operators.html_pages import (
     attr,
     clean_element_text,
@@ -201,11 +201,14 @@ def link_facts(scoped: DataFrame, source_urls: DataFrame, rules: DataFrame) -> D
     # The page address is joined before ``href`` is projected (see listings._ordered_links).
     anchors = scoped.join(source_urls, "page_id").filter(F.col("in_scope") & (F.col("tag") == "a"))
     absolute = anchors.withColumn("href", attr("href")).filter(F.col("href").rlike("^https?://"))
-    resolved = absolute.select(
-        "page_id", "pos", canonical_url("href", "source_url").alias("url")
-    ).filter(F.col("url").isNotNull())
-    kinds = link_kinds(resolved.select("url").distinct(), rules)
-    classed = resolved.join(kinds, "url", "left").filter(~F.coalesce(F.col("dropped"), F.lit(False)))
+    # A link without an address is left in: its fact has no value. A filter would resolve each link twice.
+    resolved = absolute.select("page_id", "pos", canonical_url("href", "source_url").alias("url"))
+    hosts = resolved.withColumn("host", bare_host("url"))
+    suffixes = hosts.select("page_id", "pos", "url", F.explode_outer(host_suffixes("host")).alias("s")).select(
+        "page_id", "pos", "url", "s.exact", F.col("s.suffix").alias("host")
+    )
+    ruled = suffixes.join(rules.select("host", F.col("kind").alias("rule_kind")), "host", "left")
+    classed = ruled.groupBy("page_id", "pos", "url").agg(*link_flags()).filter(~F.coalesce(F.col("dropped"), F.lit(False)))
     field = F.when(F.coalesce(F.col("social"), F.lit(False)), F.lit("social")).otherwise(F.lit("website"))
     return classed.select(*_fact(field, 0, F.col("pos"), F.col("url")))
 

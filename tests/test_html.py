@@ -301,10 +301,12 @@ def test_elements_name_the_text_that_follows():
 
 
 def test_facts_need_no_window_over_all_elements(spark):
-    """Only labels and headings are sorted, of a page."""
+    """Only labels and headings are sorted, and each link is resolved once."""
     el = elements(spark, [(1, PROFILE)])
     src = spark.createDataFrame([(1, BASE)], "page_id bigint, source_url string")
     rules = spark.createDataFrame([("dir.example", "own_site")], "host string, kind string")
     plan = lambda *fields: profiles.profile_fields(el, src, rules, list(fields))._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan("date_subtitle")
     assert plan("director", "address").count("Window ") == 1
+    # The elements are read once for the scope and once for the links.
+    assert plan("website", "social").count("Relation") == 2
