@@ -184,16 +184,19 @@ def position_facts(elements: DataFrame) -> DataFrame:
 
 
 def contact_facts(scoped: DataFrame) -> DataFrame:
+    """The first in-scope link per phone key and per email address of a page."""
     anchors = scoped.filter(F.col("in_scope") & (F.col("tag") == "a")).withColumn("href", attr("href"))
-    tel = anchors.filter(F.col("href").startswith("tel:")).select(
-        "page_id", "pos", phone_display("href", decode_entities=False).alias("display")
-    ).withColumn("key", phone_key("display")).filter(F.col("key").isNotNull())
-    first_per_key = tel.groupBy("page_id", "key").agg(F.min(F.struct("pos", "display")).alias("f"))
-    phones = first_per_key.select(*_fact("phone", 0, F.col("f.pos"), F.col("f.display")))
-    mail = anchors.filter(F.col("href").startswith("mailto:")).select(
-        *_fact("email", 0, F.col("pos"), collapse_white_space(clean_email("href")))
+    is_phone = F.col("href").startswith("tel:")
+    email = collapse_white_space(clean_email("href"))
+    links = anchors.filter(is_phone | F.col("href").startswith("mailto:")).select(
+        "page_id",
+        "pos",
+        F.when(is_phone, F.lit("phone")).otherwise(F.lit("email")).alias("field"),
+        F.when(is_phone, phone_display("href", decode_entities=False)).otherwise(email).alias("value"),
     )
-    return phones.unionByName(mail)
+    keyed = links.withColumn("key", F.when(F.col("field") == "phone", phone_key("value")).otherwise(F.col("value")))
+    first = keyed.groupBy("page_id", "field", "key").agg(F.min(F.struct("pos", "value")).alias("f"))
+    return first.select(*_fact(F.col("field"), 0, F.col("f.pos"), F.when(F.col("key").isNotNull(), F.col("f.value"))))
 
 
 def link_facts(scoped: DataFrame, source_urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -309,4 +309,4 @@ def test_facts_need_no_window_over_all_elements(spark):
     assert "Window" not in plan("date_subtitle")
     assert plan("director", "address").count("Window ") == 1
     # The elements are read once for the scope and once for the links.
-    assert plan("website", "social").count("Relation") == 2
+    assert plan("website", "social").count("Relation") == plan("phone", "email").count("Relation") == 2
