@@ -79,8 +79,10 @@ def _ordered_links(anchors: DataFrame, path_shape: str) -> DataFrame:
     # The base URL is joined before ``href`` is projected: filtering the resolved URL
     # above a join of a projected ``href`` trips an optimizer assertion in Spark 4.1.
     resolved = anchors.select("page_id", "rule", "pos", canonical_url("href", "base_url").alias("url"))
-    valid = resolved.filter(F.col("url").isNotNull() & url_path("url").rlike(path_shape))
-    firsts = valid.groupBy("page_id", "url").agg(F.min(F.struct("rule", "pos")).alias("first"))
+    # The shape is checked as part of the aggregate: a filter would resolve each link again.
+    firsts = resolved.groupBy("page_id", "url").agg(
+        F.min(F.struct("rule", "pos")).alias("first"), F.bool_and(url_path("url").rlike(path_shape)).alias("fits")
+    ).filter("fits")
     order = Window.partitionBy("page_id").orderBy("first")
     return firsts.select(
         "page_id", F.row_number().over(order).cast("int").alias("link_rank"), "url"
