@@ -67,9 +67,12 @@ def page_lookup(pages: DataFrame) -> DataFrame:
     failure, and the outcome."""
     rows = pages.filter(F.col("run_id").isNotNull() & F.col("url").isNotNull()).select(
         "run_id", canonical_url("url").alias("url"), "page_id", fetch_reason().alias("reason"), "status", "error"
-    ).filter(F.col("url").isNotNull())
-    first = rows.groupBy("run_id", "url").agg(F.min(F.struct(F.col("reason").isNotNull().alias("failed"), *OUTCOME)).alias("f"))
-    return first.select("run_id", "url", *[f"f.{name}" for name in OUTCOME])
+    )
+    # Rows without an address are told by an aggregate: a filter on it would resolve each address twice.
+    first = rows.groupBy("run_id", "url").agg(
+        F.min(F.struct(F.col("reason").isNotNull().alias("failed"), *OUTCOME)).alias("f"), F.bool_or(F.col("url").isNotNull()).alias("addressed")
+    )
+    return first.filter("addressed").select("run_id", "url", *[f"f.{name}" for name in OUTCOME])
 
 
 def attach_pages(wanted: DataFrame, lookup: DataFrame) -> DataFrame:
