@@ -48,7 +48,7 @@ def page_elements(pages: DataFrame) -> DataFrame:
     return bodies.mapInArrow(elements_from_batches, schemas.ELEMENTS)
 
 
-def element_table(pages: DataFrame, name: str) -> DataFrame:
+def element_table(pages: DataFrame, name: str, used: Column | None = None) -> DataFrame:
     """Parse ``pages`` once into an element table bucketed by ``page_id`` and read it back.
 
     The page bodies are hash-partitioned by ``page_id`` into as many partitions as the
@@ -57,6 +57,9 @@ def element_table(pages: DataFrame, name: str) -> DataFrame:
     the table back, Spark knows it is partitioned by ``page_id`` and plans the per-page
     joins, aggregates and windows of the extraction jobs without exchanges. The table is a
     finished stage: a later job over the same pages reads it and parses nothing.
+
+    A job that looks at few elements names them by ``used``; the others are not stored. The
+    first row of each page, which holds its text, and errors always are.
     """
     spark = pages.sparkSession
     bodies = pages.select("page_id", "html").filter(F.col("html").isNotNull())
@@ -65,10 +68,12 @@ def element_table(pages: DataFrame, name: str) -> DataFrame:
     def write(path: str) -> str:
         table = f"dirloom_{name.replace('-', '_')}_{uuid.uuid4().hex}"
         elements = bodies.repartition(buckets, "page_id").mapInArrow(elements_from_batches, schemas.ELEMENTS)
+        if used is not None:
+            elements = elements.filter(F.coalesce(used, F.lit(False)) | F.col("page_text").isNotNull() | F.col("error").isNotNull())
         elements.write.bucketBy(buckets, "page_id").option("compression", "zstd").option("path", path).saveAsTable(table)
         return table
 
-    return finished(bodies, name, write, (buckets,))
+    return finished(bodies, name, write, (buckets, str(used)))
 
 
 def attr(name: str) -> Column:

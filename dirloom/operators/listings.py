@@ -49,9 +49,7 @@ def profile_links(elements: DataFrame, bases: DataFrame) -> DataFrame:
         ).alias("rules"),
         "in_main",
     )
-    ruled = anchors.filter(F.size("rules") > 0).select(
-        "page_id", "pos", "base_url", "href", F.explode("rules").alias("rule")
-    )
+    ruled = _by_first_rule(anchors)
     pages_with_rule = anchors.filter(F.size("rules") > 0).select("page_id").distinct()
     fallback = anchors.filter("in_main").join(pages_with_rule, "page_id", "left_anti").select(
         "page_id", "pos", "base_url", "href", F.lit(4).alias("rule")
@@ -71,8 +69,13 @@ def pagination_links(elements: DataFrame, bases: DataFrame) -> DataFrame:
             F.array(F.when(F.col("in_pager"), F.lit(1)), F.when(has_class("next_page"), F.lit(2)))
         ).alias("rules"),
     )
-    ruled = anchors.select("page_id", "pos", "base_url", "href", F.explode("rules").alias("rule"))
-    return _ordered_links(ruled, LISTING_PATH)
+    return _ordered_links(_by_first_rule(anchors), LISTING_PATH)
+
+
+def _by_first_rule(anchors: DataFrame) -> DataFrame:
+    """The anchors that meet a rule, once each, with the first ``rule`` they meet."""
+    ruled = anchors.filter(F.size("rules") > 0)
+    return ruled.select("page_id", "pos", "base_url", "href", F.array_min("rules").alias("rule"))
 
 
 def _ordered_links(anchors: DataFrame, path_shape: str) -> DataFrame:

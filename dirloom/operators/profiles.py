@@ -84,6 +84,18 @@ _DATE_KEYS = [label.casefold() for label in FIELD_LABELS["last_updated"]] + [DAT
 _DIRECTOR_KEYS = [label.casefold() for label in FIELD_LABELS["director"]]
 
 
+# Classes that a source of facts looks for.
+_CLASSES = ["result_main", "company_name", "company_header", "address_block", "preview_info_block", "inner_subtitle"]
+
+
+def record_elements() -> Column:
+    """Is the element one that :func:`extract_records` looks at? Most of a page is not."""
+    # Labels hold no colon, so whatever matches one begins with it up to the first colon.
+    labelled = F.lower(F.substring_index("head", ":", 1)).isin(*_LABEL_FIELDS, *_DATE_KEYS)
+    jsonld = (F.col("tag") == "script") & (attr("type") == "application/ld+json")
+    return F.col("tag").isin("a", "h1") | jsonld | F.arrays_overlap("classes", F.array(*map(F.lit, _CLASSES))) | labelled
+
+
 def _fact(field: str | Column, o1: Column | int, o2: Column | int, value: Column) -> list[Column]:
     return [*_place(field, o1, o2), value.cast("string").alias("value")]
 

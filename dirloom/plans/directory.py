@@ -37,7 +37,7 @@ from dirloom.operators.dedup import first_wins
 from dirloom.operators.fetch_log import LISTING_PATH, fetch_reason, run_rejections
 from dirloom.operators.html_pages import element_table, usable_pages
 from dirloom.operators.listings import pagination_links, profile_links
-from dirloom.operators.profiles import extract_records
+from dirloom.operators.profiles import extract_records, record_elements
 from dirloom.operators.records import flatten
 from dirloom.session import stable_output_dir
 from dirloom.sources import tables
@@ -102,10 +102,10 @@ def without_tail(url: Column) -> Column:
     return F.regexp_replace(F.substring_index(url, "?", 1), "/+$", "")
 
 
-def _parse(pages: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+def _parse(pages: DataFrame, wanted: DataFrame, name: str, used: Column | None = None) -> DataFrame:
     """Element table of the wanted page ids only, parsed once and materialized."""
     bodies = pages.select("page_id", "html").join(wanted.select("page_id").distinct(), "page_id", "left_semi")
-    return element_table(bodies, name)
+    return element_table(bodies, name, used)
 
 
 @dataclass
@@ -182,7 +182,7 @@ def page_records(pages: DataFrame, bodies: DataFrame, runs: DataFrame, rules: Da
 
     ``bodies`` holds the markup (``page_id``, ``html``). Records are stamped with their run's start.
     """
-    elements = _parse(bodies, pages, "profile-elements")
+    elements = _parse(bodies, pages, "record-elements", record_elements())
     broken = elements.filter(F.col("error").isNotNull()).select("page_id", "error")
     fields = extract_records(pages.select("page_id", "source_url"), elements.filter(F.col("error").isNull()), rules)
     records = pages.join(broken, "page_id", "left_anti").join(fields, "page_id").join(
@@ -243,7 +243,7 @@ def build(spark: SparkSession, runs: DataFrame, pages: DataFrame, rules: DataFra
     frontier = link_frontier(listings, runs)
     limited = limit_frontier(frontier, runs)
     extraction = extract(limited, runs, pages, lookup, rules)
-    decisions = first_wins(extraction.records)
+    decisions = materialize(first_wins(extraction.records), "decisions")
     # Report, gates and exports all read the counters and the exported rows: made once each.
     counters = materialize(run_counters(runs, listings, frontier, limited, extraction, decisions), "counters")
     passing = counters.filter(F.col("status") == "ok").select("run_id")
@@ -347,7 +347,8 @@ def write_exports(result: DirectoryResult, out_dir: str, runs_to_write: DataFram
     write_csv_per_group(flatten(exported), "run_id", ["ord", "record_id"], schemas.CSV_HEADERS, f"{out_dir}/records")
     write_csv_per_group(report, "run_id", ["line"], [("metric", "Metric"), ("value", "Value")], f"{out_dir}/summary")
     for name, df in (("quarantine", quarantine), ("exported", flatten(exported))):
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
+        # A run's rows are brought together first, or every task would write a file for every run.
+        df.hint("rebalance", "run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
             f"{out_dir}/{name}"
         )
 

@@ -51,6 +51,15 @@ def test_urls(spark):
         ("https://k.example:port/", None, None),
         ("ftp://k.example/", None, None),
         ("JavaScript:go()", "https://k.example/", None),
+        ("https://k.example/a/b?x=/../#", None, "https://k.example/a/b?x=/../"),
+        ("https://k.example/a/../b", "https://k.example/", "https://k.example/a/../b"),
+        ("https://k.example/a?", None, "https://k.example/a"),
+        ("https://k.example", None, "https://k.example/"),
+        ("/a/b/?q=1", "https://k.example?z", "https://k.example/a/b/?q=1"),
+        ("/a/b", "https://K.example:0/x", "https://k.example/a/b"),
+        ("/a/..b/.", "https://k.example/", "https://k.example/a/..b/"),
+        ("//h.example/a", "http://k.example/", "http://h.example/a"),
+        ("/a\n", " https://k.example/ ", "https://k.example/a"),
     ]
     df = spark.createDataFrame([(n, v, b) for n, (v, b, _) in enumerate(cases)], "n int, v string, b string")
     got = {r.n: r.url for r in df.select("n", canonical_url("v", "b").alias("url")).collect()}

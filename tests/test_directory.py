@@ -98,3 +98,15 @@ def test_restarted_export_equals_one_pass(spark, scratch_dir):
     two = directory.resumable_export(spark, runs, pages, rules, f"{scratch_dir}/two")
     one = directory.resumable_export(spark, runs, pages, rules, f"{scratch_dir}/one")
     assert sorted(map(tuple, two.collect())) == sorted(map(tuple, one.collect())) != []
+
+
+def test_an_exported_run_is_one_file_however_many_tasks_write(spark, scratch_dir):
+    """Small runs, whose rows lie in many partitions, come to one file each."""
+    runs, pages, rules = crawl(spark)
+    result = directory.build(spark, runs, pages, rules)
+    result.exported = result.exported.repartition(4, "record_id")
+    result.extraction.quarantine = result.extraction.quarantine.repartition(4, "url")
+    assert result.exported.select(F.spark_partition_id()).distinct().count() > 1
+    directory.write_exports(result, scratch_dir)
+    for table in ("exported", "quarantine"):
+        assert len(list(Path(scratch_dir, table, "run_id=r").glob("part-*.parquet"))) == 1

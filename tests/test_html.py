@@ -310,3 +310,14 @@ def test_facts_need_no_window_over_all_elements(spark):
     assert plan("director", "address").count("Window ") == 1
     # The elements are read once for the scope and once for the links.
     assert plan("website", "social").count("Relation") == plan("phone", "email").count("Relation") == 2
+
+
+def test_records_need_only_the_elements_that_are_stored_for_them(spark):
+    pages = spark.createDataFrame(list(enumerate([PROFILE, TABLE_PROFILE, JSON_ONLY, "<p></p>"])), "page_id bigint, html string")
+    src = pages.select("page_id", F.lit(f"{BASE}/ru/companies/c/1").alias("source_url"))
+    rules = spark.createDataFrame([("dir.example", "own_site")], "host string, kind string")
+    whole = html_pages.element_table(pages, "test-records")
+    few = html_pages.element_table(pages, "test-records", profiles.record_elements())
+    assert few.count() < whole.count() and not few.filter("tag = 'p' and pos > 0").count()
+    of_whole, of_few = (sorted(profiles.extract_records(src, el, rules).collect()) for el in (whole, few))
+    assert of_few == of_whole and len(of_few) == 4
